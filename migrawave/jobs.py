@@ -377,3 +377,187 @@ def run_wave(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
 def run_wave_series(spark: SparkSession, source_dir: str, waves: int = 5) -> DataFrame:
     """Run waves 1..n in order on carried state; returns the final whitelist."""
     return pipeline(spark, source_dir, "run_wave_series").run_waves(range(1, waves + 1))
+
+
+def wave_state(spark: SparkSession, source_dir: str, waves: int = 5, name: str = "wave_state") -> WavePipeline:
+    """A pipeline that has run waves 1..n from empty state."""
+    p = pipeline(spark, source_dir, name)
+    p.run_waves(range(1, waves + 1))
+    return p
+
+
+def wave_summary(spark: SparkSession, source_dir: str, waves: int = 5) -> DataFrame:
+    """After waves 1..n, per wave the whitelist, staging and acceptance totals."""
+    from migrawave.plans import reports
+
+    p = wave_state(spark, source_dir, waves, "wave_summary")
+    wave_numbers = spark.range(1, waves + 1).select(F.col("id").cast("int").alias("mig_load_num"))
+    return reports.wave_summary(
+        wave_numbers,
+        p.state("whitelist"),
+        p.state("service"),
+        p.state("service_attr"),
+        p.state("service_point"),
+        p.state("customer_stage"),
+        p.src.table("target_ack"),
+    )
+
+
+def subscriber_migration_status(spark: SparkSession, source_dir: str, waves: int = 5) -> DataFrame:
+    """After waves 1..n, one status row per ledger subscriber."""
+    from migrawave.plans import reports
+
+    p = wave_state(spark, source_dir, waves, "subscriber_migration_status")
+    return reports.subscriber_migration_status(p.state("progress"), p.state("whitelist"))
+
+
+# Reports -------------------------------------------------------------------------------
+
+
+def open_order_blockers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per blocked subscriber, the open items and headers behind the block."""
+    from migrawave.plans import reports
+
+    return reports.open_order_blockers(sources(spark, source_dir))
+
+
+def order_actions_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order items per product and action."""
+    from migrawave.plans import reports
+
+    return reports.order_actions_per_product(sources(spark, source_dir))
+
+
+def duplicate_subscriber_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriber ids carried by more than one subscriber-product row."""
+    from migrawave.plans import reports
+
+    return reports.duplicate_subscriber_ids(elig.subscriber_products(sources(spark, source_dir)))
+
+
+def subscriber_attribute_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One wide row of selected attributes per product."""
+    from migrawave.plans import reports
+
+    return reports.subscriber_attribute_wide(sources(spark, source_dir))
+
+
+def source_guard_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source conflicts that would make staging or validation fail."""
+    from migrawave.plans import reports
+
+    return reports.source_guard_check(sources(spark, source_dir))
+
+
+def dsl_technology_mix(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
+    """Staged DSL lines of the wave per technology and tariff."""
+    from migrawave.plans import reports
+
+    src = sources(spark, source_dir)
+    return reports.dsl_technology_mix(_base(src, wave), elig.dsl_profiles(src))
+
+
+def error_summary_by_rule(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
+    """Subscribers and rows per reported table and failed-column list of the wave's error report."""
+    from migrawave.plans import reports
+
+    return reports.error_summary_by_rule(error_report(spark, source_dir, wave))
+
+
+def ack_reconciliation(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
+    """Staged instances of the wave whose acknowledgements differ in count or were not accepted."""
+    from migrawave.plans import reports
+
+    p = _staged(spark, source_dir, wave, "ack_reconciliation")
+    return reports.ack_reconciliation(
+        p.state("service"),
+        p.state("service_attr"),
+        p.state("service_point"),
+        p.state("customer_stage"),
+        p.src.table("target_ack"),
+        wave,
+    )
+
+
+def ack_arrival_by_wave(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Acknowledgement arrivals per wave and entity."""
+    from migrawave.plans import reports
+
+    return reports.ack_arrival_by_wave(sources(spark, source_dir).table("target_ack"))
+
+
+def late_acknowledgements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Acknowledgements that arrived after the next wave's had begun."""
+    from migrawave.plans import reports
+
+    return reports.late_acknowledgements(sources(spark, source_dir).table("target_ack"))
+
+
+def rejected_then_accepted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Instances rejected in one wave and accepted in a later one."""
+    from migrawave.plans import reports
+
+    return reports.rejected_then_accepted(sources(spark, source_dir).table("target_ack"))
+
+
+def names_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing name fields per wave and account type."""
+    from migrawave.plans import reports
+
+    return reports.names_completeness(sources(spark, source_dir).table("remote_names"))
+
+
+def repeated_names_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with more than one names row in a wave."""
+    from migrawave.plans import reports
+
+    return reports.repeated_names_rows(sources(spark, source_dir).table("remote_names"))
+
+
+def approx_distinct_subscribers_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct subscribers per product status."""
+    from migrawave.plans import reports
+
+    return reports.approx_distinct_subscribers_by_status(sources(spark, source_dir))
+
+
+def approx_profile_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile values making up at least two percent of profile rows."""
+    from migrawave.plans import reports
+
+    return reports.approx_profile_heavy_hitters(sources(spark, source_dir))
+
+
+def approx_ack_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate arrival-delay quantiles per entity, in hours."""
+    from migrawave.plans import reports
+
+    return reports.approx_ack_latency_quantiles(sources(spark, source_dir).table("target_ack"))
+
+
+# Graphs ----------------------------------------------------------------------------------
+
+
+def product_tree_closure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All ancestor/descendant pairs of the product tree with their shortest depth."""
+    from migrawave.operators.graph import transitive_closure
+
+    products = sources(spark, source_dir).scan("product", columns=["ident", "parent_ident"])
+    edges = products.where(F.col("ident").isNotNull() & F.col("parent_ident").isNotNull()).select(
+        F.col("parent_ident").alias("src"), F.col("ident").alias("dst")
+    )
+    closure = transitive_closure(edges)
+    return closure.select("ancestor", "descendant", F.col("depth").cast("int").alias("depth"))
+
+
+def party_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parties grouped by shared products (any role), named by their smallest party id."""
+    from migrawave.operators.graph import connected_components
+
+    roles = sources(spark, source_dir).scan("party_role", columns=["prod_ident", "ref_party_ident"])
+    links = roles.select(F.col("ref_party_ident").alias("node"), F.col("prod_ident").alias("group"))
+    comps = connected_components(links)
+    sizes = comps.groupBy(F.col("component").alias("__c")).agg(F.count(F.lit(1)).alias("group_size"))
+    return comps.join(sizes, comps["component"] == sizes["__c"], "inner").select(
+        F.col("node").alias("party_id"), F.col("component").alias("group_id"), "group_size"
+    )

@@ -60,6 +60,17 @@ def guarded_value(what: str) -> Column:
     return F.when(conflict, F.raise_error(message)).otherwise(F.col("__sv_min"))
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark `df` for broadcasting when it has at most `max_rows` rows, checked by counting it.
+
+    For a side keyed by a low-cardinality value (a wave number, a product code)
+    a shuffle join would send every row of one key to a single task; a broadcast
+    avoids that shuffle entirely. Beyond the bound the ordinary shuffle join is
+    used, and adaptive execution splits skewed partitions.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def lookup_one(
     df: DataFrame,
     dim: DataFrame,
@@ -68,15 +79,20 @@ def lookup_one(
     value: Column | str,
     name: str,
     what: str = "lookup",
+    small: bool = False,
 ) -> DataFrame:
     """Attach the single `value` of `dim` whose `dim_key` equals `left_key`, as column `name`.
 
     No matching row gives NULL. Identical repeated rows count once; two
     different values (NULL counts as a value) for a key that `df` looks up fail
     the job with an error naming the key. The dimension is first reduced to one
-    row per key, so the join never multiplies rows.
+    row per key, so the join never multiplies rows. With `small`, the reduced
+    dimension is broadcast when its size check passes (use it for dimensions
+    keyed by a code with few values).
     """
     agg = single_value_per_key(dim, dim_key, value)
+    if small:
+        agg = broadcast_if_small(agg)
     joined = df.join(agg, df[left_key] == agg["__sv_key"], "left")
     return joined.withColumn(name, guarded_value(what)).drop(*SINGLE_VALUE_COLUMNS)
 
