@@ -14,21 +14,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def not_in(df: DataFrame, key: str, keys: DataFrame, keys_col: str | None = None) -> DataFrame:
+def not_in(
+    df: DataFrame, key: str, keys: DataFrame, keys_col: str | None = None, keys_may_be_null: bool = True
+) -> DataFrame:
     """Rows of `df` whose `key` is NOT IN the `keys` column, with SQL's NULL rules.
 
     An empty `keys` keeps every row, NULL keys included. Otherwise a NULL key is
     dropped, and a NULL anywhere in `keys` drops every row. Written as an anti
     join plus two uncorrelated EXISTS subqueries, so the key list is shuffled
     like any other join side rather than broadcast whatever its size (which is
-    what Spark's null-aware anti join does).
+    what Spark's null-aware anti join does). Pass `keys_may_be_null=False` when
+    the key list is known to hold no NULL, which saves one subquery.
     """
     keys_col = keys_col or key
     k = keys.select(F.col(keys_col).alias("__not_in_key"))
     kept = df.join(k, df[key] == k["__not_in_key"], "left_anti")
-    any_key = k.exists()
-    null_key = k.where(F.col("__not_in_key").isNull()).exists()
-    return kept.where(~any_key | (F.col(key).isNotNull() & ~null_key))
+    keep = F.col(key).isNotNull()
+    if keys_may_be_null:
+        keep = keep & ~k.where(F.col("__not_in_key").isNull()).exists()
+    return kept.where(~k.exists() | keep)
 
 
 SINGLE_VALUE_COLUMNS = ("__sv_key", "__sv_min", "__sv_max", "__sv_any_null", "__sv_any_value")

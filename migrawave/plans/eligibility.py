@@ -122,10 +122,10 @@ def eligible_subscribers(
     """Candidate whitelist rows: internet subscriber products not blocked by an open item.
 
     NOT IN semantics: with no open items every candidate is kept, NULL subscribers
-    included; otherwise NULL subscribers are dropped.
+    included; otherwise NULL subscribers are dropped. `open_items` holds no NULL.
     """
     candidates = products.where(F.col("prod_num") == F.lit(rules.internet_code))
-    kept = not_in(candidates, "subscriber_id", open_items, "subscriber_id")
+    kept = not_in(candidates, "subscriber_id", open_items, "subscriber_id", keys_may_be_null=False)
     return kept.select(
         "subscriber_id",
         F.col("prod_num").alias("sub_type"),

@@ -114,7 +114,12 @@ class StateStore:
         paths = self.locations(table)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+        # Each published folder is its own partitioned root, so segments are read one by one and unioned.
+        parts = [self.spark.read.schema(schema).parquet(p).select(*schema.fieldNames()) for p in paths]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     # Writing -----------------------------------------------------------------
 
