@@ -1,32 +1,59 @@
-"""The wave-1 jobs on the small extracts with NULLs, repeated rows and repeated keys."""
+"""The wave-1 jobs on the small extracts with NULLs, repeated rows and repeated keys.
+
+These extracts give some live products two different installation addresses
+and some subscribers two customers, so staging service points and backfilling
+customers must fail, as the source guard check predicts; the other jobs must
+match their reference SQL.
+"""
 
 from __future__ import annotations
 
 import os
 
 import pytest
+from pyspark.errors import PySparkException
 
 from migrawave import jobs
 from migrawave.plans import reference_sql as ref
 from tests.compare import assert_same_rows
 
-CASES = [
+MATCHING = [
     (jobs.subscriber_products, ref.SUBSCRIBER_PRODUCTS),
     (jobs.dsl_profiles, ref.DSL_PROFILES),
     (jobs.eligible_subscribers, ref.ELIGIBLE_SUBSCRIBERS),
+    (jobs.select_wave, ref.SELECT_WAVE),
     (jobs.stage_service, ref.STAGE_SERVICE),
-    (jobs.stage_service_point, ref.STAGE_SERVICE_POINT),
+    (jobs.stage_service_attr, ref.STAGE_SERVICE_ATTR),
     (jobs.stage_customer, ref.STAGE_CUSTOMER),
-    (jobs.validate_wave, ref.VALIDATE_WAVE),
-    (jobs.error_report, ref.ERROR_REPORT),
-    (jobs.run_wave, ref.RUN_WAVE),
+    (jobs.subscriber_customer_map, ref.SUBSCRIBER_CUSTOMER_MAP),
     (jobs.exclusion_reasons, ref.EXCLUSION_REASONS),
-    (jobs.ack_reconciliation, ref.ACK_RECONCILIATION),
     (jobs.repeated_names_rows, ref.REPEATED_NAMES_ROWS),
+    (jobs.source_guard_check, ref.SOURCE_GUARD_CHECK),
+]
+
+FAILING = [
+    (jobs.stage_service_point, "installation_address"),
+    (jobs.stage_wave, "installation_address"),
+    (jobs.run_wave, "installation_address"),
+    (jobs.acknowledge_wave, "subscriber to customer map"),
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
+def odd_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.mark.parametrize("job,sql", MATCHING, ids=[j.__name__ for j, _ in MATCHING])
 def test_odd_rows_match_reference_sql(spark, job, sql):
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    assert_same_rows(job(spark, odd), odd, sql)
+    assert_same_rows(job(spark, odd_dir()), odd_dir(), sql)
+
+
+@pytest.mark.parametrize("job,guard", FAILING, ids=[j.__name__ for j, _ in FAILING])
+def test_conflicting_lookups_fail_the_job(spark, job, guard):
+    with pytest.raises(PySparkException, match=guard):
+        job(spark, odd_dir()).collect()
+
+
+def test_guard_check_predicts_the_failures(spark):
+    checks = {r.check_name for r in jobs.source_guard_check(spark, odd_dir()).collect()}
+    assert {"address", "customer"} <= checks

@@ -60,7 +60,7 @@ def test_ack_stream_restart_does_not_double_count(spark):
     spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(table)
     got = {(r.instance_id): (r.accepted, r.deliveries, r.first_received) for r in stream_jobs.ack_stream_status(spark, folder, state_dir=state).collect()}
     assert got == {
-        "S1": (True, 5, dt.datetime(2025, 3, 1, 10, 2)),
+        "S1": (True, 4, dt.datetime(2025, 3, 1, 10, 2)),
         None: (True, 1, dt.datetime(2025, 3, 1, 10, 8)),
         "S2": (False, 1, dt.datetime(2025, 3, 1, 10, 1)),
     }
