@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from migrawave.functions.text import empty_as_null
 from migrawave.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -63,13 +62,15 @@ def schema_differences(actual: StructType, declared: StructType) -> list[str]:
 
 
 def normalize_empty(df: DataFrame) -> DataFrame:
-    """Replace '' by NULL in every string column (blanks and case are kept)."""
-    return df.select(
-        *[
-            empty_as_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    """Replace '' by NULL in every string column (blanks and case are kept).
+
+    Written as one `selectExpr` so the whole projection is built in a single call.
+    """
+    exprs = [
+        f"nullif(`{f.name}`, '') AS `{f.name}`" if isinstance(f.dataType, StringType) else f"`{f.name}`"
+        for f in df.schema.fields
+    ]
+    return df.selectExpr(*exprs)
 
 
 class Sources:
