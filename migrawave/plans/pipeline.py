@@ -5,11 +5,19 @@ this package, writes them to unpublished folders and publishes them together
 (see `migrawave.sources.store`). Stages are not idempotent (selecting a wave
 twice appends a second copy), so `run_wave` resumes after the last published
 stage instead of repeating one.
+
+What a stage derives from the source extracts alone (subscriber products,
+blocked subscribers, DSL profile paths, 'add' item counts) does not depend on
+the wave, and the extracts do not change during a run. Those tables are
+written once per pipeline and read back by every wave, so a series of waves
+joins the large sources once instead of once per wave, and each stage's plan
+starts from a materialized table rather than re-planning the source joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -31,6 +39,27 @@ class WavePipeline:
         self.src = src
         self.store = store
         self.rules = rules
+        self._derived: dict[str, DataFrame] = {}
+        self._derived_root = f"{store.root}/derived/{uuid.uuid4().hex[:12]}"
+
+    def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table computed from the sources alone: written once per pipeline, then read back.
+
+        It lives under the store root (shared storage) but outside the commit
+        log, so it is never published; a new pipeline derives its own.
+        """
+        if name not in self._derived:
+            df = build()
+            path = f"{self._derived_root}/{name}"
+            df.write.mode("errorifexists").parquet(path)
+            self._derived[name] = self.src.spark.read.schema(df.schema).parquet(path)
+        return self._derived[name]
+
+    def subscriber_products(self) -> DataFrame:
+        return self.derived("subscriber_products", lambda: elig.subscriber_products(self.src, self.rules))
+
+    def dsl_profiles(self) -> DataFrame:
+        return self.derived("dsl_profiles", lambda: elig.dsl_profiles(self.src, self.rules))
 
     def state(self, table: str) -> DataFrame:
         return self.store.read(table)
@@ -46,12 +75,15 @@ class WavePipeline:
     def _select(self, w: StageWriter, wave: int) -> None:
         rules, src = self.rules, self.src
         whitelist, progress = self.state("whitelist"), self.state("progress")
-        products = elig.subscriber_products(src, rules)
+        products = self.subscriber_products()
+        open_items = self.derived("open_item_subscribers", lambda: elig.open_item_subscribers(src, rules))
+        multi = self.derived("multi_profile_subscribers", lambda: elig.multi_profile_subscribers(self.dsl_profiles()))
+        open_orders = self.derived("open_order_subscribers", lambda: elig.open_order_subscribers(src, rules))
         wl = elig.wave_reset(whitelist, wave, rules).unionByName(
-            elig.eligible_subscribers(products, elig.open_item_subscribers(src, rules), wave, rules)
+            elig.eligible_subscribers(products, open_items, wave, rules)
         )
-        wl = elig.exclude_multi_profile(wl, elig.multi_profile_subscribers(elig.dsl_profiles(src, rules)), rules)
-        wl = elig.exclude_open_orders(wl, elig.open_order_subscribers(src, rules), wave, rules)
+        wl = elig.exclude_multi_profile(wl, multi, rules)
+        wl = elig.exclude_open_orders(wl, open_orders, wave, rules)
         # The seed below adds only 'N' flags, so the ledger from before it decides who migrated.
         wl = elig.exclude_migrated(wl, progress, rules)
         written = w.replace("whitelist", wl)
@@ -65,11 +97,10 @@ class WavePipeline:
 
     def _stage(self, w: StageWriter, wave: int) -> None:
         rules, src = self.rules, self.src
-        products = elig.subscriber_products(src, rules)
-        base = w.scratch("base", stg.staging_base(products, self.state("whitelist"), src, rules))
-        adds = w.scratch("adds", stg.add_items_per_product(src, rules))
+        base = w.scratch("base", stg.staging_base(self.subscriber_products(), self.state("whitelist"), src, rules))
+        adds = self.derived("add_items_per_product", lambda: stg.add_items_per_product(src, rules))
         w.append("service", stg.stage_service(base, src, wave, rules))
-        attrs = stg.stage_service_attr(base, elig.dsl_profiles(src, rules), wave, rules)
+        attrs = stg.stage_service_attr(base, self.dsl_profiles(), wave, rules)
         w.append("service_attr", stg.sorted_attributes(attrs))
         w.append("service_point", stg.stage_service_point(base, adds, stg.installation_points(src, rules), wave, rules))
         w.append("customer_stage", stg.stage_customer(base, adds, src, wave, rules))
