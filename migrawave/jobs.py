@@ -411,6 +411,28 @@ def subscriber_migration_status(spark: SparkSession, source_dir: str, waves: int
     return reports.subscriber_migration_status(p.state("progress"), p.state("whitelist"))
 
 
+def wave_error_trend(spark: SparkSession, source_dir: str, waves: int = 5) -> DataFrame:
+    """After waves 1..n, per wave and rule the errors that wave's validation reported, with the
+    previous wave's count, to see whether data fixes between waves work."""
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    from migrawave.plans import reports
+
+    p = wave_state(spark, source_dir, waves, "wave_error_trend")
+    # The publication list is the store's commit log, a few rows per stage, already on the driver.
+    pubs = [(e.wave, e.seq) for e in p.store.log() if e.table == "errors"]
+    schema = StructType([StructField("published_wave", IntegerType()), StructField("published_seq", IntegerType())])
+    return reports.wave_error_trend(p.store.read_versions("errors"), spark.createDataFrame(pubs, schema))
+
+
+def customer_wave_split(spark: SparkSession, source_dir: str, waves: int = 5) -> DataFrame:
+    """After waves 1..n, customers whose subscribers are whitelisted 'Y' in different sets of waves."""
+    from migrawave.plans import reports
+
+    p = wave_state(spark, source_dir, waves, "customer_wave_split")
+    return reports.customer_wave_split(p.state("surrogate"), p.state("whitelist"))
+
+
 # Reports -------------------------------------------------------------------------------
 
 

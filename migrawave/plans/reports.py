@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from migrawave.config import DEFAULT_RULES, WaveRules
 from migrawave.operators.relational import broadcast_if_small
@@ -459,3 +460,93 @@ def approx_ack_latency_quantiles(acks: DataFrame, accuracy: int = 100_000) -> Da
             F.col("__q")[2].alias("p99_hours"),
         )
     )
+
+
+def wave_error_trend(error_history: DataFrame, publications: DataFrame) -> DataFrame:
+    """Per validated wave and rule (reported table, failed-column list): subscribers and rows
+    reported, next to the subscribers the same rule reported in the previous validated wave.
+
+    `error_history` is every published error report tagged with `published_wave`
+    and `published_seq` (`StateStore.read_versions`); `publications` lists each
+    report publication as (published_wave, published_seq), empty reports
+    included. A wave validated twice counts with its latest report. A rule that
+    reported errors in one wave and none in the next gets a row with zero in the
+    next wave, so a data fix shows as a drop rather than a missing row.
+
+    The wave lists (one row per publication) go through the size-checked
+    broadcast, so the report is never shuffled onto a few wave keys.
+    """
+    latest = publications.groupBy("published_wave").agg(F.max("published_seq").alias("published_seq"))
+    # One row per validated wave: a global window over it moves a handful of rows.
+    order = latest.withColumn("next_wave", F.lead("published_wave").over(Window.orderBy("published_wave")))
+    current = error_history.join(broadcast_if_small(latest), ["published_wave", "published_seq"], "left_semi")
+    per = current.groupBy(F.col("published_wave").alias("wave"), "table_name", "failed_columns").agg(
+        F.count_distinct("subscriber_id").alias("subscribers"), F.count(F.lit(1)).alias("error_rows")
+    )
+    nxt = order.where(F.col("next_wave").isNotNull()).select(
+        F.col("published_wave").alias("__from"), F.col("next_wave").alias("__to")
+    )
+    shifted = per.join(broadcast_if_small(nxt), per["wave"] == nxt["__from"], "inner").select(
+        F.col("__to").alias("__wave"),
+        F.col("table_name").alias("__table"),
+        F.col("failed_columns").alias("__cols"),
+        F.col("subscribers").alias("previous_subscribers"),
+    )
+    cond = (
+        (per["wave"] == shifted["__wave"])
+        & per["table_name"].eqNullSafe(shifted["__table"])
+        & per["failed_columns"].eqNullSafe(shifted["__cols"])
+    )
+    joined = per.join(shifted, cond, "full")
+    subscribers = F.coalesce(F.col("subscribers"), F.lit(0))
+    previous = F.coalesce(F.col("previous_subscribers"), F.lit(0))
+    return joined.select(
+        F.coalesce(F.col("wave"), F.col("__wave")).cast("int").alias("wave"),
+        F.coalesce(F.col("table_name"), F.col("__table")).alias("table_name"),
+        F.coalesce(F.col("failed_columns"), F.col("__cols")).alias("failed_columns"),
+        subscribers.cast("long").alias("subscribers"),
+        F.coalesce(F.col("error_rows"), F.lit(0)).cast("long").alias("error_rows"),
+        previous.cast("long").alias("previous_subscribers"),
+        (subscribers - previous).cast("long").alias("change"),
+    )
+
+
+def customer_wave_split(surrogate: DataFrame, whitelist: DataFrame, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
+    """Customers whose subscribers do not move together: their subscribers are whitelisted 'Y'
+    in different sets of waves.
+
+    The target accepts a customer once and the acknowledgement then flags every
+    ledger row of that customer, so a customer whose subscribers are staged in
+    different waves has subscribers flagged (and excluded from later waves)
+    before their own service moved. A subscriber whitelisted only with 'N' has
+    the empty set of waves. One row per such customer: its whitelisted
+    subscribers, how many different wave sets they have, and the waves in which
+    any of them was 'Y'.
+
+    Each subscriber's wave set is built first (grouped on the subscriber, a
+    high-cardinality key, at most one entry per wave). A customer holding a
+    large share of all subscribers is then only a grouping key whose distinct
+    wave sets are collected map-side, a few per task, before the shuffle.
+    """
+    yes_wave = F.when(F.col("mig_status_flg") == F.lit(rules.yes), F.col("mig_load_num"))
+    per_sub = (
+        whitelist.where(F.col("subscriber_id").isNotNull())
+        .groupBy(F.col("subscriber_id").alias("__sub"))
+        .agg(F.sort_array(F.collect_set(yes_wave)).alias("__waves"))
+    )
+    pairs = (
+        surrogate.where(F.col("subscriber_id").isNotNull() & F.col("customer_id").isNotNull())
+        .select("subscriber_id", "customer_id")
+        .distinct()
+    )
+    joined = pairs.join(per_sub, pairs["subscriber_id"] == per_sub["__sub"], "inner")
+    per_customer = joined.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.collect_set("__waves").alias("__sets"),
+    )
+    return per_customer.where(F.size("__sets") > 1).select(
+        "customer_id",
+        F.col("subscribers").cast("long").alias("subscribers"),
+        F.size("__sets").cast("int").alias("wave_sets"),
+        F.sort_array(F.array_distinct(F.flatten("__sets"))).alias("waves"),
+    )

@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migrawave.config import DEFAULT_RULES, WaveRules
@@ -157,26 +157,81 @@ def evaluate_rejection_model(src: Sources, seed: int = 7, rules: WaveRules = DEF
     return HeldOutScore(auc=auc, accuracy=stats["accuracy"], base_rate_accuracy=base)
 
 
-def score_rejection_risk(src: Sources, lift: float = 1.5, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
-    """Rejection probability of every live subscriber, and whether to hold it back.
-
-    A subscriber is held back when its predicted risk is at least `lift` times
-    the observed rejection rate, so the rule adapts to how often the target
-    rejects at all.
-    """
+def _scored(src: Sources, lift: float, rules: WaveRules) -> tuple[DataFrame, PipelineModel]:
+    """Features, rejection risk and hold-back decision of every live subscriber, and the model."""
     features = subscriber_features(src, rules)
     labelled = features.join(rejection_labels(src.table("target_ack"), rules), "subscriber_id")
     model = train_rejection_model(labelled)
     base_rate = labelled.select(F.avg("label").alias("rate"))
-    scored = model.transform(features)
     prob = vector_to_array(F.col("probability"))[1]
-    return scored.select(
+    scored = model.transform(features).select(
         "subscriber_id",
+        *FEATURES,
         prob.alias("rejection_risk"),
         (prob >= F.lit(lift) * base_rate.scalar()).alias("hold_back"),
     )
+    return scored, model
+
+
+def score_rejection_risk(src: Sources, lift: float = 1.5, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
+    """Rejection probability of every live subscriber, and whether to hold it back.
+
+    A subscriber is held back when its predicted risk is at least `lift` times
+    the observed rejection rate, so the rule adapts to how often the target
+    rejects at all.
+    """
+    scored, _ = _scored(src, lift, rules)
+    return scored.select("subscriber_id", "rejection_risk", "hold_back")
+
+
+def risk_drivers(model: PipelineModel, means: dict[str, float], top: int = 3) -> Column:
+    """Names of the features raising a subscriber's rejection log-odds most above the average
+    subscriber, largest first.
+
+    A feature's share is its coefficient times how far the subscriber's value is
+    from the mean over all scored subscribers; only features that raise the risk
+    are named, at most `top`. The coefficients and means (one number per
+    feature) are the only values brought to the driver.
+    """
+    coefficients = model.stages[-1].coefficients.toArray()
+    shares = F.array(
+        *[
+            F.struct(
+                ((F.col(name) - F.lit(float(means[name] or 0.0))) * F.lit(float(coef))).alias("share"),
+                F.lit(name).alias("feature"),
+            )
+            for name, coef in zip(FEATURES, coefficients)
+        ]
+    )
+    raising = F.filter(shares, lambda s: s["share"] > 0)
+    ranked = F.reverse(F.array_sort(raising))
+    return F.slice(F.transform(ranked, lambda s: s["feature"]), 1, top)
+
+
+def held_back_subscribers(src: Sources, lift: float = 1.5, top: int = 3, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
+    """Subscribers the rejection-risk model holds back, with the features that drive their risk.
+
+    This is the work list for the data team before the next wave: each row names
+    up to `top` features (address, account code, names, fan-out ...) whose
+    values raise the subscriber's predicted rejection most compared with the
+    average subscriber, and the values of all features.
+    """
+    scored, model = _scored(src, lift, rules)
+    means = scored.agg(*[F.avg(c).alias(c) for c in FEATURES]).first().asDict()
+    drivers = risk_drivers(model, means, top)
+    return scored.where(F.col("hold_back")).select(
+        "subscriber_id",
+        "rejection_risk",
+        drivers.alias("risk_drivers"),
+        *[F.col(c) for c in FEATURES],
+    )
 
 
 def ack_rejection_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every live subscriber's risk of rejection by the target, learned from past acknowledgements."""
     return score_rejection_risk(Sources(spark, source_dir))
+
+
+def held_back(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The subscribers to hold back from the next wave and why, learned from past acknowledgements."""
+    return held_back_subscribers(Sources(spark, source_dir))

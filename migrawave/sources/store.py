@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from migrawave.sources.schemas import STATE_SCHEMAS, WAVE_PARTITIONED
@@ -121,6 +122,33 @@ class StateStore:
             out = out.unionByName(part)
         return out
 
+    def read_versions(self, table: str) -> DataFrame:
+        """Every published folder of the table, tagged with the wave that published it.
+
+        A replaced table keeps its earlier folders on storage, so this is the
+        table's history: one copy of the rows per publication (`published_wave`,
+        `published_seq`), not only the current content.
+        """
+        schema = STATE_SCHEMAS[table]
+        spark = self.spark
+        parts = [
+            spark.read.schema(schema)
+            .parquet(e.path)
+            .select(*schema.fieldNames())
+            .withColumns({"published_wave": F.lit(e.wave), "published_seq": F.lit(e.seq)})
+            for e in self.log()
+            if e.table == table and e.path
+        ]
+        if not parts:
+            empty = spark.createDataFrame([], schema)
+            return empty.withColumns(
+                {"published_wave": F.lit(None).cast("int"), "published_seq": F.lit(None).cast("int")}
+            )
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
     # Writing -----------------------------------------------------------------
 
     def begin(self, wave: int, stage: str) -> StageWriter:
