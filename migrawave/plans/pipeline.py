@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +33,19 @@ from migrawave.sources.tables import Sources
 STAGES = ("select", "stage", "validate", "acknowledge")
 
 
+def concurrently(*tasks: Callable[[], object]) -> list[object]:
+    """Run independent Spark writes from parallel threads and return their results in order.
+
+    Each write is its own Spark job; submitted together, the scheduler runs their
+    stages side by side, so small writes fill the cores instead of queueing one
+    after another. The first failure is raised after all have finished, and the
+    stage is then not published.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 class WavePipeline:
     """Runs the stages of numbered waves against one state store."""
 
@@ -75,10 +89,14 @@ class WavePipeline:
     def _select(self, w: StageWriter, wave: int) -> None:
         rules, src = self.rules, self.src
         whitelist, progress = self.state("whitelist"), self.state("progress")
-        products = self.subscriber_products()
-        open_items = self.derived("open_item_subscribers", lambda: elig.open_item_subscribers(src, rules))
-        multi = self.derived("multi_profile_subscribers", lambda: elig.multi_profile_subscribers(self.dsl_profiles()))
-        open_orders = self.derived("open_order_subscribers", lambda: elig.open_order_subscribers(src, rules))
+        products, open_items, multi, open_orders = concurrently(
+            self.subscriber_products,
+            lambda: self.derived("open_item_subscribers", lambda: elig.open_item_subscribers(src, rules)),
+            lambda: self.derived(
+                "multi_profile_subscribers", lambda: elig.multi_profile_subscribers(self.dsl_profiles())
+            ),
+            lambda: self.derived("open_order_subscribers", lambda: elig.open_order_subscribers(src, rules)),
+        )
         wl = elig.wave_reset(whitelist, wave, rules).unionByName(
             elig.eligible_subscribers(products, open_items, wave, rules)
         )
@@ -97,13 +115,18 @@ class WavePipeline:
 
     def _stage(self, w: StageWriter, wave: int) -> None:
         rules, src = self.rules, self.src
-        base = w.scratch("base", stg.staging_base(self.subscriber_products(), self.state("whitelist"), src, rules))
-        adds = self.derived("add_items_per_product", lambda: stg.add_items_per_product(src, rules))
-        w.append("service", stg.stage_service(base, src, wave, rules))
-        attrs = stg.stage_service_attr(base, self.dsl_profiles(), wave, rules)
-        w.append("service_attr", stg.sorted_attributes(attrs))
-        w.append("service_point", stg.stage_service_point(base, adds, stg.installation_points(src, rules), wave, rules))
-        w.append("customer_stage", stg.stage_customer(base, adds, src, wave, rules))
+        base, adds, dsl = concurrently(
+            lambda: w.scratch("base", stg.staging_base(self.subscriber_products(), self.state("whitelist"), src, rules)),
+            lambda: self.derived("add_items_per_product", lambda: stg.add_items_per_product(src, rules)),
+            self.dsl_profiles,
+        )
+        points = stg.installation_points(src, rules)
+        concurrently(
+            lambda: w.append("service", stg.stage_service(base, src, wave, rules)),
+            lambda: w.append("service_attr", stg.sorted_attributes(stg.stage_service_attr(base, dsl, wave, rules))),
+            lambda: w.append("service_point", stg.stage_service_point(base, adds, points, wave, rules)),
+            lambda: w.append("customer_stage", stg.stage_customer(base, adds, src, wave, rules)),
+        )
 
     def validate(self, wave: int) -> None:
         """Sync names, rebuild the error report, the customer map and the check table."""
@@ -117,12 +140,17 @@ class WavePipeline:
         added = w.append("customer_names", val.new_customer_names(names, src.table("remote_names"), wave))
         names = names.unionByName(added)
         service, attrs, points = self.state("service"), self.state("service_attr"), self.state("service_point")
-        w.replace("errors", val.error_report(service, attrs, points, names, wave, rules))
         whitelist = self.state("whitelist")
-        surrogate = w.replace("surrogate", val.subscriber_customer_map(src, whitelist, rules))
-        check = val.attach_customer(val.snapshot_whitelist(whitelist, wave), surrogate)
-        counts = val.staged_row_counts(service, attrs, points, names, surrogate, wave)
-        w.replace("whitelist_check", val.flag_count_mismatch(check, counts, rules))
+
+        def check_table() -> None:
+            surrogate = w.replace("surrogate", val.subscriber_customer_map(src, whitelist, rules))
+            check = val.attach_customer(val.snapshot_whitelist(whitelist, wave), surrogate)
+            counts = val.staged_row_counts(service, attrs, points, names, surrogate, wave)
+            w.replace("whitelist_check", val.flag_count_mismatch(check, counts, rules))
+
+        concurrently(
+            lambda: w.replace("errors", val.error_report(service, attrs, points, names, wave, rules)), check_table
+        )
 
     def acknowledge(self, wave: int) -> None:
         """Backfill customer ids and set the ledger flags the target accepted in this wave."""
