@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from migrawave.plans.pipeline import concurrently
 from migrawave.sources.schemas import SOURCE_SCHEMAS
 from migrawave.sources.store import checkpoint_root
 from migrawave.sources.tables import Sources
@@ -32,12 +33,15 @@ def snapshot_sources(src: Sources, snapshot_dir: str, tables: list[str] | None =
     tables = tables or list(SOURCE_SCHEMAS)
     for name in tables:
         src.check(name)
-    out = {}
-    for name in tables:
+
+    def write(name: str) -> DataFrame:
         path = f"{snapshot_dir.rstrip('/')}/{name}"
         src.table(name).write.mode("errorifexists").parquet(path)
-        out[name] = src.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
-    return out
+        return src.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
+
+    # The tables are independent, so their writes are submitted together.
+    written = concurrently(*[lambda name=name: write(name) for name in tables])
+    return dict(zip(tables, written))
 
 
 def load_sources(spark: SparkSession, source_dir: str, snapshot_dir: str | None = None) -> DataFrame:
