@@ -3,7 +3,8 @@
 Both run a short driver-side loop of DataFrame rounds (one join and one
 aggregation each) and stop when a round adds nothing. Every round is
 checkpointed to the session's checkpoint folder, which cuts the lineage so
-later rounds and lost executors never replay earlier ones.
+later rounds and lost executors never replay earlier ones. A loop that
+reaches its round limit fails instead of returning a partial result.
 """
 
 from __future__ import annotations
@@ -12,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class NotConverged(RuntimeError):
+    """An iterative operator reached its round limit before its result was complete."""
+
+
 def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """All (ancestor, descendant, depth) pairs joined by a path of one or more edges.
 
@@ -32,10 +37,10 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         step = step.groupBy("ancestor", "descendant").agg(F.min("depth").alias("depth"))
         new = step.join(found, ["ancestor", "descendant"], "left_anti").checkpoint()
         if new.isEmpty():
-            break
+            return found
         found = found.unionByName(new)
         frontier = new
-    return found
+    raise NotConverged(f"transitive closure still growing after {max_rounds} rounds")
 
 
 def connected_components(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -70,5 +75,5 @@ def connected_components(links: DataFrame, max_rounds: int = 10_000) -> DataFram
         changed = jumped.join(labels.withColumnRenamed("label", "__old"), "node").where(F.col("label") != F.col("__old"))
         labels = jumped
         if changed.isEmpty():
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise NotConverged(f"component labels still changing after {max_rounds} rounds")
