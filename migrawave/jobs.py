@@ -198,7 +198,7 @@ def sync_customer_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """The names table after merging the remote names for wave 1 and then wave 2."""
     src = sources(spark, source_dir)
     remote = src.table("remote_names")
-    names = remote.limit(0)
+    names = spark.createDataFrame([], remote.schema)  # the local names table starts empty
     for wave in (1, 2):
         names = names.unionByName(val.new_customer_names(names, remote, wave))
     return names
