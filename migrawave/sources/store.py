@@ -214,4 +214,6 @@ class StageWriter:
         self.store.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(
             f"{self.store.root}/log/{self.attempt}"
         )
-        self.store.log(refresh=True)
+        # The entries just written are added to the cached log; the next `begin` re-reads it from storage.
+        known = self.store._log if self.store._log is not None else self.store.log(refresh=True)
+        self.store._log = sorted([*known, *entries], key=lambda e: (e.seq, e.table))
