@@ -16,6 +16,7 @@ starts from a materialized table rather than re-planning the source joins.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -55,6 +56,8 @@ class WavePipeline:
         self.rules = rules
         self._derived: dict[str, DataFrame] = {}
         self._derived_root = f"{store.root}/derived/{uuid.uuid4().hex[:12]}"
+        self._derived_locks: dict[str, threading.Lock] = {}
+        self._locks_guard = threading.Lock()
 
     def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A table computed from the sources alone: written once per pipeline, then read back.
@@ -62,12 +65,17 @@ class WavePipeline:
         It lives under the store root (shared storage) but outside the commit
         log, so it is never published; a new pipeline derives its own.
         """
-        if name not in self._derived:
-            df = build()
-            path = f"{self._derived_root}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            self._derived[name] = self.src.spark.read.schema(df.schema).parquet(path)
-        return self._derived[name]
+        with self._locks_guard:
+            lock = self._derived_locks.setdefault(name, threading.Lock())
+        # One lock per table: concurrent stages wait for a table another thread is deriving,
+        # while different tables are derived side by side.
+        with lock:
+            if name not in self._derived:
+                df = build()
+                path = f"{self._derived_root}/{name}"
+                df.write.mode("errorifexists").parquet(path)
+                self._derived[name] = self.src.spark.read.schema(df.schema).parquet(path)
+            return self._derived[name]
 
     def subscriber_products(self) -> DataFrame:
         return self.derived("subscriber_products", lambda: elig.subscriber_products(self.src, self.rules))

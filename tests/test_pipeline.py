@@ -13,7 +13,7 @@ from migrawave.plans import acknowledgement as ack
 from migrawave.plans import eligibility as elig
 from migrawave.plans import staging as stg
 from migrawave.plans import validation as val
-from migrawave.plans.pipeline import STAGES, WavePipeline
+from migrawave.plans.pipeline import STAGES, WavePipeline, concurrently
 from migrawave.sources.store import StateStore
 from migrawave.sources.tables import Sources
 
@@ -131,3 +131,11 @@ def test_wave_summary_and_status_agree_with_state(spark, small_dir):
         assert summary[wave].service_rows == p.state("service").where(F.col("mig_load_num") == wave).count()
     status = jobs.subscriber_migration_status(spark, small_dir, waves=2)
     assert status.count() == p.state("progress").where(F.col("subscriber_id").isNotNull()).select("subscriber_id").distinct().count()
+
+
+def test_derived_table_is_written_once_when_requested_concurrently(spark, small_dir):
+    src = Sources(spark, small_dir)
+    p = WavePipeline(src, StateStore.new_under_checkpoint_dir(spark, "derived"))
+    first, second, third = concurrently(p.dsl_profiles, p.dsl_profiles, p.dsl_profiles)
+    assert first is second is third
+    assert rows(first) == rows(elig.dsl_profiles(src))
