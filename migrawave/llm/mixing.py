@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from migrawave.llm.running import blocks_for, hash_block, running_sum
 from migrawave.llm.tables import word_count, written
 
+STRETCHES = 16
+"""Stretches of virtual time for each block of rows; queues of unequal length crowd some of them."""
+
 
 def cyclic_weights(docs: DataFrame, weights: list[float], source_col: str = "source") -> DataFrame:
     """One row (source, weight) for each source by code point, null last, with `weights` repeating."""
@@ -54,8 +57,8 @@ def source_cuts(sized: DataFrame, weights: DataFrame, share: float, repeats: int
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     known = weights.select(F.col("source").alias("__source"), "weight")
     sources = written(_targets(sizes.join(known, F.col("source").eqNullSafe(F.col("__source"))).drop("__source"), share, repeats))
-    total = sources.agg(F.sum("rows"), F.sum("source_size"), F.max(F.col("source_size") * repeats / F.col("weight"))).first()
-    rows, words, last_finish = total[0] or 0, total[1] or 0, total[2] or 0.0
+    total = sources.agg(F.sum("rows"), F.sum("source_size"), F.max(F.col("target") / F.col("weight"))).first()
+    rows, words, level = total[0] or 0, total[1] or 0, total[2] or 0.0
     budget, blocks = words * share, blocks_for(rows)
 
     queue = running_sum(sized.where("size > 0").withColumn("block", hash_block(F.col("key"), blocks)), "source", "block", ["key"], "size", "queued")
@@ -64,7 +67,7 @@ def source_cuts(sized: DataFrame, weights: DataFrame, share: float, repeats: int
         queue.join(facts, F.col("source").eqNullSafe(F.col("__source")))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
         .withColumn("finish", (F.col("queued") + F.col("epoch") * F.col("source_size")) / F.col("weight"))
-        .withColumn("stretch", F.floor(F.col("finish") / F.lit(last_finish or 1.0) * blocks * repeats))
+        .withColumn("stretch", F.floor(F.col("finish") / F.lit(level or 1.0) * (blocks * STRETCHES)))
         .select("source", "key", "size", "epoch", "finish", "stretch")
     )
     ranked = running_sum(copies, None, "stretch", ["finish", "source", "key"], "size", "mixed")

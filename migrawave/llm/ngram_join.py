@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from migrawave.llm.tables import written
@@ -38,6 +38,8 @@ SECTIONS = 40
 CHUNK_TEXTS = 1_000
 CHUNK_NGRAMS = 1_000_000
 """Most texts and n-grams of a cluster that one side of a task holds."""
+FILTER_BITS = 1 << 26
+"""Bits of the filter that spares texts outside all clusters the shuffle; it never loses a member."""
 COLUMN_BLOCK = 2_048
 """N-grams multiplied at a time."""
 
@@ -71,8 +73,9 @@ class Sections:
             for cut in range(-(-SECTIONS // per_cut)):
                 values = np.sort(mix(ngrams + np.uint64(cut))) if cut else ngrams
                 n = min(per_cut, SECTIONS - cut * per_cut)
-                width = np.uint64((1 << 64) // per_cut)
-                at = np.searchsorted(values, np.arange(n + 1, dtype=np.uint64) * width if n < per_cut else np.append(np.arange(n, dtype=np.uint64) * width, np.uint64(2**64 - 1)))
+                edges = np.arange(n + 1, dtype=np.uint64) * np.uint64((1 << 64) // per_cut)
+                edges[n] = edges[n] if n < per_cut else np.uint64(2**64 - 1)
+                at = np.searchsorted(values, edges)
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values ^ np.uint64(0x5851F42D4C957F2D)))])
                 place = np.uint64(c << 32 | cut << 16) + np.arange(n, dtype=np.uint64)
                 found.append(mix(sums[at[1:]] - sums[at[:-1]] + mix(place))[at[1:] > at[:-1]])
@@ -98,13 +101,29 @@ def _sets(batches: Iterator[pa.RecordBatch], k: int, threshold: Fraction) -> Ite
             )
 
 
-def _members(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+def _member_sets(batches: Iterator[pa.RecordBatch], k: int, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """N-gram sets of the texts whose bit is set: all members of clusters, and few others."""
     for batch in batches:
+        bit = batch.column("bit").to_numpy(zero_copy_only=False)
+        batch = batch.filter(pa.array((bitmap[bit >> 3] >> (bit & 7)) & 1 == 1)).drop_columns(["bit"])
         for part in text_slices(batch, "text"):
             sets, keys = _distinct_ngrams(part, k)
-            out = part.drop_columns(["text"]).append_column("ngrams", pa.array([x.tobytes() for x in sets], pa.binary()))
-            # Where an id stands for several texts, only the one of this class belongs here.
-            yield out.filter(pa.compute.equal(part.column("set_key"), pa.array(keys, pa.int64())))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), pa.array(keys, pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], ["id", "set_key", "ngrams"]
+            )
+
+
+def _bitmap(ids: DataFrame) -> np.ndarray:
+    """A bit for each id, at the place that _bit gives; 8 MB for any number of ids."""
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    parts = ids.groupBy(F.bitmap_bucket_number(_bit("id") + 1).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(_bit("id") + 1)).alias("bits"))
+    for n, bits in parts.collect():
+        out[(n - 1) * len(bits) : n * len(bits)] = np.frombuffer(bits, np.uint8)
+    return out
+
+
+def _bit(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -180,10 +199,13 @@ def similar_groups(
     members = written(clusters.join(classes, "set_key"))
     needed = F.greatest(F.ceil(F.count("*") / CHUNK_TEXTS), F.ceil(F.sum("size") / CHUNK_NGRAMS))
     members = members.join(members.groupBy("cluster").agg(needed.alias("chunks")), "cluster")
-    members = members.select(F.col("class_id").alias("id"), "set_key", "cluster", "chunks").join(rows, "id")
+    bitmap = _bitmap(members.select(F.col("class_id").alias("id")))
+    candidates = rows.withColumn("bit", F.coalesce(_bit("id"), F.lit(0))).mapInArrow(
+        lambda x: _member_sets(x, shingle_words, bitmap), "id long, set_key long, ngrams binary"
+    )
     chunked = (
-        members.drop("id")
-        .mapInArrow(lambda x: _members(x, shingle_words), "set_key long, cluster long, chunks long, ngrams binary")
+        members.withColumnRenamed("class_id", "id")
+        .join(candidates, ["id", "set_key"])
         .withColumn("chunk", F.pmod(F.xxhash64("set_key"), "chunks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
         .select("set_key", "cluster", "chunk", "ngrams", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))

@@ -2,17 +2,56 @@
 
 from __future__ import annotations
 
+import os
 from fractions import Fraction
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migrawave.llm.importance import select_quality
+from migrawave.llm.license_scan import find_licenses
 from migrawave.llm.mixing import cyclic_weights, mix
+from migrawave.llm.nearest_vectors import nearest
 from migrawave.llm.ngram_join import similar_groups
 from migrawave.llm.packing import pack
 from migrawave.llm.secrets import find_secrets, spans_text
+from migrawave.llm.subword_lattice import score_texts, vocabulary_pieces
 from migrawave.llm.tables import read, word_count
+from migrawave.llm.token_prefixes import chars_within, n_tokens, token_prefixes
+
+TOKEN_LIMIT = 2_048
+
+
+def _tokenizer(name: str, folder: str | None) -> Path:
+    """A vocabulary file in a folder, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
+
+
+def text_scores(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Log probability of every document under a subword lattice that learns from six sevenths of them."""
+    pieces = vocabulary_pieces(str(_tokenizer("piece_bpe_32k.model", tokenizers)))
+    return score_texts(read(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2, pieces)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in the documents."""
+    return find_licenses(read(spark, folder, "documents"))
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token count of every document, whether it exceeds the limit, and where it would be cut."""
+    tokenizer = _tokenizer("word_bpe_49k.json", tokenizers).read_text(encoding="utf-8")
+    counted = token_prefixes(read(spark, folder, "documents"), tokenizer)
+    return counted.select(
+        "doc_id", "n_bytes", n_tokens().alias("n_tokens"), (n_tokens() > TOKEN_LIMIT).alias("over_limit"), chars_within(TOKEN_LIMIT).alias("chars_within")
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
