@@ -89,12 +89,17 @@ def seed_progress(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFr
     return progress
 
 
+def _selected(spark: SparkSession, source_dir: str, name: str, *waves: int) -> WavePipeline:
+    """A pipeline that has selected the waves, in order, from empty state."""
+    p = pipeline(spark, source_dir, name)
+    for wave in waves:
+        p.select(wave)
+    return p
+
+
 def wave_reset(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
     """The whitelist after selecting waves W and W+1, with wave W's rows reset to 'N'."""
-    src = sources(spark, source_dir)
-    wl, progress = elig.select_wave(src, wave)
-    wl, progress = elig.select_wave(src, wave + 1, wl, progress)
-    return elig.wave_reset(wl, wave)
+    return elig.wave_reset(_selected(spark, source_dir, "wave_reset", wave, wave + 1).state("whitelist"), wave)
 
 
 def select_wave(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
@@ -131,46 +136,48 @@ def exclusion_reasons(spark: SparkSession, source_dir: str, wave: int = 1) -> Da
     """For every internet subscriber: whitelisted with 'Y' in the wave, and every reason it is not."""
     from migrawave.plans.reports import exclusion_reasons as reasons
 
-    src = sources(spark, source_dir)
-    wl, _ = elig.select_wave(src, wave)
-    return reasons(src, wl)
+    p = _selected(spark, source_dir, "exclusion_reasons", wave)
+    return reasons(p.src, p.state("whitelist"))
 
 
 # Staging -------------------------------------------------------------------------
 
 
-def _base(src: Sources, wave: int) -> DataFrame:
-    wl, _ = elig.select_wave(src, wave)
-    return stg.staging_base(elig.subscriber_products(src), wl, src)
+def _staged(spark: SparkSession, source_dir: str, wave: int, name: str, *tables: str) -> WavePipeline:
+    """A pipeline that has selected a wave from empty state and staged it, or only some of its tables."""
+    if not tables:
+        p = pipeline(spark, source_dir, name)
+        p.run_wave(wave, until="stage")
+        return p
+    p = _selected(spark, source_dir, name, wave)
+    p.stage_tables(wave, *tables)
+    return p
 
 
 def staging_base(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
     """Whitelisted subscriber products joined to their party roles."""
-    return _base(sources(spark, source_dir), wave)
+    p = _selected(spark, source_dir, "staging_base", wave)
+    return stg.staging_base(p.subscriber_products(), p.state("whitelist"), p.src)
 
 
 def stage_service(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
-    """Service rows of a wave selected from empty state."""
-    src = sources(spark, source_dir)
-    return stg.stage_service(_base(src, wave), src, wave)
+    """Service rows of a wave selected from empty state, appended to their table."""
+    return _staged(spark, source_dir, wave, "stage_service", "service").state("service")
 
 
 def stage_service_attr(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
-    """Characteristic rows of a wave, in write order."""
-    src = sources(spark, source_dir)
-    return stg.sorted_attributes(stg.stage_service_attr(_base(src, wave), elig.dsl_profiles(src), wave))
+    """Characteristic rows of a wave, appended to their table in write order."""
+    return _staged(spark, source_dir, wave, "stage_service_attr", "service_attr").state("service_attr")
 
 
 def stage_service_point(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
-    """Service point rows of a wave."""
-    src = sources(spark, source_dir)
-    return stg.stage_service_point(_base(src, wave), stg.add_items_per_product(src), stg.installation_points(src), wave)
+    """Service point rows of a wave, appended to their table."""
+    return _staged(spark, source_dir, wave, "stage_service_point", "service_point").state("service_point")
 
 
 def stage_customer(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
-    """Customer rows of a wave."""
-    src = sources(spark, source_dir)
-    return stg.stage_customer(_base(src, wave), stg.add_items_per_product(src), src, wave)
+    """Customer rows of a wave, appended to their table."""
+    return _staged(spark, source_dir, wave, "stage_customer", "customer_stage").state("customer_stage")
 
 
 def stage_wave(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
@@ -188,12 +195,6 @@ def account_type_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
 # Validation ----------------------------------------------------------------------
 
 
-def _staged(spark: SparkSession, source_dir: str, wave: int, name: str) -> WavePipeline:
-    p = pipeline(spark, source_dir, name)
-    p.run_wave(wave, until="stage")
-    return p
-
-
 def sync_customer_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """The names table after merging the remote names for wave 1 and then wave 2."""
     src = sources(spark, source_dir)
@@ -204,69 +205,63 @@ def sync_customer_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return names
 
 
-def _rule_inputs(spark: SparkSession, source_dir: str, wave: int, name: str):
-    p = _staged(spark, source_dir, wave, name)
-    names = p.src.table("remote_names")
-    return p, names
-
-
 def rule_service_required(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
     """Service rows of the wave lacking status or customer."""
-    p = _staged(spark, source_dir, wave, "rule_service_required")
+    p = _staged(spark, source_dir, wave, "rule_service_required", "service")
     return val.rule_service_required(p.state("service"), wave)
 
 
 def rule_business_name(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
     """Business customers of the wave with an incomplete names row."""
-    p, names = _rule_inputs(spark, source_dir, wave, "rule_business_name")
-    return val.rule_business_name(names, p.state("service"), wave)
+    p = _staged(spark, source_dir, wave, "rule_business_name", "service")
+    return val.rule_business_name(p.src.table("remote_names"), p.state("service"), wave)
 
 
 def rule_residential_name(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
     """Residential customers of the wave with an incomplete names row."""
-    p, names = _rule_inputs(spark, source_dir, wave, "rule_residential_name")
-    return val.rule_residential_name(names, p.state("service"), wave)
+    p = _staged(spark, source_dir, wave, "rule_residential_name", "service")
+    return val.rule_residential_name(p.src.table("remote_names"), p.state("service"), wave)
 
 
 def rule_point_placeholder(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
     """Service points of the wave holding only the bare prefix."""
-    p = _staged(spark, source_dir, wave, "rule_point_placeholder")
+    p = _staged(spark, source_dir, wave, "rule_point_placeholder", "service_point")
     return val.rule_point_placeholder(p.state("service_point"), wave)
 
 
 def rule_point_required(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
     """Service points of the wave with a missing id or access number."""
-    p = _staged(spark, source_dir, wave, "rule_point_required")
+    p = _staged(spark, source_dir, wave, "rule_point_required", "service_point")
     return val.rule_point_required(p.state("service_point"), wave)
 
 
 def error_report(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
     """Validate a wave selected and staged from empty state; returns the published error report."""
-    p = _staged(spark, source_dir, wave, "error_report")
-    p.validate(wave)
+    p = _staged(spark, source_dir, wave, "error_report", "service", "service_attr", "service_point")
+    p.report_errors(wave)
     return p.state("errors")
 
 
+def _snapshot(p: WavePipeline, wave: int) -> DataFrame:
+    """Replace the check table by the wave's whitelist rows, and return it."""
+    p.publish(wave, lambda w: w.replace("whitelist_check", val.snapshot_whitelist(p.state("whitelist"), wave)))
+    return p.state("whitelist_check")
+
+
 def snapshot_whitelist(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
-    """Check rows of wave W after selecting waves W and W+1."""
-    src = sources(spark, source_dir)
-    wl, progress = elig.select_wave(src, wave)
-    wl, progress = elig.select_wave(src, wave + 1, wl, progress)
-    return val.snapshot_whitelist(wl, wave)
+    """The check table with wave W's rows, after selecting waves W and W+1."""
+    return _snapshot(_selected(spark, source_dir, "snapshot_whitelist", wave, wave + 1), wave)
 
 
 def subscriber_customer_map(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
-    """Subscriber-to-customer map over the whitelist of a wave selected from empty state."""
-    src = sources(spark, source_dir)
-    wl, _ = elig.select_wave(src, wave)
-    return val.subscriber_customer_map(src, wl)
+    """The published subscriber-to-customer map over the whitelist of a wave selected from empty state."""
+    return _selected(spark, source_dir, "subscriber_customer_map", wave).map_customers(wave)
 
 
 def attach_customer(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
     """The wave's check rows with customers from the map."""
-    src = sources(spark, source_dir)
-    wl, _ = elig.select_wave(src, wave)
-    return val.attach_customer(val.snapshot_whitelist(wl, wave), val.subscriber_customer_map(src, wl))
+    p = _selected(spark, source_dir, "attach_customer", wave)
+    return val.attach_customer(_snapshot(p, wave), p.map_customers(wave))
 
 
 def _validated(spark: SparkSession, source_dir: str, wave: int, name: str) -> WavePipeline:
@@ -299,9 +294,7 @@ def validate_wave(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFr
 
 def customer_subscriber_fanout(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
     """Customers mapped to more than one subscriber."""
-    src = sources(spark, source_dir)
-    wl, _ = elig.select_wave(src, wave)
-    m = val.subscriber_customer_map(src, wl)
+    m = _selected(spark, source_dir, "customer_subscriber_fanout", wave).map_customers(wave)
     return (
         m.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -319,9 +312,8 @@ def accepted_acknowledgements(spark: SparkSession, source_dir: str, wave: int =
 
 
 def _backfilled(spark: SparkSession, source_dir: str, wave: int) -> tuple[Sources, DataFrame]:
-    src = sources(spark, source_dir)
-    wl, progress = elig.select_wave(src, wave)
-    return src, ack.backfill_customer(progress, val.subscriber_customer_map(src, wl))
+    p = _selected(spark, source_dir, "backfill_customer", wave)
+    return p.src, ack.backfill_customer(p.state("progress"), p.map_customers(wave))
 
 
 def backfill_customer(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:

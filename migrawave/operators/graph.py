@@ -3,8 +3,8 @@
 Both run a short driver-side loop of DataFrame rounds (one join and one
 aggregation each) and stop when a round adds nothing. Every round is
 checkpointed to the session's checkpoint folder, which cuts the lineage so
-later rounds and lost executors never replay earlier ones. A loop that
-reaches its round limit fails instead of returning a partial result.
+later rounds and lost executors never replay earlier ones. Closures and labels
+only grow or shrink within a finite set, so the loops end for any input.
 """
 
 from __future__ import annotations
@@ -13,11 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class NotConverged(RuntimeError):
-    """An iterative operator reached its round limit before its result was complete."""
-
-
-def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """All (ancestor, descendant, depth) pairs joined by a path of one or more edges.
 
     `edges` has columns `src` and `dst`; repeated edges count once. `depth` is the
@@ -30,7 +26,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         F.col("__e_src").alias("ancestor"), F.col("__e_dst").alias("descendant"), F.lit(1).alias("depth")
     ).checkpoint()
     found = frontier
-    for _ in range(max_rounds):
+    while True:
         step = frontier.join(e, frontier["descendant"] == e["__e_src"], "inner").select(
             "ancestor", F.col("__e_dst").alias("descendant"), (F.col("depth") + 1).alias("depth")
         )
@@ -40,10 +36,9 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             return found
         found = found.unionByName(new)
         frontier = new
-    raise NotConverged(f"transitive closure still growing after {max_rounds} rounds")
 
 
-def connected_components(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Connected components of nodes linked through shared groups.
 
     `links` has columns `node` and `group`: two nodes are connected when they
@@ -52,9 +47,13 @@ def connected_components(links: DataFrame, max_rounds: int = 10_000) -> DataFram
     pointer-jumping step each round (a node takes its label's label), which
     shortens long chains to a logarithmic number of rounds.
     """
-    pairs = links.where(F.col("node").isNotNull() & F.col("group").isNotNull()).select("node", "group").distinct().checkpoint()
+    every = links.where(F.col("node").isNotNull() & F.col("group").isNotNull()).select("node", "group").distinct().checkpoint()
+    # A group with one node links nothing, so only the others take part in the rounds.
+    shared = every.groupBy("group").count().where("count > 1").select("group")
+    pairs = every.join(shared, "group", "left_semi").checkpoint()
     labels = pairs.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    alone = every.select("node").distinct().join(labels, "node", "left_anti").withColumn("component", F.col("node"))
+    while True:
         by_group = (
             pairs.join(labels, "node")
             .groupBy("group")
@@ -75,5 +74,4 @@ def connected_components(links: DataFrame, max_rounds: int = 10_000) -> DataFram
         changed = jumped.join(labels.withColumnRenamed("label", "__old"), "node").where(F.col("label") != F.col("__old"))
         labels = jumped
         if changed.isEmpty():
-            return labels.withColumnRenamed("label", "component")
-    raise NotConverged(f"component labels still changing after {max_rounds} rounds")
+            return labels.withColumnRenamed("label", "component").unionByName(alone)

@@ -32,6 +32,7 @@ from migrawave.sources.store import StateStore, StageWriter
 from migrawave.sources.tables import Sources
 
 STAGES = ("select", "stage", "validate", "acknowledge")
+STAGED_TABLES = ("service", "service_attr", "service_point", "customer_stage")
 
 
 def concurrently(*tasks: Callable[[], object]) -> list[object]:
@@ -121,20 +122,37 @@ class WavePipeline:
         self._stage(w, wave)
         w.commit()
 
-    def _stage(self, w: StageWriter, wave: int) -> None:
+    def publish(self, wave: int, write: Callable[[StageWriter], object]) -> None:
+        """Publish single tables that a stage would write, without counting as that stage."""
+        w = self.store.begin(wave, "tables")
+        write(w)
+        w.commit()
+
+    def stage_tables(self, wave: int, *tables: str) -> None:
+        """Append the wave's rows to some of the staging tables only."""
+        self.publish(wave, lambda w: self._stage(w, wave, tables))
+
+    def report_errors(self, wave: int) -> None:
+        """Sync names and rebuild the error report only."""
+        self.publish(wave, lambda w: self._write_errors(w, wave, self._sync_names(w, wave)))
+
+    def map_customers(self, wave: int) -> DataFrame:
+        """Rebuild the map from whitelisted subscribers to customers, and return it."""
+        build = lambda: val.subscriber_customer_map(self.src, self.state("whitelist"), self.rules)
+        self.publish(wave, lambda w: w.replace("surrogate", build()))
+        return self.state("surrogate")
+
+    def _stage(self, w: StageWriter, wave: int, tables: Iterable[str] = STAGED_TABLES) -> None:
         rules, src = self.rules, self.src
-        base, adds, dsl = concurrently(
-            lambda: w.scratch("base", stg.staging_base(self.subscriber_products(), self.state("whitelist"), src, rules)),
-            lambda: self.derived("add_items_per_product", lambda: stg.add_items_per_product(src, rules)),
-            self.dsl_profiles,
-        )
-        points = stg.installation_points(src, rules)
-        concurrently(
-            lambda: w.append("service", stg.stage_service(base, src, wave, rules)),
-            lambda: w.append("service_attr", stg.sorted_attributes(stg.stage_service_attr(base, dsl, wave, rules))),
-            lambda: w.append("service_point", stg.stage_service_point(base, adds, points, wave, rules)),
-            lambda: w.append("customer_stage", stg.stage_customer(base, adds, src, wave, rules)),
-        )
+        base = w.scratch("base", stg.staging_base(self.subscriber_products(), self.state("whitelist"), src, rules))
+        adds = lambda: self.derived("add_items_per_product", lambda: stg.add_items_per_product(src, rules))
+        rows = {
+            "service": lambda: stg.stage_service(base, src, wave, rules),
+            "service_attr": lambda: stg.sorted_attributes(stg.stage_service_attr(base, self.dsl_profiles(), wave, rules)),
+            "service_point": lambda: stg.stage_service_point(base, adds(), stg.installation_points(src, rules), wave, rules),
+            "customer_stage": lambda: stg.stage_customer(base, adds(), src, wave, rules),
+        }
+        concurrently(*(lambda table=table: w.append(table, rows[table]()) for table in tables))
 
     def validate(self, wave: int) -> None:
         """Sync names, rebuild the error report, the customer map and the check table."""
@@ -142,11 +160,17 @@ class WavePipeline:
         self._validate(w, wave)
         w.commit()
 
+    def _sync_names(self, w: StageWriter, wave: int) -> DataFrame:
+        names = self.state("customer_names")
+        return names.unionByName(w.append("customer_names", val.new_customer_names(names, self.src.table("remote_names"), wave)))
+
+    def _write_errors(self, w: StageWriter, wave: int, names: DataFrame) -> None:
+        staged = (self.state(table) for table in ("service", "service_attr", "service_point"))
+        w.replace("errors", val.error_report(*staged, names, wave, self.rules))
+
     def _validate(self, w: StageWriter, wave: int) -> None:
         rules, src = self.rules, self.src
-        names = self.state("customer_names")
-        added = w.append("customer_names", val.new_customer_names(names, src.table("remote_names"), wave))
-        names = names.unionByName(added)
+        names = self._sync_names(w, wave)
         service, attrs, points = self.state("service"), self.state("service_attr"), self.state("service_point")
         whitelist = self.state("whitelist")
 
@@ -156,9 +180,7 @@ class WavePipeline:
             counts = val.staged_row_counts(service, attrs, points, names, surrogate, wave)
             w.replace("whitelist_check", val.flag_count_mismatch(check, counts, rules))
 
-        concurrently(
-            lambda: w.replace("errors", val.error_report(service, attrs, points, names, wave, rules)), check_table
-        )
+        concurrently(lambda: self._write_errors(w, wave, names), check_table)
 
     def acknowledge(self, wave: int) -> None:
         """Backfill customer ids and set the ledger flags the target accepted in this wave."""
@@ -174,12 +196,12 @@ class WavePipeline:
     # Runs --------------------------------------------------------------------
 
     def pending(self, wave: int) -> list[str]:
-        """Stages of the wave still to run: those after the wave's last published stage."""
-        done = [s for w, s in self.store.completed() if w == wave]
-        if not done:
-            return list(STAGES)
-        last = max(STAGES.index(s) for s in done)
-        return list(STAGES[last + 1 :])
+        """Stages of the wave still to run: those after the stage it published last.
+
+        Selecting a wave again therefore starts a new pass through the other stages.
+        """
+        done = [s for w, s in self.store.completed() if w == wave and s in STAGES]
+        return list(STAGES[STAGES.index(done[-1]) + 1 :]) if done else list(STAGES)
 
     def run_wave(self, wave: int, until: str | None = None) -> DataFrame:
         """Run (or resume) a wave up to and including `until` (default: all four stages).

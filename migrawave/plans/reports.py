@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from migrawave.config import DEFAULT_RULES, WaveRules
-from migrawave.operators.relational import broadcast_if_small
 from migrawave.plans import eligibility as elig
 from migrawave.plans.staging import dsl_lines
 from migrawave.sources.tables import Sources
@@ -275,31 +274,27 @@ def wave_summary(
     `waves` lists the waves to report (column mig_load_num); waves without rows report zeros.
     """
 
-    def counts(df: DataFrame, name: str, cond=None) -> DataFrame:
-        c = F.lit(1) if cond is None else F.when(cond, F.lit(1)).otherwise(F.lit(0))
-        return df.groupBy("mig_load_num").agg(F.sum(c).cast("bigint").alias(name))
-
-    accepted = (
-        acks.where((F.col("entity") == F.lit(rules.service_entity)) & (F.col("mig_status_flg") == F.lit(rules.accepted_status)))
-        .groupBy("mig_load_num")
-        .agg(F.count_distinct("instance_id").alias("accepted_services"))
-    )
-    parts = [
-        counts(whitelist, "whitelist_rows"),
-        counts(whitelist, "whitelisted_y", F.col("mig_status_flg") == F.lit(rules.yes)),
-        counts(service, "service_rows"),
-        counts(service_attr, "service_attr_rows"),
-        counts(service_point, "service_point_rows"),
-        counts(customers, "customer_rows"),
-        accepted,
-    ]
-    out = waves.select(F.col("mig_load_num").cast("int").alias("mig_load_num"))
-    names = []
-    for p in parts:
-        name = [c for c in p.columns if c != "mig_load_num"][0]
-        names.append(name)
-        out = out.join(broadcast_if_small(p), "mig_load_num", "left")
-    return out.select("mig_load_num", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+    totals = ["whitelist_rows", "whitelisted_y", "service_rows", "service_attr_rows", "service_point_rows", "customer_rows", "accepted_services"]
+
+    def tagged(df: DataFrame, **counted) -> DataFrame:
+        """The wave of every row, with 1 or 0 for each total that the row counts towards."""
+        return df.select("mig_load_num", *[counted.get(t, F.lit(0)).cast("bigint").alias(t) for t in totals])
+
+    accepted = acks.where((F.col("entity") == F.lit(rules.service_entity)) & (F.col("mig_status_flg") == F.lit(rules.accepted_status)))
+    accepted = accepted.where(F.col("instance_id").isNotNull()).select("mig_load_num", "instance_id").distinct()
+    one, yes = F.lit(1), F.coalesce((F.col("mig_status_flg") == F.lit(rules.yes)).cast("int"), F.lit(0))
+    rows = tagged(whitelist, whitelist_rows=one, whitelisted_y=yes)
+    for df, total in ((service, "service_rows"), (service_attr, "service_attr_rows"), (service_point, "service_point_rows"), (customers, "customer_rows"), (accepted, "accepted_services")):
+        rows = rows.unionByName(tagged(df, **{total: one}))
+    sums = rows.groupBy("mig_load_num").agg(*[F.sum(t).alias(t) for t in totals])
+    out = waves.select(F.col("mig_load_num").cast("int").alias("mig_load_num")).join(sums, "mig_load_num", "left")
+    return out.select("mig_load_num", *[F.coalesce(F.col(t), F.lit(0)).alias(t) for t in totals])
+
+
+def _first_arrivals(acks: DataFrame) -> DataFrame:
+    """One row with a map from each wave to the arrival of its first acknowledgement."""
+    firsts = acks.where(F.col("mig_load_num").isNotNull() & F.col("received").isNotNull()).groupBy("mig_load_num").agg(F.min("received").alias("first"))
+    return firsts.agg(F.map_from_entries(F.collect_list(F.struct("mig_load_num", "first"))).alias("__first"))
 
 
 def subscriber_migration_status(progress: DataFrame, whitelist: DataFrame, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
@@ -354,16 +349,8 @@ def ack_arrival_by_wave(acks: DataFrame, rules: WaveRules = DEFAULT_RULES) -> Da
 
 def late_acknowledgements(acks: DataFrame) -> DataFrame:
     """Acknowledgement rows of wave W received after the first acknowledgement of wave W+1."""
-    cutoffs = (
-        acks.where(F.col("mig_load_num").isNotNull())
-        .groupBy("mig_load_num")
-        .agg(F.min("received").alias("__cutoff"))
-        .select((F.col("mig_load_num") - 1).alias("__wave"), "__cutoff")
-        .where(F.col("__cutoff").isNotNull())
-    )
-    cutoffs = broadcast_if_small(cutoffs)
-    joined = acks.join(cutoffs, acks["mig_load_num"] == cutoffs["__wave"], "inner")
-    return joined.where(F.col("received") > F.col("__cutoff")).select(*acks.columns)
+    dated = acks.join(F.broadcast(_first_arrivals(acks)))
+    return dated.where(F.col("received") > F.try_element_at("__first", F.col("mig_load_num") + 1)).select(*acks.columns)
 
 
 def rejected_then_accepted(acks: DataFrame, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
@@ -442,10 +429,7 @@ def approx_profile_heavy_hitters(src: Sources, rules: WaveRules = DEFAULT_RULES,
 def approx_ack_latency_quantiles(acks: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Approximate p50, p90 and p99 of hours from the first arrival of a wave to each arrival, per entity."""
     timed = acks.where(F.col("received").isNotNull() & F.col("mig_load_num").isNotNull())
-    starts = broadcast_if_small(
-        timed.groupBy("mig_load_num").agg(F.min("received").alias("__start")).withColumnRenamed("mig_load_num", "__wave")
-    )
-    joined = timed.join(starts, timed["mig_load_num"] == starts["__wave"], "inner")
+    joined = timed.join(F.broadcast(_first_arrivals(acks))).withColumn("__start", F.try_element_at("__first", F.col("mig_load_num")))
     # Difference of zone-less timestamps, so no session time zone (or its DST shifts) applies.
     hours = F.timestamp_diff("MICROSECOND", F.col("__start"), F.col("received")) / F.lit(3.6e9)
     q = F.percentile_approx(hours, [0.5, 0.9, 0.99], accuracy)
@@ -473,20 +457,18 @@ def wave_error_trend(error_history: DataFrame, publications: DataFrame) -> DataF
     reported errors in one wave and none in the next gets a row with zero in the
     next wave, so a data fix shows as a drop rather than a missing row.
 
-    The wave lists (one row per publication) go through the size-checked
-    broadcast, so the report is never shuffled onto a few wave keys.
     """
     latest = publications.groupBy("published_wave").agg(F.max("published_seq").alias("published_seq"))
     # One row per validated wave: a global window over it moves a handful of rows.
     order = latest.withColumn("next_wave", F.lead("published_wave").over(Window.orderBy("published_wave")))
-    current = error_history.join(broadcast_if_small(latest), ["published_wave", "published_seq"], "left_semi")
+    current = error_history.join(latest, ["published_wave", "published_seq"], "left_semi")
     per = current.groupBy(F.col("published_wave").alias("wave"), "table_name", "failed_columns").agg(
         F.count_distinct("subscriber_id").alias("subscribers"), F.count(F.lit(1)).alias("error_rows")
     )
     nxt = order.where(F.col("next_wave").isNotNull()).select(
         F.col("published_wave").alias("__from"), F.col("next_wave").alias("__to")
     )
-    shifted = per.join(broadcast_if_small(nxt), per["wave"] == nxt["__from"], "inner").select(
+    shifted = per.join(nxt, per["wave"] == nxt["__from"], "inner").select(
         F.col("__to").alias("__wave"),
         F.col("table_name").alias("__table"),
         F.col("failed_columns").alias("__cols"),

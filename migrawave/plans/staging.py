@@ -45,7 +45,7 @@ def stage_service(base: DataFrame, src: Sources, wave: int, rules: WaveRules = D
     rows = _customer_rows(base, rules)
     catalogue = src.scan("product_spec", columns=["prod_num", "name"])
     rows = lookup_one(
-        rows, catalogue, "prod_num", "prod_num", "name", "service_description", "product_spec name", small=True
+        rows, catalogue, "prod_num", "prod_num", "name", "service_description", "product_spec name"
     )
     status = F.col("status")
     return rows.select(

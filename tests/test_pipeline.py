@@ -139,3 +139,11 @@ def test_derived_table_is_written_once_when_requested_concurrently(spark, small_
     first, second, third = concurrently(p.dsl_profiles, p.dsl_profiles, p.dsl_profiles)
     assert first is second is third
     assert rows(first) == rows(elig.dsl_profiles(src))
+
+
+def test_selecting_again_starts_a_new_pass(spark, small_dir):
+    p = jobs.pipeline(spark, small_dir, "new_pass")
+    p.run_wave(1)
+    assert p.pending(1) == []
+    p.select(1)
+    assert p.pending(1) == ["stage", "validate", "acknowledge"]
