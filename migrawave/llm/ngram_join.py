@@ -35,8 +35,8 @@ from migrawave.operators.graph import connected_components
 
 SECTIONS = 40
 """Sections compared per text and size class."""
-CHUNK_TEXTS = 1_000
-CHUNK_NGRAMS = 1_000_000
+CHUNK_TEXTS = 2_000
+CHUNK_NGRAMS = 4_000_000
 """Most texts and n-grams of a cluster that one side of a task holds."""
 FILTER_BITS = 1 << 26
 """Bits of the filter that spares texts outside all clusters the shuffle; it never loses a member."""
