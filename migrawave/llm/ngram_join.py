@@ -5,7 +5,8 @@ sets meet in three steps:
 
 1. Every set is cut into sections of the hash space, small enough that two sets above the
    threshold keep some section whole. Sets that share a section are candidates, and chains
-   of candidates form clusters.
+   of candidates form clusters. Each size class has clusters of its own, which also take in
+   the next smaller sets, so that a chain never runs on through all sizes.
 2. A cluster is dealt into chunks of bounded size. For every pair of chunks one task
    multiplies the sparse text-by-n-gram incidence matrix with its transpose, in column
    blocks, which accumulates the overlap counts; pairs below the bound that their sizes set
@@ -57,18 +58,19 @@ class Sections:
         self.per_cut = [int(2 * (end - 1) * (1 - threshold) / (1 + threshold)) + 1 for end in starts[1:]]
         self.smallest = threshold / (1 - threshold) if threshold < 1 else float("inf")
 
-    def hashes(self, ngrams: np.ndarray) -> np.ndarray:
-        """Section hashes for the set's own size class and the next larger one.
+    def hashes(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Section hashes for the set's own size class, then those for the next larger one.
 
         Without more sections than differences, some section is free of differences.
         Further cuts of the hash space serve small sets; empty sections say nothing and
         are left out. Sets below the smallest size reach the threshold with equal sets only.
         """
         if len(ngrams) < self.smallest:
-            return np.empty(0, np.uint64)
+            return np.empty(0, np.uint64), np.empty(0, np.uint64)
         size_class = int(np.searchsorted(self.starts, len(ngrams), "right")) - 1
-        found = []
+        both = []
         for c in (size_class, size_class + 1):
+            found = []
             per_cut = self.per_cut[c]
             for cut in range(-(-SECTIONS // per_cut)):
                 values = np.sort(mix(ngrams + np.uint64(cut))) if cut else ngrams
@@ -79,25 +81,31 @@ class Sections:
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values ^ np.uint64(0x5851F42D4C957F2D)))])
                 place = np.uint64(c << 32 | cut << 16) + np.arange(n, dtype=np.uint64)
                 found.append(mix(sums[at[1:]] - sums[at[:-1]] + mix(place))[at[1:] > at[:-1]])
-        return np.concatenate(found)
+            both.append(np.concatenate(found))
+        return both[0], both[1]
 
 
 def _distinct_ngrams(part: pa.RecordBatch, k: int) -> tuple[list[np.ndarray], list[int | None]]:
-    """Each text's sorted distinct n-grams, and the key that equal sets share (none for an empty set)."""
+    """Each text's sorted distinct n-grams, and the key that equal sets share: an even hash, or none for an empty set."""
     hashes, first = hash_shingles(hash_words(part.column("text")), k)
     sets = [np.unique(hashes[first[i] : first[i + 1]]) for i in range(part.num_rows)]
-    return sets, [int(mix(x + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)) if len(x) else None for x in sets]
+    return sets, [int(mix(x + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)) & -2 if len(x) else None for x in sets]
 
 
 def _sets(batches: Iterator[pa.RecordBatch], k: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    cut = Sections(threshold)
+    """Size, key and sections of every set; of equal sets in a task, only the first brings sections."""
+    cut, seen, none = Sections(threshold), set(), np.empty(0, np.uint64)
     for batch in batches:
         for part in text_slices(batch, "text"):
             sets, keys = _distinct_ngrams(part, k)
-            sections = pa.array([cut.hashes(x).view(np.int64) for x in sets], pa.list_(pa.int64()))
+            sections = []
+            for ngrams, key in zip(sets, keys):
+                sections.append((none, none) if key in seen else cut.hashes(ngrams))
+                seen.add(key)
+            own, larger = (pa.array([x[i].view(np.int64) for x in sections], pa.list_(pa.int64())) for i in (0, 1))
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.int64()), sections],
-                ["id", "n_shingles", "set_key", "sections"],
+                [part.column("id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.int64()), own, larger],
+                ["id", "n_shingles", "set_key", "own", "larger"],
             )
 
 
@@ -171,6 +179,25 @@ def _linked(pdf: pd.DataFrame, threshold: Fraction) -> pd.DataFrame:
     return pd.DataFrame(out).drop_duplicates()
 
 
+def candidate_clusters(sets: DataFrame) -> DataFrame:
+    """Clusters (set_key, cluster) of sets chained by common sections; a set is in two at most.
+
+    A set takes part in its own size class under its key, and in the next larger class under
+    the odd number after it. A section held by smaller sets only is left to their own class.
+    """
+    at = lambda column, odd: sets.where("set_key is not null").select(F.col("set_key").bitwiseOR(F.lit(odd)).alias("node"), F.explode(column).alias("section"))
+    same = Window.partitionBy("section")
+    shared = (
+        at("own", 0)
+        .unionAll(at("larger", 1))
+        .withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same), "odd": F.min(F.col("node").bitwiseAND(F.lit(1))).over(same)})
+        .where("low != high and odd = 0")
+    )
+    # All sets of a section meet at its lowest one, and most sections of near copies have the same lowest.
+    clusters = connected_components(shared.select("node", F.col("low").alias("group")))
+    return clusters.select(F.col("node").bitwiseAND(F.lit(-2)).alias("set_key"), F.col("component").alias("cluster"))
+
+
 def similar_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: Fraction = Fraction(8, 10), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -183,20 +210,11 @@ def similar_groups(
     takes the group of its text, or null if no other row has that text.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    sets = written(rows.mapInArrow(lambda x: _sets(x, shingle_words, threshold), "id long, n_shingles long, set_key long, sections array<long>"))
-    usable = sets.where("set_key is not null and id is not null")
-    classes = written(usable.groupBy("set_key").agg(F.min("id").alias("class_id"), F.max("n_shingles").alias("size")))
-
-    # Sections that different sets share; copies of a set have one key.
-    same_section = Window.partitionBy("group")
-    shared = (
-        usable.select(F.col("set_key").alias("node"), F.explode("sections").alias("group"))
-        .withColumns({"low": F.min("node").over(same_section), "high": F.max("node").over(same_section)})
-        .where("low != high")
-    )
-    clusters = connected_components(shared).select(F.col("node").alias("set_key"), F.col("component").alias("cluster"))
-
-    members = written(clusters.join(classes, "set_key"))
+    schema = "id long, n_shingles long, set_key long, own array<long>, larger array<long>"
+    sets = written(rows.mapInArrow(lambda x: _sets(x, shingle_words, threshold), schema))
+    named_sets = sets.where("set_key is not null and id is not null")
+    classes = written(named_sets.groupBy("set_key").agg(F.min("id").alias("class_id"), F.max("n_shingles").alias("size")))
+    members = written(candidate_clusters(sets).join(classes, "set_key"))
     needed = F.greatest(F.ceil(F.count("*") / CHUNK_TEXTS), F.ceil(F.sum("size") / CHUNK_NGRAMS))
     members = members.join(members.groupBy("cluster").agg(needed.alias("chunks")), "cluster")
     bitmap = _bitmap(members.select(F.col("class_id").alias("id")))
