@@ -193,8 +193,12 @@ def candidate_clusters(sets: DataFrame) -> DataFrame:
         .withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same), "odd": F.min(F.col("node").bitwiseAND(F.lit(1))).over(same)})
         .where("low != high and odd = 0")
     )
-    # All sets of a section meet at its lowest one, and most sections of near copies have the same lowest.
-    clusters = connected_components(shared.select("node", F.col("low").alias("group")))
+    # All sets of a section meet at its lowest one. A set keeps only its link to the least of
+    # these; the others, few and common to all near copies, are linked to that one instead.
+    met = written(shared.select("node", "low").distinct())
+    least = F.min("low").over(Window.partitionBy("node"))
+    links = met.groupBy("node").agg(F.min("low").alias("group")).unionAll(met.select(F.col("low").alias("node"), least.alias("group")).distinct())
+    clusters = connected_components(links)
     return clusters.select(F.col("node").bitwiseAND(F.lit(-2)).alias("set_key"), F.col("component").alias("cluster"))
 
 
