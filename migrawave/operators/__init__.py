@@ -2,7 +2,6 @@
 
 from migrawave.operators.mutations import (
     append,
-    merge_insert,
     merge_insert_rows,
     merge_update,
     update_from,
@@ -12,22 +11,18 @@ from migrawave.operators.mutations import (
 from migrawave.operators.quality import counted, reconcile_counts, violations
 from migrawave.operators.relational import (
     descend,
-    distinct_keys,
     duplicate_keys,
     lookup_one,
     not_in,
     to_attributes,
-    with_attribute,
 )
 
 __all__ = [
     "append",
     "counted",
     "descend",
-    "distinct_keys",
     "duplicate_keys",
     "lookup_one",
-    "merge_insert",
     "merge_insert_rows",
     "merge_update",
     "not_in",
@@ -37,5 +32,4 @@ __all__ = [
     "update_where",
     "update_where_in",
     "violations",
-    "with_attribute",
 ]

@@ -82,11 +82,6 @@ def merge_insert_rows(target: DataFrame, source: DataFrame, on: Sequence[tuple[s
     return source.join(existing, cond, "left_anti")
 
 
-def merge_insert(target: DataFrame, source: DataFrame, on: Sequence[tuple[str, Column]]) -> DataFrame:
-    """MERGE ... WHEN NOT MATCHED THEN INSERT: the target after the merge."""
-    return append(target, merge_insert_rows(target, source, on))
-
-
 def merge_update(
     target: DataFrame,
     source: DataFrame,

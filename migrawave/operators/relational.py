@@ -85,16 +85,6 @@ def lookup_one(
     return joined.withColumn(name, guarded_value(what)).drop(*SINGLE_VALUE_COLUMNS)
 
 
-def with_attribute(df: DataFrame, attrs: DataFrame, key: str, alias: str) -> DataFrame:
-    """Attach one named attribute as column `alias`: one output row per matching attribute row.
-
-    `attrs` is (prod_ident, val) for a single attribute name; a product without
-    the attribute drops out, and repeated attribute rows multiply.
-    """
-    a = attrs.select(F.col("prod_ident").alias("__attr_key"), F.col("val").alias(alias))
-    return df.join(a, df[key] == a["__attr_key"], "inner").drop("__attr_key")
-
-
 def descend(
     roots: DataFrame,
     root_key: str,
@@ -145,8 +135,3 @@ def to_attributes(
     for t, (attr_name, _) in zip(tmp, attributes):
         label = F.when(names == t, F.lit(attr_name)) if label is None else label.when(names == t, F.lit(attr_name))
     return long.withColumn(name_col, label)
-
-
-def distinct_keys(df: DataFrame, key: str, alias: str) -> DataFrame:
-    """The distinct non-NULL values of one column, renamed."""
-    return df.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()).distinct()

@@ -93,9 +93,9 @@ def dsl_profiles(src: Sources, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
     roots = src.attribute(rules.subscriber_attr).select(
         F.col("prod_ident").alias("root"), F.col("val").alias("subscriber_id")
     )
-    nodes = src.scan("product", columns=["ident", "parent_ident", "status"])
-    active = F.col("status") == F.lit(rules.active_status)
-    paths = descend(roots, "root", nodes, [lambda n: n.where(active), None])
+    links = ["ident", "parent_ident"]
+    active = src.scan("product", F.col("status") == F.lit(rules.active_status), columns=links)
+    paths = descend(roots, "root", src.scan("product", columns=links), [lambda _: active, None])
     val = F.col("val")
     prefixes = [code for code, _ in rules.technology_by_prefix]
     dsl_cond = None

@@ -144,7 +144,7 @@ class HeldOutScore:
 
 def evaluate_rejection_model(src: Sources, seed: int = 7, rules: WaveRules = DEFAULT_RULES) -> HeldOutScore:
     """Train on 80% of the labelled subscribers and score the other 20%."""
-    labelled = subscriber_features(src, rules).join(rejection_labels(src.table("target_ack"), rules), "subscriber_id")
+    labelled = subscriber_features(src, rules).join(rejection_labels(src.scan("target_ack", F.col("entity") == F.lit(rules.service_entity)), rules), "subscriber_id")
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
     model = train_rejection_model(train)
     scored = model.transform(test)
@@ -160,7 +160,7 @@ def evaluate_rejection_model(src: Sources, seed: int = 7, rules: WaveRules = DEF
 def _scored(src: Sources, lift: float, rules: WaveRules) -> tuple[DataFrame, PipelineModel]:
     """Features, rejection risk and hold-back decision of every live subscriber, and the model."""
     features = subscriber_features(src, rules)
-    labelled = features.join(rejection_labels(src.table("target_ack"), rules), "subscriber_id")
+    labelled = features.join(rejection_labels(src.scan("target_ack", F.col("entity") == F.lit(rules.service_entity)), rules), "subscriber_id")
     model = train_rejection_model(labelled)
     base_rate = labelled.select(F.avg("label").alias("rate"))
     prob = vector_to_array(F.col("probability"))[1]

@@ -13,6 +13,9 @@ Sinks are replay-safe:
 - append-only results use the Parquet file sink, whose metadata log makes the
   output exactly-once.
 
+`max_files_per_trigger` bounds the files that one micro-batch reads, so that a large backlog
+is worked off in parts; without it, the first run takes the whole backlog at once.
+
 All paths are under a state folder that defaults to a fresh folder in the
 session's `spark.checkpoint.dir`.
 """
@@ -90,7 +93,7 @@ def latest_per_key(spark: SparkSession, out: str, columns: list[str], keys: list
 
 
 def ack_stream_status(
-    spark: SparkSession, source_dir: str, state_dir: str | None = None, rules: WaveRules = DEFAULT_RULES
+    spark: SparkSession, source_dir: str, state_dir: str | None = None, rules: WaveRules = DEFAULT_RULES, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per (entity, instance, wave): accepted by the target, deliveries, and first arrival.
 
@@ -98,7 +101,7 @@ def ack_stream_status(
     turns an accepted instance back.
     """
     state_dir = _state_dir(spark, state_dir, "ack_stream_status")
-    acks = read_stream(spark, source_dir, "target_ack")
+    acks = read_stream(spark, source_dir, "target_ack", max_files_per_trigger)
     agg = acks.groupBy("entity", "instance_id", "mig_load_num").agg(
         F.coalesce(F.bool_or(F.col("mig_status_flg") == F.lit(rules.accepted_status)), F.lit(False)).alias("accepted"),
         F.count(F.lit(1)).alias("deliveries"),
@@ -108,11 +111,11 @@ def ack_stream_status(
 
 
 def ack_arrival_windows(
-    spark: SparkSession, source_dir: str, state_dir: str | None = None, rules: WaveRules = DEFAULT_RULES
+    spark: SparkSession, source_dir: str, state_dir: str | None = None, rules: WaveRules = DEFAULT_RULES, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Hourly arrival counts per entity, late rows included (no watermark drops them)."""
     state_dir = _state_dir(spark, state_dir, "ack_arrival_windows")
-    acks = read_stream(spark, source_dir, "target_ack").where(F.col("received").isNotNull())
+    acks = read_stream(spark, source_dir, "target_ack", max_files_per_trigger).where(F.col("received").isNotNull())
     agg = acks.groupBy(F.window("received", "1 hour").start.alias("window_start"), "entity").agg(
         F.count(F.lit(1)).alias("ack_rows"),
         F.count_if(F.col("mig_status_flg") == F.lit(rules.accepted_status)).alias("accepted_rows"),
@@ -121,7 +124,7 @@ def ack_arrival_windows(
 
 
 def open_item_stream_watch(
-    spark: SparkSession, source_dir: str, state_dir: str | None = None, rules: WaveRules = DEFAULT_RULES
+    spark: SparkSession, source_dir: str, state_dir: str | None = None, rules: WaveRules = DEFAULT_RULES, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The set of subscribers blocked by an open order item, kept up to date from the item feed.
 
@@ -134,7 +137,7 @@ def open_item_stream_watch(
     state_dir = _state_dir(spark, state_dir, "open_item_stream_watch")
     src = Sources(spark, source_dir)
     status = F.col("inter_status")
-    items = read_stream(spark, source_dir, "open_order_item").where(
+    items = read_stream(spark, source_dir, "open_order_item", max_files_per_trigger).where(
         status.isNotNull() & ~status.isin(*rules.closed_statuses)
     )
     headers = src.scan("open_order", columns=["ident"]).distinct()
@@ -162,7 +165,7 @@ def open_item_stream_watch(
 NAMES_SEEN_STATE = StructType([StructField("seen", BooleanType(), False)])
 
 
-def names_stream_sync(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+def names_stream_sync(spark: SparkSession, source_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the target's customer-names feed insert-only into a local names table.
 
     A row is inserted when the local table holds no row of its customer and
@@ -182,7 +185,7 @@ def names_stream_sync(spark: SparkSession, source_dir: str, state_dir: str | Non
             yield pdf
         state.update((True,))
 
-    names = read_stream(spark, source_dir, "remote_names")
+    names = read_stream(spark, source_dir, "remote_names", max_files_per_trigger)
     keyed = names.where(F.col("customer_id").isNotNull())
     inserted = keyed.groupBy("customer_id", "mig_load_num").applyInPandasWithState(
         _insert_unseen, schema, NAMES_SEEN_STATE, "append", GroupStateTimeout.NoTimeout

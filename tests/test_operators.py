@@ -19,6 +19,8 @@ from migrawave.operators import (
     update_where_in,
     violations,
 )
+from migrawave.plans.eligibility import dsl_profiles
+from migrawave.sources.tables import Sources
 
 
 def rows(df):
@@ -121,3 +123,13 @@ def test_violations_labels_in_order_and_null_when_none(spark):
         [(F.col("a").isNull(), "a, "), (F.col("b").isNull(), "b, ")], 7,
     )
     assert rows(out) == Counter({("s1", "t", "a, b, ", 7): 1, ("s2", "t", "b, ", 7): 1, ("s3", "t", None, 7): 1})
+
+
+def test_reconciled_counts_drop_null_keys(spark):
+    part = spark.createDataFrame([("a", 1), ("a", 2), (None, 1)], "subscriber_id string, rows long")
+    assert [tuple(r) for r in reconcile_counts([("x", part), ("y", part)]).collect()] == [("a", 3, 3)]
+
+
+def test_status_filter_of_profiles_reaches_the_scan(spark, small_dir):
+    plan = dsl_profiles(Sources(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(status,active)" in plan
