@@ -467,8 +467,9 @@ def dsl_technology_mix(spark: SparkSession, source_dir: str, wave: int = 1) -> D
     """Staged DSL lines of the wave per technology and tariff."""
     from migrawave.plans import reports
 
-    src = sources(spark, source_dir)
-    return reports.dsl_technology_mix(_base(src, wave), elig.dsl_profiles(src))
+    p = _selected(spark, source_dir, "dsl_technology_mix", wave)
+    base = stg.staging_base(p.subscriber_products(), p.state("whitelist"), p.src)
+    return reports.dsl_technology_mix(base, p.dsl_profiles())
 
 
 def error_summary_by_rule(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
