@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from migrawave.config import DEFAULT_RULES
 from migrawave.plans import acknowledgement as ack
 from migrawave.plans import eligibility as elig
+from migrawave.plans import followup
 from migrawave.plans import staging as stg
 from migrawave.plans import validation as val
 from migrawave.plans.pipeline import WavePipeline
@@ -425,6 +426,78 @@ def customer_wave_split(spark: SparkSession, source_dir: str, waves: int = 5) ->
     return reports.customer_wave_split(p.state("surrogate"), p.state("whitelist"))
 
 
+# Around the waves ------------------------------------------------------------------------
+
+
+def retry_wave(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
+    """Run a whole wave, then run it again for those of whom the target accepted nothing; returns the service table."""
+    p = pipeline(spark, source_dir, "retry_wave")
+    p.run_wave(wave)
+    p.select(wave)
+    p.run_wave(wave)
+    return p.state("service")
+
+
+def plan_waves(spark: SparkSession, source_dir: str, waves: int = 5) -> DataFrame:
+    """Spread the eligible subscribers evenly over waves, keeping related customers together."""
+    p = _selected(spark, source_dir, "plan_waves", 1)
+    eligible = p.state("whitelist").where((F.col("mig_status_flg") == R.yes) & F.col("subscriber_id").isNotNull())
+    base = stg.staging_base(p.subscriber_products(), p.state("whitelist"), p.src)
+    return followup.plan_waves(eligible.select("subscriber_id").distinct(), base, party_groups(spark, source_dir), waves)
+
+
+def customer_master_audit(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
+    """Customers staged for a wave that the target lacks or holds with another code or account type."""
+    p = _staged(spark, source_dir, wave, "customer_master_audit", "customer_stage")
+    return followup.customer_master_audit(p.state("customer_stage"), p.src.table("remote_names"))
+
+
+def repair_partial_subscribers(spark: SparkSession, source_dir: str, waves: int = 5) -> DataFrame:
+    """After waves 1..n, stage the missing parts of subscribers accepted only in part, as the next wave."""
+    from migrawave.plans import reports
+
+    p = wave_state(spark, source_dir, waves, "repair_partial_subscribers")
+    w = p.store.begin(waves + 1, "repair")
+    missing = w.scratch("missing", followup.missing_parts(reports.subscriber_migration_status(p.state("progress"), p.state("whitelist"))))
+    chosen = missing.select("subscriber_id", F.lit(R.yes).alias("mig_status_flg"))
+    staged = p.staged_rows(w, waves + 1, chosen)
+    tables = {R.service_entity: "service", R.attr_entity: "service_attr", R.point_entity: "service_point", R.customer_entity: "customer_stage"}
+    kept = followup.rows_of_missing_parts({entity: staged[table]() for entity, table in tables.items()}, missing)
+    written = {entity: w.append(tables[entity], rows) for entity, rows in kept.items()}
+    w.commit()
+    return followup.repaired_parts(written, missing)
+
+
+def apply_late_acceptances(spark: SparkSession, source_dir: str, waves: int = 5) -> DataFrame:
+    """Acceptances that arrived after their wave was acknowledged: corrects the ledger, and returns what changed.
+
+    Each wave is acknowledged with what had arrived when the next wave's acknowledgements began.
+    """
+    p = pipeline(spark, source_dir, "apply_late_acceptances")
+    acks = p.src.table("target_ack")
+    accepted = acks.where(F.col("mig_status_flg") == R.accepted_status)
+    for wave in range(1, waves + 1):
+        p.select(wave)
+        surrogate = p.map_customers(wave)
+        following = acks.where(F.col("mig_load_num") == wave + 1).agg(F.min("received").alias("next_begins"))
+        in_time = (
+            accepted.where(F.col("mig_load_num") == wave)
+            .join(F.broadcast(following), F.col("next_begins").isNull() | (F.col("received") <= F.col("next_begins")))
+            .select("entity", "instance_id")
+        )
+        w = p.store.begin(wave, "acknowledge")
+        w.replace("progress", ack.acknowledge(p.state("progress"), surrogate, in_time))
+        w.commit()
+    was = {flag: f"was_{flag}" for flag in followup.entity_flags().values()}
+    accepted = accepted.where(F.col("mig_load_num").between(1, waves))
+    before = p.state("progress").withColumns({old: F.col(flag) for flag, old in was.items()})
+    w = p.store.begin(waves, "late")
+    ledger = w.scratch("ledger", ack.acknowledge(before, p.state("surrogate"), accepted))
+    w.replace("progress", ledger.drop(*was.values()))
+    w.commit()
+    return followup.turned_flags(ledger, accepted, was)
+
+
 # Reports -------------------------------------------------------------------------------
 
 

@@ -142,16 +142,20 @@ class WavePipeline:
         self.publish(wave, lambda w: w.replace("surrogate", build()))
         return self.state("surrogate")
 
-    def _stage(self, w: StageWriter, wave: int, tables: Iterable[str] = STAGED_TABLES) -> None:
+    def staged_rows(self, w: StageWriter, wave: int, whitelist: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+        """How to build each staging table's rows of the wave for the subscribers whitelisted 'Y'."""
         rules, src = self.rules, self.src
-        base = w.scratch("base", stg.staging_base(self.subscriber_products(), self.state("whitelist"), src, rules))
+        base = w.scratch("base", stg.staging_base(self.subscriber_products(), whitelist, src, rules))
         adds = lambda: self.derived("add_items_per_product", lambda: stg.add_items_per_product(src, rules))
-        rows = {
+        return {
             "service": lambda: stg.stage_service(base, src, wave, rules),
             "service_attr": lambda: stg.sorted_attributes(stg.stage_service_attr(base, self.dsl_profiles(), wave, rules)),
             "service_point": lambda: stg.stage_service_point(base, adds(), stg.installation_points(src, rules), wave, rules),
             "customer_stage": lambda: stg.stage_customer(base, adds(), src, wave, rules),
         }
+
+    def _stage(self, w: StageWriter, wave: int, tables: Iterable[str] = STAGED_TABLES) -> None:
+        rows = self.staged_rows(w, wave, self.state("whitelist"))
         concurrently(*(lambda table=table: w.append(table, rows[table]()) for table in tables))
 
     def validate(self, wave: int) -> None:
