@@ -9,6 +9,7 @@ alignment of the words finds the longest common sequence near the expected diago
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from migrawave.llm.words import Words, hash_shingles, hash_words, text_slices
 
 NOTICES = {
+    "All rights reserved": "All rights reserved.",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "BSD clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
@@ -29,18 +31,26 @@ NOTICES = {
     "MIT grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     "MPL-2.0 header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
-"""Wording of common licence notices by name."""
+"""Wording of common licence notices by name; openings find texts that are cut after them."""
 
 GRAM = 3
 """Words in an n-gram."""
 WINDOW = 2
-"""N-grams in a window; a shared passage of GRAM + WINDOW - 1 words is sure to be found."""
+"""N-grams in a window; a shared passage of GRAM + WINDOW - 1 words is sure to be found.
+
+N-grams of shorter templates are always selected, as a window may skip the only one."""
 BAND = 4
 """Words that a notice may gain or lose against its template, up to any place, and still align."""
 
 
-def winnow(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Selected fingerprints of every text: hash, text and place of the n-gram in the text."""
+def license_texts() -> dict[str, str]:
+    """Whole licence texts by name."""
+    folder = files("migrawave.llm") / "license_texts"
+    return {f"{x.name.removesuffix('.txt')} text": x.read_text(encoding="utf-8") for x in sorted(folder.iterdir(), key=lambda x: x.name)}
+
+
+def winnow(words: Words, always: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Selected fingerprints of every text, and all n-grams in `always`: hash, text and place in the text."""
     grams, first = hash_shingles(words, GRAM)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     chosen = np.zeros(len(grams), bool)
@@ -52,6 +62,7 @@ def winnow(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least = np.where(grams[other] <= grams[least], other, least)
     inside = text[: len(least)] == text[WINDOW - 1 :][: len(least)]
     chosen[least[inside]] = True
+    chosen |= np.isin(grams, always)
     place = np.flatnonzero(chosen)
     return grams[place], text[place], place - first[:-1][text[place]]
 
@@ -101,25 +112,31 @@ class Templates:
         self.grams = grams[order]
         self.template = np.repeat(np.arange(len(texts)), np.diff(first))[order]
         self.place = order - first[self.template]
+        self.short = self.grams[np.diff(words.first)[self.template] < GRAM + WINDOW - 1]
 
     def scan(self, words: Words, coverage: float) -> Iterator[tuple[int, str, float, int, int]]:
         """Matches as text, template name, matched share of the template, first and last word."""
-        grams, text, place = winnow(words)
+        grams, text, place = winnow(words, self.short)
         low, high = np.searchsorted(self.grams, grams), np.searchsorted(self.grams, grams, "right")
         hits = np.flatnonzero(high > low)
-        done: dict[tuple[int, int], tuple[int, int]] = {}  # last word of the latest match, latest place tried
+        last: dict[tuple[int, int], int] = {}  # last word of the latest match
+        tried: set[tuple[int, int, int]] = set()
         for hit in hits.tolist():
             for entry in range(low[hit], high[hit]):
                 t, number, at = int(text[hit]), int(self.template[entry]), int(place[hit])
                 offset = at - int(self.place[entry])
-                matched, tried = done.get((t, number), (-1, None))
-                if at <= matched or offset == tried:
+                if at <= last.get((t, number), -1) or (t, number, offset) in tried:
+                    continue
+                tried.add((t, number, offset))
+                own, template = words.hashes[words.first[t] : words.first[t + 1]], self.words[number]
+                near = own[max(offset - BAND, 0) : offset + len(template) + BAND]
+                # No more words can be in order than occur at all.
+                if len(near) < coverage * len(template) or np.isin(template, near).sum() < coverage * len(template):
                     continue
-                own = words.hashes[words.first[t] : words.first[t + 1]]
-                length, start, end = align(self.words[number], own, offset)
-                share = length / len(self.words[number])
-                done[t, number] = (end if share >= coverage else matched, offset)
+                length, start, end = align(template, own, offset)
+                share = length / len(template)
                 if share >= coverage:
+                    last[t, number] = end
                     yield t, self.names[number], share, start, end
 
 
@@ -139,15 +156,17 @@ def _scan(batches: Iterator[pa.RecordBatch], texts: dict[str, str], coverage: fl
 
 
 def find_licenses(
-    docs: DataFrame, templates: dict[str, str] = NOTICES, coverage: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, templates: dict[str, str] | None = None, coverage: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """List the licence notices of each text.
+    """List the licence notices and licence texts in each text, by default those of NOTICES and license_texts().
 
     Returns one row per notice: the id column, license (the template's name), coverage (share
     of the template's words found in order, at least `coverage`), start and end (in code
     points, end exclusive). A text may hold several notices, and a notice may match several
-    templates. Null and empty texts have none; repeated rows give repeated notices.
+    templates, such as a licence text and its opening. Null and empty texts have none; repeated
+    rows give repeated notices. Templates have GRAM words or more.
     """
+    templates = NOTICES | license_texts() if templates is None else templates
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, license string, coverage double, start long, end long"
     return rows.mapInArrow(lambda x: _scan(x, templates, coverage), schema).withColumnRenamed("id", id_col)

@@ -170,6 +170,18 @@ def test_license_notices_are_aligned(spark, none):
     assert {r.doc_id for r in got} == {0, 1} and license_scan.find_licenses(none).count() == 0
 
 
+def test_short_notices_and_whole_license_texts_are_found(spark):
+    rng = random.Random(4)
+    filler = lambda n: " ".join("".join(rng.choices("abcdefg", k=5)) for _ in range(n))
+    whole = license_scan.license_texts()
+    texts = [f"{filler(i % 9)} All rights reserved. {filler(i % 7)}" for i in range(60)] + [f"{filler(9)}\n{text}\n{filler(9)}" for text in whole.values()]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = license_scan.find_licenses(df).collect()
+    assert [texts[r.doc_id][r.start : r.end] for r in got if r.doc_id < 60] == ["All rights reserved."] * 60
+    found = {(r.doc_id, r.license): (r.coverage, texts[r.doc_id][r.start : r.end]) for r in got}
+    assert len(whole) >= 6 and all(found[60 + i, name] == (1.0, text.strip()) for i, (name, text) in enumerate(whole.items()))
+
+
 def test_fingerprints_follow_edits_and_order(spark, rows):
     text = rows[0][1]
     half = " ".join(text.split()[60:] + text.split()[:60])
