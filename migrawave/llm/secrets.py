@@ -19,13 +19,17 @@ CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
-CLASSES = ((r"^[0-9]+$", 9.9), (r"^[0-9A-Fa-f-]+$", 3.0), (r"^[0-9A-Z=]+$", 3.5), (r"", 3.7))
-"""Character classes and the window entropy in bits from which a string is secret; digits alone never are."""
-ALLOWED = (
-    r"^[A-Za-z]+([-_/=+][A-Za-z]*)*$",  # words, also joined ones, and paths of words
-    r"(.)\1{5,}",  # rulers and padding
-    r"^[0-9A-Fa-f]{8}-([0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}$",  # UUIDs
+PIECE = 1_000
+"""Windows of a long candidate that are judged together."""
+CLASSES = (
+    (r"^[0-9]+$", 9.9),
+    (r"^[A-Za-z]+([-_/=+][A-Za-z]*)*$", 3.85),  # words, also joined ones, and paths of words stay below
+    (r"^[0-9A-Fa-f-]+$", 3.0),
+    (r"^[0-9A-Z=]+$", 3.5),
+    (r"", 3.7),
 )
+"""Character classes and the window entropy in bits from which a string is secret; digits alone never are."""
+UUID = r"^[0-9A-Fa-f]{8}-([0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}$"
 SPAN = "array<struct<start:long,kind:int,end:long,match:string>>"
 
 
@@ -91,12 +95,12 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
 
 
 def _random(text: Column) -> Column:
-    """Whether a candidate string looks random for its character class and is not allowed."""
+    """Whether some window of a candidate string looks random for the string's character class; UUIDs never do."""
     needed = F.coalesce(*(F.when(text.rlike(pattern), F.lit(bits)) for pattern, bits in CLASSES))
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | text.rlike(pattern)
-    return F.when(allowed | (needed > 9), F.lit(False)).otherwise(window_entropy(text) >= needed)
+    # Windows that one character fills tell nothing: one of them stands for a whole ruler or padding.
+    short = F.regexp_replace(text, rf"(.)\1{{{WINDOW - 1},}}", "$1" * WINDOW)
+    pieces = F.transform(F.sequence(F.lit(1), F.length(short), F.lit(PIECE)), lambda i: F.substring(short, i, F.lit(PIECE + WINDOW - 1)))
+    return F.when(text.rlike(UUID) | (needed > 9), F.lit(False)).otherwise(F.exists(pieces, lambda piece: window_entropy(piece) >= needed))
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", out: str = "secrets") -> DataFrame:

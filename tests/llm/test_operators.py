@@ -142,6 +142,14 @@ def test_secrets_are_found_and_masked(spark):
     assert [got[i].spans for i in (4, 5, 6)] == ["", "", ""] and got[5].masked is None
 
 
+def test_letters_and_runs_do_not_excuse_secrets(spark):
+    letters, key = "qZtLmXvRbNcYwKdHsJfGpTeU", "q8Zt3LmX0vRb5NcY7wKd2HsJ"
+    texts = [letters, f"{key}AAAAAA{key}", f"{key}------", "-" * 5_000, "-" * 1_500 + key, "Donaudampfschifffahrtsgesellschaft some-joined-words-and/paths/of-words", "123e4567-e89b-12d3-a456-426614174000"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.spans for r in secrets.find_secrets(df).select("doc_id", secrets.spans_text(F.col("secrets")).alias("spans")).collect()}
+    assert [got[i] for i in range(7)] == ["entropy:0:24", "entropy:0:54", "entropy:0:30", "", "entropy:0:1524", "", ""]
+
+
 def test_window_entropy_matches_counting(spark):
     texts = ["abcabcabcabcabcabcabcabc", "aaaaaaaaaaaaaaaaaaaaaaaaaaaa", "q8Zt3LmX0vRb5NcY7wKd2HsJ"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", secrets.window_entropy(F.col("t"))).collect()
