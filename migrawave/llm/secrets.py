@@ -15,6 +15,8 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 ASSIGNED_LENGTH = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"[0-9a-f]{24,}"
+MIXED = r"[A-Zg-z][0-9a-f]{24}|[0-9a-f]{24}[A-Zg-z]"
+"""A long hexadecimal run inside a token of more letters: the token is the secret, not the run."""
 CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -103,21 +105,24 @@ def _random(text: Column) -> Column:
     return F.when(text.rlike(UUID) | (needed > 9), F.lit(False)).otherwise(F.exists(pieces, lambda piece: window_entropy(piece) >= needed))
 
 
+def _covered(candidate: Column, spans: Column) -> Column:
+    """Whether sorted spans leave no character of a candidate free."""
+    reach = lambda end, s: F.when(s["start"] <= end, F.greatest(end, s["end"])).otherwise(end)
+    return F.aggregate(spans, candidate["start"], reach) >= candidate["end"]
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text", out: str = "secrets") -> DataFrame:
     """Add `out`: the secrets of each text as structs of start, kind (a place in KINDS), end and match.
 
     Spans are in code points with an exclusive end, sorted by start, then kind. Spans of
-    different pattern kinds may overlap; entropy adds only strings that touch no other span.
+    different kinds may overlap; entropy adds only strings that the other spans do not cover.
     A null or empty text has none. A column of `docs` named as `out` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     assigned = F.filter(_matches(text, ASSIGNMENT, 0), lambda s: F.length(F.regexp_extract(s["match"], ASSIGNMENT, 2)) >= ASSIGNED_LENGTH)
-    known = F.concat(assigned, _matches(text, ACCESS_KEY, 1), _matches(text, HEXADECIMAL, 2))
+    known = F.array_sort(F.concat(assigned, _matches(text, ACCESS_KEY, 1), _matches(text, HEXADECIMAL, 2)))
     with_known = docs.withColumns({"__known": known, "__candidates": _matches(text, CANDIDATE, 3)})
-    free = F.filter(
-        "__candidates",
-        lambda c: ~F.exists("__known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])) & _random(c["match"]),
-    )
+    free = F.filter("__candidates", lambda c: ~_covered(c, F.col("__known")) & (c["match"].rlike(MIXED) | _random(c["match"])))
     return with_known.withColumn(out, F.array_sort(F.concat("__known", free))).drop("__known", "__candidates")
 
 

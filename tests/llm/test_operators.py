@@ -150,6 +150,16 @@ def test_letters_and_runs_do_not_excuse_secrets(spark):
     assert [got[i] for i in range(7)] == ["entropy:0:24", "entropy:0:54", "entropy:0:30", "", "entropy:0:1524", "", ""]
 
 
+def test_secrets_are_masked_beyond_their_known_part(spark):
+    run = "0f3a9c5be7d1" * 2
+    texts = [f"a {run}9b8c7d6e-1a2b3c4d-5e6f7a8b b", f"a xY9{run}Qz7 b", f"a password={run} b", f"a build-{'0f' * 12} b"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = secrets.find_secrets(df).select("doc_id", "text", secrets.redact(F.col("text"), F.col("secrets")).alias("masked"), secrets.spans_text(F.col("secrets")).alias("spans"))
+    got = {r.doc_id: r for r in found.collect()}
+    assert [got[i].masked for i in range(4)] == ["a [SECRET] b"] * 3 + ["a build-[SECRET] b"]
+    assert got[0].spans == "hex:2:34,entropy:2:52" and got[1].spans == "entropy:2:32,hex:4:29"
+
+
 def test_window_entropy_matches_counting(spark):
     texts = ["abcabcabcabcabcabcabcabc", "aaaaaaaaaaaaaaaaaaaaaaaaaaaa", "q8Zt3LmX0vRb5NcY7wKd2HsJ"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", secrets.window_entropy(F.col("t"))).collect()
