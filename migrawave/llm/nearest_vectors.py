@@ -26,7 +26,12 @@ LIST_ROWS = 400
 """Vectors in a list on average."""
 MOST_LISTS = 4_096
 PROBES = 48
-"""Lists compared with each query."""
+"""Lists compared with each query at least."""
+PROBED_SHARE = 0.6
+"""Least share of the lists compared with each query.
+
+Vectors without clear clusters have their neighbours in many lists, so a fixed number would
+find fewer and fewer of them as the table grows."""
 COLUMN_BLOCK = 16
 DOUBT = 2.1
 """Width of the test, in standard deviations of the estimate; wider abandons less and finds more."""
@@ -140,11 +145,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     sample = rows.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow() if count else None
     points = lifted(_matrix(sample.column("vector").combine_chunks(), sample.num_rows), longest) if count else np.zeros((1, 1))
     centres = fit_centres(points, min(MOST_LISTS, -(-count // LIST_ROWS)) or 1)
+    probes = max(PROBES, -(-len(centres) * PROBED_SHARE // 1))
     rotation = np.linalg.qr(np.random.default_rng(0).standard_normal((points.shape[1],) * 2))[0]
 
     schema = "id long, vector array<double>, lists array<int>"
     placed = written(rows.mapInArrow(lambda x: _assign(x, centres, longest, 1, False), schema).select("id", "vector", F.col("lists")[0].alias("list")))
-    probing = written(asked.mapInArrow(lambda x: _assign(x, centres, longest, PROBES, True), schema).select("id", "vector", F.explode("lists").alias("list")))
+    probing = written(asked.mapInArrow(lambda x: _assign(x, centres, longest, int(probes), True), schema).select("id", "vector", F.explode("lists").alias("list")))
     # A list with many vectors or queries is compared in parts, every part of one with every part of the other.
     parts = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias(name))
     sizes = written(parts(placed, "vector_parts").join(parts(probing, "query_parts"), "list"))

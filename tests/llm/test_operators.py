@@ -241,6 +241,17 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest_vectors.nearest(df.where("false"), df.where("false")).count() == 0
 
 
+def test_nearest_vectors_are_found_among_hundreds_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "LIST_ROWS", 10)
+    x = np.random.default_rng(5).standard_normal((3_000, 24))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors.nearest(df, df.where("vec_id % 50 = 0"), k=10).collect()}
+    scores = x[::50] @ x.T
+    scores[np.arange(60), np.arange(0, 3_000, 50)] = -np.inf
+    exact = {(q * 50, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:10]}
+    assert len(found & exact) >= 0.9 * len(exact)
+
+
 def test_lattice_sums_all_segmentations():
     pieces, scores = ["▁", "a", "b", "ab", "▁a"], np.log([0.2, 0.2, 0.1, 0.2, 0.2, 0.1 / 256])
     got, counts = subword_lattice.Lattice(pieces, scores).sums(["ab", "", "é"], np.ones(3))
