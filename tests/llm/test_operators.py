@@ -179,6 +179,17 @@ def test_resampling_prefers_the_target(spark, docs, rows):
     assert importance.resample(docs, docs.where("false"), share=1.0).where("selected").count() == len(rows)
 
 
+def test_selection_follows_the_documents_not_the_share_of_labels(spark):
+    rng = random.Random(6)
+    good, junk = [f"g{i}" for i in range(50)], [f"j{i}" for i in range(50)]
+    for every, labelled in ((10, "doc_id % 10 = 0 or doc_id % 10 = 1"), (2, "doc_id % 2 = 1 or doc_id % 20 = 0")):
+        df = spark.createDataFrame([(i, " ".join(rng.choices(good if i % every else junk, k=40))) for i in range(600)], "doc_id long, text string")
+        labels = df.where(labelled).select("doc_id", (F.col("doc_id") % every > 0).cast("int").alias("quality"))
+        chosen = importance.select_quality(df, labels).collect()
+        assert len(chosen) == 600 and np.mean([r.selected == (r.doc_id % every > 0) for r in chosen]) > 0.97
+    assert all(r.selected for r in importance.select_quality(df, labels.where("false")).collect())
+
+
 def test_license_notices_are_aligned(spark, none):
     texts = ["é Released under the MIT License. Released under the MIT License.", "licensed under the old GNU General Public License, version 3.", None, "", "under the sea"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
