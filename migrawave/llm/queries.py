@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from migrawave.llm.fill_in_middle import fill_in_middle, restored
 from migrawave.llm.importance import select_quality
 from migrawave.llm.license_scan import find_licenses
 from migrawave.llm.mixing import cyclic_weights, mix
@@ -18,6 +19,7 @@ from migrawave.llm.packing import pack
 from migrawave.llm.secrets import find_secrets, spans_text
 from migrawave.llm.subword_lattice import score_texts, vocabulary_pieces
 from migrawave.llm.tables import read, word_count
+from migrawave.llm.token_alignment import align_tokens
 from migrawave.llm.token_prefixes import chars_within, n_tokens, token_prefixes
 
 TOKEN_LIMIT = 2_048
@@ -89,3 +91,26 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(spans_text(known), 256).alias("base_sha256"),
         spans_text(F.col("secrets")).alias("spans"),
     )
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece vocabulary line up in every document."""
+    a_json = _tokenizer("byte_bpe_50k.json", tokenizers).read_text(encoding="utf-8")
+    aligned = align_tokens(read(spark, folder, "documents"), a_json, _tokenizer("piece_bpe_32k.model", tokenizers).read_bytes())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"), "n_overlaps")
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut between its lines and rearranged with the middle last; digests of the result and of the text restored from it."""
+    made = fill_in_middle(read(spark, folder, "documents"))
+    chars = lambda i: F.length(F.element_at("parts", i)).cast("long")
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        chars(1).alias("prefix_chars"),
+        chars(2).alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
