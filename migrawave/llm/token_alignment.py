@@ -15,6 +15,7 @@ other, so there are no more pairs than the vocabularies have bytes (about 0.5 mi
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from migrawave.llm.words import text_slices
 
 PIECE = re.compile(r"\s+\S*(?:[^\S \n]\s*\S*)*")
 """White space and what follows, up to the next blank or line feed behind other text."""
+WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+"""How byte-level tokenizers split a text before they merge bytes."""
 CACHED_PIECES = 400_000
 """Most pieces that a worker remembers; it starts anew beyond."""
 SLICE_BYTES = 1 << 20
@@ -64,6 +68,19 @@ def _byte_level() -> dict[str, int]:
     return {chr(x): x for x in printable} | {chr(256 + i): x for i, x in enumerate(rest)}
 
 
+def merge_ranks(tokenizer_json: str) -> dict[bytes, int]:
+    """Ids of a byte-level tokenizer's entries by their bytes, from the text of its .json file.
+
+    Bytes are merged in the order of the ids, so this fails for a file whose merges have another order.
+    """
+    model, byte = json.loads(tokenizer_json)["model"], _byte_level()
+    merged = ["".join(x if isinstance(x, list) else x.split(" ")) for x in model["merges"]]
+    single = sorted(model["vocab"][c] for c in byte)
+    if single != list(range(256)) or any(model["vocab"][x] != 256 + i for i, x in enumerate(merged)):
+        raise ValueError("the tokenizer's ids don't follow its merges")
+    return {bytes(map(byte.__getitem__, x)): model["vocab"][x] for x in chain(byte, merged)}
+
+
 class LinkCounts:
     """How often two ids are linked in the corpus, and whether that is the most for the B id."""
 
@@ -87,23 +104,21 @@ class Aligner:
     """
 
     def __init__(self, a_json: str, b_model: bytes, counts: LinkCounts | None = None) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a, self.b, self.counts = Tokenizer.from_str(a_json), SentencePieceProcessor(model_proto=b_model), counts
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
-        byte = _byte_level()
-        entries = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.a_bytes = [bytes(byte[c] for c in x) if all(c in byte for c in x) else x.encode() for x in entries]
+        from tiktoken import Encoding
+
+        ranks = merge_ranks(a_json)
+        self.a = Encoding("A", pat_str=WORD, mergeable_ranks=ranks, special_tokens={})
+        self.b, self.counts = SentencePieceProcessor(model_proto=b_model), counts
+        self.a_bytes = sorted(ranks, key=ranks.get)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)]
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in side], np.int64) for side in (self.a_bytes, self.b_bytes))
         # A blank always starts a new token of A. It does so in B if no entry holds one behind another character;
         # a line feed has to be a token of its own, as pieces are encoded behind one.
         self.cuts = not any("\n" in x or re.search("[^▁]▁", x) for x in pieces)
+        # Every id as text, followed by each of the signs that can stand behind it.
+        self.names = pa.array([f"{i}{sign}" for sign in ",|;" for i in range(max(len(self.a_bytes), len(self.b_bytes)))])
         self.forget()
 
     def forget(self) -> None:
@@ -120,7 +135,7 @@ class Aligner:
         return PIECE.findall(" " + text) if self.cuts else [" " + text]
 
     def _encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        a = [x.ids for x in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
+        a = list(map(self.a.encode_ordinary, pieces))
         if self.cuts:
             # Behind a line feed, B adds no blank of its own to the piece: its blank and the line feed are the first two tokens.
             return a, [x[2:] for x in self.b.encode(["\n" + x for x in pieces], num_threads=1)]
@@ -129,10 +144,12 @@ class Aligner:
     def learn(self, new: list[str]) -> None:
         """Encode and align pieces. One whose tokens don't give back its bytes is marked as broken."""
         a_ids, b_ids = self._encode(new)
-        for i, piece in enumerate(new):
-            whole = piece.encode()
-            if any(b"".join(map(side.__getitem__, ids)) != whole for side, ids in ((self.a_bytes, a_ids[i]), (self.b_bytes, b_ids[i]))):
-                a_ids[i] = b_ids[i] = []
+        sides = (self.a_bytes, a_ids), (self.b_bytes, b_ids)
+        whole = "".join(new).encode()
+        if any(b"".join(map(entries.__getitem__, chain.from_iterable(ids))) != whole for entries, ids in sides):
+            for i, piece in enumerate(new):
+                if any(b"".join(map(entries.__getitem__, ids[i])) != piece.encode() for entries, ids in sides):
+                    a_ids[i] = b_ids[i] = []
         n_a, n_b = (np.fromiter(map(len, side), np.int64, len(new)) for side in (a_ids, b_ids))
         a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a_ids, b_ids))
         a_end, b_end = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
@@ -152,19 +169,20 @@ class Aligner:
             before = lambda x: np.concatenate([[0], np.cumsum(x, dtype=np.int64)])
             ends = before(n_links)
             sums += [np.diff(before(x)[ends]) for x in (best, n)]
-        self._write_groups(a, b, a_group, b_group, n_groups)
+            self.groups += self._written(a, b, a_group, b_group, n_a + n_b)
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.broken.append(n_a == 0)
         self.sums.append(np.stack(sums, axis=1))
         self.keys.append(keys)
 
-    def _write_groups(self, a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, n_groups: np.ndarray) -> None:
-        total = int(n_groups.sum())
-        a_first, b_first = (np.searchsorted(group, np.arange(total + 1)).tolist() for group in (a_group, b_group))
-        a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        ids = [",".join(a_text[a_first[g] : a_first[g + 1]]) + "|" + ",".join(b_text[b_first[g] : b_first[g + 1]]) for g in range(total)]
-        ends = np.cumsum(n_groups).tolist()
-        self.groups += [";".join(ids[start:end]) for start, end in zip([0, *ends], ends)]
+    def _written(self, a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, n_tokens: np.ndarray) -> list[str]:
+        """Each piece's groups as text: ids with a comma, a bar behind a group's A side and a semicolon behind its B side."""
+        last = lambda group: np.diff(group, append=-1) != 0
+        sign = np.concatenate([last(a_group), 2 * last(b_group)])
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        ids = self.names.take(pa.array((np.concatenate([a, b]) + sign * (len(self.names) // 3))[order]))
+        ends = np.concatenate([[0], np.cumsum(n_tokens)]).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), ids), "").to_pylist()
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Places of all texts' pieces among the known ones, and where each text's pieces begin; broken texts have none."""
@@ -224,7 +242,7 @@ def _align(batches: Iterator[pa.RecordBatch], a_json: str, b_model: bytes, count
             sums = np.zeros((len(at) + 1, len(COUNTS)), np.int64)
             np.cumsum(known[at], axis=0, out=sums[1:])
             groups = list(map(aligner.groups.__getitem__, at.tolist()))
-            texts = [";".join(groups[start:end]) for start, end in zip(first, first[1:])]
+            texts = ["".join(groups[start:end])[:-1] for start, end in zip(first, first[1:])]
             columns = [pa.array(x) for x in np.diff(sums[first], axis=0).T]
             yield pa.RecordBatch.from_arrays([part.column("id"), *columns, pa.array(texts, pa.string())], ["id", *COUNTS, "groups"])
 

@@ -8,6 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from tokenizers import Tokenizer
 
 from migrawave.llm import token_alignment
 
@@ -43,10 +44,12 @@ def all_texts():
 def plain_version(texts, files):
     """Per text: n_a, n_b, groups, overlaps, links, best, sum, groups as text."""
     aligner = token_alignment.Aligner(*files)
+    encoder = Tokenizer.from_str(files[0])
+    encoder.encode_special_tokens = True
     tokens, links, counts = [], [], Counter()
     for text in texts:
         whole = (" " + (text or "")).encode()
-        a = aligner.a.encode(" " + (text or ""), add_special_tokens=False).ids if text else []
+        a = encoder.encode(" " + (text or ""), add_special_tokens=False).ids if text else []
         b = aligner.b.encode(text) if text else []
         spans = []
         for ids, sizes in ((a, aligner.a_bytes), (b, aligner.b_bytes)):
@@ -104,6 +107,16 @@ def test_few_remembered_pieces_and_whole_texts_change_nothing(files, monkeypatch
     assert aligned() == want
 
 
+def test_documents_encode_as_by_the_tokenizer_library(files, small_dir):
+    import pyarrow.parquet as pq
+
+    encoder, aligner = Tokenizer.from_str(files[0]), token_alignment.Aligner(*files)
+    texts = [x for x in pq.read_table(f"{small_dir}/documents.parquet")["text"].to_pylist() if x]
+    for text in texts:
+        ids = [i for piece in aligner.pieces(text) for i in aligner.a.encode_ordinary(piece)]
+        assert ids == encoder.encode(" " + text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.align_tokens(docs, *files).count() == 0
