@@ -253,7 +253,10 @@ def test_nearest_vectors_match_brute_force(spark):
 
 
 def test_nearest_vectors_are_found_among_hundreds_of_lists(spark, monkeypatch):
-    monkeypatch.setattr(nearest_vectors, "LIST_ROWS", 10)
+    monkeypatch.setattr(nearest_vectors, "LISTS_PER_ROOT", 6)
+    monkeypatch.setattr(nearest_vectors, "FIRST_ROWS", 3)
+    monkeypatch.setattr(nearest_vectors, "PART_ROWS", 400)
+    monkeypatch.setattr(nearest_vectors, "PAIRS", 100)
     x = np.random.default_rng(5).standard_normal((3_000, 24))
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     found = {(r.query_id, r.vec_id) for r in nearest_vectors.nearest(df, df.where("vec_id % 50 = 0"), k=10).collect()}
@@ -263,6 +266,20 @@ def test_nearest_vectors_are_found_among_hundreds_of_lists(spark, monkeypatch):
     assert len(found & exact) >= 0.9 * len(exact)
 
 
+def test_clustered_vectors_need_few_lists():
+    rng = np.random.default_rng(6)
+    centres = rng.standard_normal((60, 24))
+    x = centres[rng.integers(0, 60, 6_000)] + 0.2 * rng.standard_normal((6_000, 24))
+    own = nearest_vectors.nearest_centres(x, centres)
+    apart = ((x - centres[own]) ** 2).sum(axis=1)
+    lists = nearest_vectors.Lists(centres, np.zeros(60, np.int32), *([f(apart[own == i]) for i in range(60)] for f in (len, np.mean, np.var)))
+    lists = nearest_vectors.Lists(centres, lists.groups, *map(np.array, (lists.sizes, lists.spread, lists.spread_variance)))
+    scores = ((x[:50, None] - x[None]) ** 2).sum(axis=2)
+    for i, (first, then) in enumerate(lists.to_probe(x[:50], 1)):
+        assert own[i] in first and len(first) + len(then) <= 6
+        assert own[np.argsort(scores[i])[1]] in [*first, *then]
+
+
 def test_lattice_sums_all_segmentations():
     pieces, scores = ["▁", "a", "b", "ab", "▁a"], np.log([0.2, 0.2, 0.1, 0.2, 0.2, 0.1 / 256])
     got, counts = subword_lattice.Lattice(pieces, scores).sums(["ab", "", "é"], np.ones(3))
