@@ -9,6 +9,8 @@ and return the published table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from migrawave.plans import followup
 from migrawave.plans import staging as stg
 from migrawave.plans import validation as val
 from migrawave.plans.pipeline import WavePipeline
+from migrawave.sources.schemas import STATE_SCHEMAS
 from migrawave.sources.store import StateStore
 from migrawave.sources.tables import Sources
 
@@ -121,15 +124,13 @@ def rerun_wave(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame
 def exclude_migrated(spark: SparkSession, source_dir: str, wave: int = 2) -> DataFrame:
     """After a whole wave W-1, the whitelist once wave W is reset and appended, with every
     subscriber that has an accepted part set to 'N'."""
-    src = sources(spark, source_dir)
-    p = WavePipeline(src, StateStore.new_under_checkpoint_dir(spark, "exclude_migrated"))
+    p = pipeline(spark, source_dir, "exclude_migrated")
     p.run_wave(wave - 1)
-    products = elig.subscriber_products(src)
     wl = elig.wave_reset(p.state("whitelist"), wave).unionByName(
-        elig.eligible_subscribers(products, elig.open_item_subscribers(src), wave)
+        elig.eligible_subscribers(p.subscriber_products(), p.open_item_subscribers(), wave)
     )
-    wl = elig.exclude_multi_profile(wl, elig.multi_profile_subscribers(elig.dsl_profiles(src)))
-    wl = elig.exclude_open_orders(wl, elig.open_order_subscribers(src), wave)
+    wl = elig.exclude_multi_profile(wl, p.multi_profile_subscribers())
+    wl = elig.exclude_open_orders(wl, p.open_order_subscribers(), wave)
     return elig.exclude_migrated(wl, p.state("progress"))
 
 
@@ -138,7 +139,12 @@ def exclusion_reasons(spark: SparkSession, source_dir: str, wave: int = 1) -> Da
     from migrawave.plans.reports import exclusion_reasons as reasons
 
     p = _selected(spark, source_dir, "exclusion_reasons", wave)
-    return reasons(p.src, p.state("whitelist"))
+    blocked = {
+        "open_item": p.open_item_subscribers(),
+        "multi_profile": p.multi_profile_subscribers(),
+        "open_order": p.open_order_subscribers(),
+    }
+    return reasons(p.src, p.state("whitelist"), blocked)
 
 
 # Staging -------------------------------------------------------------------------
@@ -438,6 +444,20 @@ def retry_wave(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame
     return p.state("service")
 
 
+def deliver_wave(spark: SparkSession, source_dir: str, wave: int = 1) -> DataFrame:
+    """Validate a wave, then publish what the target loads and what is held back; returns a report per subscriber."""
+    return _validated(spark, source_dir, wave, "deliver_wave").deliver(wave)
+
+
+def purge_superseded_state(spark: SparkSession, source_dir: str, waves: int = 5) -> DataFrame:
+    """Run waves 1..n, remove stored state that later stages replaced, and count the rows of every live table."""
+    p = wave_state(spark, source_dir, waves, "purge_superseded_state")
+    p.store.remove_superseded()
+    tables = [t for t in STATE_SCHEMAS if not t.startswith(("load_", "quarantine_"))]
+    counts = [p.state(t).agg(F.lit(t).alias("table_name"), F.count("*").alias("row_count")) for t in tables]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def plan_waves(spark: SparkSession, source_dir: str, waves: int = 5) -> DataFrame:
     """Spread the eligible subscribers evenly over waves, keeping related customers together."""
     p = _selected(spark, source_dir, "plan_waves", 1)

@@ -22,17 +22,19 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from migrawave.config import DEFAULT_RULES, WaveRules
 from migrawave.plans import acknowledgement as ack
+from migrawave.plans import delivery
 from migrawave.plans import eligibility as elig
 from migrawave.plans import staging as stg
 from migrawave.plans import validation as val
+from migrawave.sources.schemas import STAGED_TABLES
 from migrawave.sources.store import StateStore, StageWriter
 from migrawave.sources.tables import Sources
 
 STAGES = ("select", "stage", "validate", "acknowledge")
-STAGED_TABLES = ("service", "service_attr", "service_point", "customer_stage")
 
 
 def concurrently(*tasks: Callable[[], object]) -> list[object]:
@@ -84,6 +86,18 @@ class WavePipeline:
     def dsl_profiles(self) -> DataFrame:
         return self.derived("dsl_profiles", lambda: elig.dsl_profiles(self.src, self.rules))
 
+    def open_item_subscribers(self) -> DataFrame:
+        return self.derived("open_item_subscribers", lambda: elig.open_item_subscribers(self.src, self.rules))
+
+    def open_order_subscribers(self) -> DataFrame:
+        return self.derived("open_order_subscribers", lambda: elig.open_order_subscribers(self.src, self.rules))
+
+    def multi_profile_subscribers(self) -> DataFrame:
+        return self.derived("multi_profile_subscribers", lambda: elig.multi_profile_subscribers(self.dsl_profiles()))
+
+    def add_items(self) -> DataFrame:
+        return self.derived("add_items_per_product", lambda: stg.add_items_per_product(self.src, self.rules))
+
     def state(self, table: str) -> DataFrame:
         return self.store.read(table)
 
@@ -96,15 +110,10 @@ class WavePipeline:
         w.commit()
 
     def _select(self, w: StageWriter, wave: int) -> None:
-        rules, src = self.rules, self.src
+        rules = self.rules
         whitelist, progress = self.state("whitelist"), self.state("progress")
         products, open_items, multi, open_orders = concurrently(
-            self.subscriber_products,
-            lambda: self.derived("open_item_subscribers", lambda: elig.open_item_subscribers(src, rules)),
-            lambda: self.derived(
-                "multi_profile_subscribers", lambda: elig.multi_profile_subscribers(self.dsl_profiles())
-            ),
-            lambda: self.derived("open_order_subscribers", lambda: elig.open_order_subscribers(src, rules)),
+            self.subscriber_products, self.open_item_subscribers, self.multi_profile_subscribers, self.open_order_subscribers
         )
         wl = elig.wave_reset(whitelist, wave, rules).unionByName(
             elig.eligible_subscribers(products, open_items, wave, rules)
@@ -146,12 +155,11 @@ class WavePipeline:
         """How to build each staging table's rows of the wave for the subscribers whitelisted 'Y'."""
         rules, src = self.rules, self.src
         base = w.scratch("base", stg.staging_base(self.subscriber_products(), whitelist, src, rules))
-        adds = lambda: self.derived("add_items_per_product", lambda: stg.add_items_per_product(src, rules))
         return {
             "service": lambda: stg.stage_service(base, src, wave, rules),
             "service_attr": lambda: stg.sorted_attributes(stg.stage_service_attr(base, self.dsl_profiles(), wave, rules)),
-            "service_point": lambda: stg.stage_service_point(base, adds(), stg.installation_points(src, rules), wave, rules),
-            "customer_stage": lambda: stg.stage_customer(base, adds(), src, wave, rules),
+            "service_point": lambda: stg.stage_service_point(base, self.add_items(), stg.installation_points(src, rules), wave, rules),
+            "customer_stage": lambda: stg.stage_customer(base, self.add_items(), src, wave, rules),
         }
 
     def _stage(self, w: StageWriter, wave: int, tables: Iterable[str] = STAGED_TABLES) -> None:
@@ -197,6 +205,33 @@ class WavePipeline:
         progress = ack.acknowledge(self.state("progress"), self.state("surrogate"), accepted, self.rules)
         w.replace("progress", progress)
 
+    def deliver(self, wave: int) -> DataFrame:
+        """Split a validated wave into what the target loads and what is held back; returns a report per subscriber.
+
+        Both sets are published together. Delivering the wave again replaces them. Whitelist and staging tables stay as they are.
+        """
+        w = self.store.begin(wave, "deliver")
+        of_wave = lambda table: self.state(table).where(F.col("mig_load_num") == wave)
+        failed = w.scratch("failed", delivery.failed_subscribers(self.state("errors"), wave))
+        base = w.scratch("base", stg.staging_base(self.subscriber_products(), self.state("whitelist"), self.src, self.rules))
+        remaining = base.join(failed, "subscriber_id", "left_anti")
+        held_back = base.join(failed, "subscriber_id").join(self.add_items(), F.col("ident") == F.col("prod_ident"), "left_semi")
+        kept = stg.stage_customer(remaining, self.add_items(), self.src, wave, self.rules)
+        parts = {table: delivery.split_by_subscriber(of_wave(table), failed) for table in delivery.SUBSCRIBER_TABLES}
+        parts["customer_stage"] = delivery.split_customers(of_wave("customer_stage"), kept, held_back)
+        again = (wave, "deliver") in self.store.completed()
+
+        def write(table: str, rows: DataFrame) -> None:
+            if again:
+                w.replace(table, self.state(table).where(F.col("mig_load_num") != wave).unionByName(rows))
+            else:
+                w.append(table, rows)
+
+        sets = [(f"{kind}_{table}", rows) for table, both in parts.items() for kind, rows in zip(("load", "quarantine"), both)]
+        concurrently(*(lambda table=table, rows=rows: write(table, rows) for table, rows in sets))
+        w.commit()
+        return delivery.delivery_report({table: of_wave(table) for table in delivery.SUBSCRIBER_TABLES}, failed)
+
     # Runs --------------------------------------------------------------------
 
     def pending(self, wave: int) -> list[str]:

@@ -2,13 +2,13 @@
 analytics and wave totals.
 
 All are aggregations planned by Catalyst with partial (map-side)
-aggregation. Joins against a side keyed by a wave number go through a
-size-checked broadcast, since a shuffle on a handful of wave values would put
-each wave into one task.
+aggregation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -157,8 +157,11 @@ def source_guard_check(src: Sources, rules: WaveRules = DEFAULT_RULES) -> DataFr
     return addresses.unionByName(customers).unionByName(catalogue)
 
 
-def exclusion_reasons(src: Sources, whitelist: DataFrame, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
-    """For every internet subscriber: whitelisted with 'Y', and the sorted list of reasons it is not."""
+def exclusion_reasons(src: Sources, whitelist: DataFrame, blocked: Mapping[str, DataFrame], rules: WaveRules = DEFAULT_RULES) -> DataFrame:
+    """For every internet subscriber: whitelisted with 'Y', and the sorted list of reasons it is not.
+
+    `blocked` has the subscribers of each reason that is decided elsewhere, by its name.
+    """
     status = F.col("status")
     internet = src.scan("product", F.col("prod_num") == F.lit(rules.internet_code), columns=["ident", "status"])
     provisioned = (
@@ -176,19 +179,15 @@ def exclusion_reasons(src: Sources, whitelist: DataFrame, rules: WaveRules = DEF
     def marker(df: DataFrame, name: str) -> DataFrame:
         return df.select(F.col("subscriber_id").alias(f"__{name}")).where(F.col(f"__{name}").isNotNull()).distinct()
 
-    sets = {
-        "open_item": marker(elig.open_item_subscribers(src, rules), "open_item"),
-        "multi_profile": marker(elig.multi_profile_subscribers(elig.dsl_profiles(src, rules)), "multi_profile"),
-        "open_order": marker(elig.open_order_subscribers(src, rules), "open_order"),
-        "yes": marker(whitelist.where(F.col("mig_status_flg") == F.lit(rules.yes)), "yes"),
-    }
+    sets = {name: marker(subscribers, name) for name, subscribers in blocked.items()}
+    sets["yes"] = marker(whitelist.where(F.col("mig_status_flg") == F.lit(rules.yes)), "yes")
     out = per_sub
     for name, keys in sets.items():
         out = out.join(keys, out["subscriber_id"] == keys[f"__{name}"], "left")
     reasons = F.array(
         F.when(F.col("bad_status"), F.lit("status")),
         F.when(F.col("provisioned"), F.lit("oss_provisioning")),
-        *[F.when(F.col(f"__{n}").isNotNull(), F.lit(n)) for n in ("open_item", "multi_profile", "open_order")],
+        *[F.when(F.col(f"__{n}").isNotNull(), F.lit(n)) for n in blocked],
     )
     return out.select(
         "subscriber_id",

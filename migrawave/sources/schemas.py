@@ -6,6 +6,7 @@ Every column is nullable; the extracts promise only a few non-null keys.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     IntegerType,
     LongType,
     StringType,
@@ -102,5 +103,15 @@ STATE_SCHEMAS: dict[str, StructType] = {
     "surrogate": SURROGATE,
 }
 
+# What a delivered wave hands to the target, and what it holds back with the reasons.
+STAGED_TABLES = ("service", "service_attr", "service_point", "customer_stage")
+STATE_SCHEMAS |= {f"load_{table}": STATE_SCHEMAS[table] for table in STAGED_TABLES}
+STATE_SCHEMAS |= {
+    f"quarantine_{table}": StructType([*STATE_SCHEMAS[table].fields, StructField("reasons", ArrayType(S), True)]) for table in STAGED_TABLES
+}
+
 # State tables stored partitioned by wave, so a wave's rows are read by partition pruning.
-WAVE_PARTITIONED = frozenset({"service", "service_attr", "service_point", "customer_stage", "customer_names"})
+WAVE_PARTITIONED = frozenset({"customer_names", *(f"{prefix}{table}" for prefix in ("", "load_", "quarantine_") for table in STAGED_TABLES)})
+
+# Tables whose replaced versions are still read: the error reports of earlier waves.
+WITH_HISTORY = frozenset({"errors"})

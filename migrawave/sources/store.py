@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from migrawave.sources.schemas import STATE_SCHEMAS, WAVE_PARTITIONED
+from migrawave.sources.schemas import STATE_SCHEMAS, WAVE_PARTITIONED, WITH_HISTORY
 
 LOG_SCHEMA = StructType(
     [
@@ -68,6 +68,7 @@ class StateStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: list[LogEntry] | None = None
+        self._made: list[str] = []
 
     @classmethod
     def new_under_checkpoint_dir(cls, spark: SparkSession, name: str) -> StateStore:
@@ -105,7 +106,7 @@ class StateStore:
                 continue
             if e.mode == "replace":
                 paths = [e.path] if e.path else []
-            else:
+            elif e.mode == "append":
                 paths.append(e.path)
         return paths
 
@@ -131,13 +132,14 @@ class StateStore:
         """
         schema = STATE_SCHEMAS[table]
         spark = self.spark
+        removed = {e.path for e in self.log() if e.mode == "removed"}
         parts = [
             spark.read.schema(schema)
             .parquet(e.path)
             .select(*schema.fieldNames())
             .withColumns({"published_wave": F.lit(e.wave), "published_seq": F.lit(e.seq)})
             for e in self.log()
-            if e.table == table and e.path
+            if e.table == table and e.path and e.path not in removed
         ]
         if not parts:
             empty = spark.createDataFrame([], schema)
@@ -155,6 +157,40 @@ class StateStore:
         seq = max((e.seq for e in self.log(refresh=True)), default=0) + 1
         return StageWriter(self, seq, wave, stage)
 
+    # Removing ----------------------------------------------------------------
+
+    def superseded(self) -> list[str]:
+        """Folders written through this object that no table needs any more: replaced versions, intermediate
+        results, and what stages wrote that stopped before they published."""
+        live = {path for table in STATE_SCHEMAS for path in self.locations(table)}
+        live |= {e.path for e in self.log() if e.table in WITH_HISTORY}
+        return [path for path in self._made if path not in live]
+
+    def remove_superseded(self) -> list[str]:
+        """Delete superseded folders and return them. Call it between stages.
+
+        Only what this object has written itself is ever deleted, so a store opened again keeps what it
+        finds. The log names the folders before they go: a removal that stops midway leaves every table readable,
+        and the next one deletes the rest. DataFrames made earlier from a replaced version can't be read afterwards.
+        """
+        self.log(refresh=True)
+        paths = self.superseded()
+        published = {e.path: e for e in self.log() if e.path}
+        marked = {e.path for e in self.log() if e.mode == "removed"}
+        marks = [published[path] for path in paths if path in published and path not in marked]
+        if marks:
+            w = self.begin(max(e.wave for e in marks), "remove")
+            w.entries = [LogEntry(w.seq, w.wave, w.stage, e.table, "removed", e.path) for e in marks]
+            w.commit()
+        for path in paths:
+            self._delete(path)
+            self._made.remove(path)
+        return paths
+
+    def _delete(self, path: str) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
 
 class StageWriter:
     """Writes one stage's tables to unpublished folders, then publishes them together."""
@@ -175,6 +211,7 @@ class StageWriter:
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         path = self._path(table)
+        self.store._made.append(path)
         writer = df.write.mode("errorifexists")
         if table in WAVE_PARTITIONED:
             writer = writer.partitionBy("mig_load_num")
@@ -204,6 +241,7 @@ class StageWriter:
         recompute the joins behind it. Scratch tables are never published.
         """
         path = f"{self.store.root}/data/{self.attempt}/_scratch_{name}"
+        self.store._made.append(path)
         df.write.mode("errorifexists").parquet(path)
         return self.store.spark.read.parquet(path)
 

@@ -11,11 +11,13 @@ import duckdb
 from pyspark.sql import DataFrame
 
 
-def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(source_dir: str, sql: str, **tables: DataFrame) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for path in glob.glob(os.path.join(source_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, table in tables.items():
+        con.register(name, table.toArrow())
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, [tuple(r) for r in cur.fetchall()]
@@ -33,10 +35,10 @@ def multiset(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
-def assert_same_rows(df: DataFrame, source_dir: str, sql: str) -> int:
-    """Spark rows equal DuckDB rows as multisets (column order as in the DataFrame)."""
+def assert_same_rows(df: DataFrame, source_dir: str, sql: str, **tables: DataFrame) -> int:
+    """Spark rows equal DuckDB rows as multisets (column order as in the DataFrame); `tables` are further tables of the SQL."""
     got = multiset(tuple(r) for r in df.collect())
-    cols, rows = duckdb_rows(source_dir, sql)
+    cols, rows = duckdb_rows(source_dir, sql, **tables)
     assert len(cols) == len(df.columns), (cols, df.columns)
     want = multiset(rows)
     if got != want:

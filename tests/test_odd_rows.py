@@ -25,10 +25,7 @@ MATCHING = [
     (jobs.stage_service, ref.STAGE_SERVICE),
     (jobs.stage_service_attr, ref.STAGE_SERVICE_ATTR),
     (jobs.stage_customer, ref.STAGE_CUSTOMER),
-    (jobs.subscriber_customer_map, ref.SUBSCRIBER_CUSTOMER_MAP),
     (jobs.rule_service_required, ref.RULE_SERVICE_REQUIRED),
-    (jobs.rule_business_name, ref.RULE_BUSINESS_NAME),
-    (jobs.rule_residential_name, ref.RULE_RESIDENTIAL_NAME),
     (jobs.exclusion_reasons, ref.EXCLUSION_REASONS),
     (jobs.repeated_names_rows, ref.REPEATED_NAMES_ROWS),
     (jobs.source_guard_check, ref.SOURCE_GUARD_CHECK),
