@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from migrawave.config import DEFAULT_RULES
 from migrawave.plans import acknowledgement as ack
 from migrawave.plans import eligibility as elig
-from migrawave.plans import followup
+from migrawave.plans import arrivals, customers, followup, patterns
 from migrawave.plans import staging as stg
 from migrawave.plans import validation as val
 from migrawave.plans.pipeline import WavePipeline
@@ -518,6 +518,39 @@ def apply_late_acceptances(spark: SparkSession, source_dir: str, waves: int = 5)
     return followup.turned_flags(ledger, accepted, was)
 
 
+# What the target's answers tell ------------------------------------------------------------
+
+
+def ack_delivery_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Acknowledgements that arrive together, with the silence before each burst."""
+    return arrivals.delivery_bursts(sources(spark, source_dir).table("target_ack"))
+
+
+def arrival_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours at which the rate of acknowledgements or rejections shifted."""
+    return arrivals.arrival_change_points(sources(spark, source_dir).table("target_ack"))
+
+
+def answer_time_curve(spark: SparkSession, source_dir: str, waves: int = 5) -> DataFrame:
+    """After waves 1..n, the estimated share of staged rows still unanswered by hour."""
+    p = wave_state(spark, source_dir, waves, "answer_time_curve")
+    tables = {R.service_entity: "service", R.attr_entity: "service_attr", R.point_entity: "service_point", R.customer_entity: "customer_stage"}
+    key = lambda table: F.col("customer_id" if table == "customer_stage" else "service_instance_id").alias("instance_id")
+    staged = [p.state(table).select(F.lit(entity).alias("entity"), key(table), "mig_load_num") for entity, table in tables.items()]
+    return arrivals.answer_time_curve(arrivals.answer_times(reduce(DataFrame.unionByName, staged), p.src.table("target_ack")))
+
+
+def rejection_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Combinations of product, line and account attributes that go together with rejection."""
+    src = sources(spark, source_dir)
+    return patterns.rejection_patterns(patterns.service_outcomes(src.table("target_ack")), patterns.subscriber_values(src, elig.dsl_profiles(src)))
+
+
+def similar_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who are probably one person under two ids."""
+    return customers.similar_customers(sources(spark, source_dir).table("remote_names"))
+
+
 # Reports -------------------------------------------------------------------------------
 
 
