@@ -20,6 +20,11 @@ MIXED = r"[A-Zg-z][0-9a-f]{24}|[0-9a-f]{24}[A-Zg-z]"
 CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
+BREAK = r"""(?:(?<=[^A-Za-z0-9+/_.=:"'\x20-])|(?<=[^\x20:=]\x20)(?=[^\x20:=])|\z)"""
+"""Where no match of the patterns above can go on: behind a character that none of them takes, or behind a single blank between words."""
+SCANNED, MASKED = 2_000, 10_000
+"""Least characters of the sections in which a text is scanned, and masked. Work within a section grows faster than its length."""
+
 WINDOW = 20
 PIECE = 1_000
 """Windows of a long candidate that are judged together."""
@@ -35,6 +40,11 @@ UUID = r"^[0-9A-Fa-f]{8}-([0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}$"
 SPAN = "array<struct<start:long,kind:int,end:long,match:string>>"
 
 
+def sections(text: Column, least: int) -> Column:
+    """Cut a text into sections of `least` characters or more (the last may be shorter), none of which ends inside a secret."""
+    return F.regexp_extract_all(text, F.lit(rf"[\s\S]{{1,{least}}}[\s\S]*?{BREAK}"), F.lit(0))
+
+
 def _matches(text: Column, pattern: str, kind: int) -> Column:
     """Spans of all leftmost matches, in code points, end exclusive.
 
@@ -118,12 +128,24 @@ def find_secrets(docs: DataFrame, text_col: str = "text", out: str = "secrets")
     different kinds may overlap; entropy adds only strings that the other spans do not cover.
     A null or empty text has none. A column of `docs` named as `out` is replaced.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    assigned = F.filter(_matches(text, ASSIGNMENT, 0), lambda s: F.length(F.regexp_extract(s["match"], ASSIGNMENT, 2)) >= ASSIGNED_LENGTH)
-    known = F.array_sort(F.concat(assigned, _matches(text, ACCESS_KEY, 1), _matches(text, HEXADECIMAL, 2)))
-    with_known = docs.withColumns({"__known": known, "__candidates": _matches(text, CANDIDATE, 3)})
-    free = F.filter("__candidates", lambda c: ~_covered(c, F.col("__known")) & (c["match"].rlike(MIXED) | _random(c["match"])))
-    return with_known.withColumn(out, F.array_sort(F.concat("__known", free))).drop("__known", "__candidates")
+    assigned = lambda x: F.filter(_matches(x, ASSIGNMENT, 0), lambda s: F.length(F.regexp_extract(s["match"], ASSIGNMENT, 2)) >= ASSIGNED_LENGTH)
+    known = lambda x: F.array_sort(F.concat(assigned(x), _matches(x, ACCESS_KEY, 1), _matches(x, HEXADECIMAL, 2)))
+    matched = F.transform(
+        sections(F.coalesce(F.col(text_col), F.lit("")), SCANNED),
+        lambda x: F.struct(F.length(x).alias("length"), known(x).alias("known"), _matches(x, CANDIDATE, 3).alias("candidates")),
+    )
+    free = lambda x: F.filter(x["candidates"], lambda c: ~_covered(c, x["known"]) & (c["match"].rlike(MIXED) | _random(c["match"])))
+    judged = F.transform("__matched", lambda x: F.struct(x["length"].alias("length"), F.array_sort(F.concat(x["known"], free(x))).alias("spans")))
+    moved = lambda s, by: F.struct((s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["end"] + by).alias("end"), s["match"].alias("match"))
+    placed = F.aggregate(
+        "__judged",
+        F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans")),
+        lambda done, x: F.struct(
+            (done["at"] + x["length"]).alias("at"), F.array_append(done["spans"], F.transform(x["spans"], lambda s: moved(s, done["at"]))).alias("spans")
+        ),
+        lambda done: F.flatten(done["spans"]),
+    )
+    return docs.withColumn("__matched", matched).withColumn("__judged", judged).withColumn(out, placed).drop("__matched", "__judged")
 
 
 def spans_text(spans: Column) -> Column:
@@ -132,17 +154,32 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
 
 
-def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """Replace the spans, sorted by start, by a mark; overlapping ones share a mark."""
+def _masked(text: Column, spans: Column, before: Column, mark: str) -> Column:
+    """A section with its spans replaced; `before` is the number of characters ahead of it."""
     cut = F.aggregate(
         spans,
-        F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")),
+        F.struct(before.alias("at"), F.lit("").alias("text")),
         lambda done, s: F.struct(
             F.greatest(done["at"], s["end"]).alias("at"),
             F.when(
-                (s["start"] >= done["at"]), F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")), F.lit(mark))
+                s["start"] >= done["at"],
+                F.concat(done["text"], F.substring(text, (done["at"] - before + 1).cast("int"), (s["start"] - done["at"]).cast("int")), F.lit(mark)),
             ).otherwise(done["text"]).alias("text"),
         ),
-        lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))),
+        lambda done: F.concat(done["text"], F.substring(text, (done["at"] - before + 1).cast("int"), F.length(text))),
     )
     return F.when(F.size(spans) > 0, cut).otherwise(text)
+
+
+def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
+    """Replace the spans that `find_secrets` gives for this text by a mark; overlapping ones share a mark."""
+    section = lambda done, x: F.filter(spans, lambda s: (s["start"] >= done["at"]) & (s["start"] < done["at"] + F.length(x)))
+    masked = F.aggregate(
+        sections(text, MASKED),
+        F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("texts")),
+        lambda done, x: F.struct(
+            (done["at"] + F.length(x)).alias("at"), F.array_append(done["texts"], _masked(x, section(done, x), done["at"], mark)).alias("texts")
+        ),
+        lambda done: F.array_join(done["texts"], ""),
+    )
+    return F.when(F.size(spans) > 0, masked).otherwise(text)
