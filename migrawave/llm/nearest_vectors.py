@@ -4,8 +4,8 @@ Vectors are dealt to inverted lists around centres fitted on a sample. From each
 follows how many of its vectors a query can expect among its nearest, and the query probes lists until
 few are left to be missed: a handful where vectors form clusters, many where they don't.
 
-The most promising lists are searched first. They give each query a score to beat, and further lists return
-only what beats it. There, rotated vectors are compared in blocks of columns: after each block, the distance so
+The most promising group of neighbouring lists is searched first. It gives each query a score to beat, and the
+other lists return only what reaches it. In each list, rotated vectors are compared in blocks of columns: after each block, the distance so
 far gives an estimate of the whole one, and candidates that a hypothesis test finds too far are abandoned.
 Survivors are ranked by their exact inner product.
 
@@ -33,8 +33,8 @@ SAMPLE = 20_000
 SAMPLE_PER_LIST = 16
 MISSED = 0.04
 """Share of a query's nearest vectors that may be expected in the lists it leaves out."""
-FIRST_ROWS = 40
-"""Vectors searched first, for each neighbour wanted."""
+LEAST_ROWS = 40
+"""Least number of vectors searched for each neighbour wanted; small tables are searched whole."""
 COLUMN_BLOCK = 16
 DOUBT = 2.1
 """Width of the test, in standard deviations of the estimate; wider abandons less and finds more."""
@@ -112,9 +112,12 @@ class Lists:
         order = np.argsort(-expected / np.maximum(self.sizes, 1), axis=1, kind="stable")
         left = 1 - np.cumsum(np.take_along_axis(expected, order, 1), axis=1) / expected.sum(axis=1, keepdims=True)
         searched = np.cumsum(self.sizes[order], axis=1)
-        first = (searched < FIRST_ROWS * k).sum(axis=1) + 1
-        for lists, a, b in zip(order, first, (left > MISSED).sum(axis=1) + 1):
-            yield lists[:a], lists[a:b]
+        n_probed = np.maximum((left > MISSED).sum(axis=1), (searched < LEAST_ROWS * k).sum(axis=1)) + 1
+        for lists, n, worth in zip(order, n_probed, expected):
+            probed = lists[:n]
+            groups = self.groups[probed]
+            best = groups == np.bincount(groups, worth[probed]).argmax()
+            yield probed[best], probed[~best]
 
 
 def _assign(batches: Iterator[pa.RecordBatch], lists: Lists, longest: float) -> Iterator[pa.RecordBatch]:
