@@ -2,8 +2,8 @@
 
 Templates and texts are compared in two steps. Winnowing selects fingerprints, the least hash in each
 window of word n-grams, so that every shared passage of some length shares one; an inverted
-index of the templates' fingerprints turns them into candidate places. There, a banded
-alignment of the words finds the longest common sequence near the expected diagonal.
+index of the templates' fingerprints turns them into candidate places. Candidates whose offsets lie
+close together form a chain, and a banded alignment around each chain finds the longest common sequence of words.
 """
 
 from __future__ import annotations
@@ -67,19 +67,19 @@ def winnow(words: Words, always: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return grams[place], text[place], place - first[:-1][text[place]]
 
 
-def align(template: np.ndarray, words: np.ndarray, offset: int) -> tuple[int, int, int]:
-    """Longest common sequence of a template and the words from `offset` on, with its first and last place.
+def align(template: np.ndarray, words: np.ndarray, first: int, last: int) -> tuple[int, int, int]:
+    """Longest common sequence of a template and the words that begin `first` to `last` words into a text, with its first and last place.
 
-    Template word i may only meet words i - BAND to i + BAND. The cell value holds the length
+    Template word i may only meet words first + i - BAND to last + i + BAND. The cell value holds the length
     above, and below it the start, late starts first.
     """
-    width = 2 * BAND + 1
-    padded = np.zeros(len(template) + 2 * BAND, np.uint64)
-    low, high = max(offset - BAND, 0), min(offset + len(template) + BAND, len(words))
-    padded[low - (offset - BAND) : high - (offset - BAND)] = words[low:high]
-    real = np.zeros(len(padded), bool)
-    real[low - (offset - BAND) : high - (offset - BAND)] = True
-    best, last = np.zeros(width + 1, np.int64), np.zeros(width + 1, np.int64)
+    width, shift = last - first + 2 * BAND + 1, first - BAND
+    size = len(template) + width - 1
+    low, high = max(shift, 0), min(shift + size, len(words))
+    padded, real = np.zeros(size, np.uint64), np.zeros(size, bool)
+    padded[low - shift : high - shift] = words[low:high]
+    real[low - shift : high - shift] = True
+    best, ended = np.zeros(width + 1, np.int64), np.zeros(width + 1, np.int64)
     one = np.int64(1) << 32
     for i, word in enumerate(template):
         place = np.arange(i, i + width)
@@ -89,14 +89,13 @@ def align(template: np.ndarray, words: np.ndarray, offset: int) -> tuple[int, in
         above = np.append(best[1:], 0)[:width]
         row = np.maximum(matched >> 32 << 32, above >> 32 << 32)
         value = np.where((matched >> 32) >= (above >> 32), matched, above)
-        ends = np.where((matched >> 32) > (above >> 32), place, np.append(last[1:], 0)[:width])
+        ends = np.where((matched >> 32) > (above >> 32), place, np.append(ended[1:], 0)[:width])
         ends = np.where(((matched >> 32) == (above >> 32)) & (matched > 0), place, ends)
         carried = np.maximum.accumulate(row)
         source = np.maximum.accumulate(np.where(row == carried, np.arange(width), 0))
-        best[:width], last[:width] = value[source], ends[source]
+        best[:width], ended[:width] = value[source], ends[source]
     top = int(np.argmax(best[:width] >> 32))
-    shift = offset - BAND
-    return int(best[top] >> 32), int(best[top] & 0xFFFFFFFF) - 1 + shift, int(last[top]) + shift
+    return int(best[top] >> 32), int(best[top] & 0xFFFFFFFF) - 1 + shift, int(ended[top]) + shift
 
 
 class Templates:
@@ -114,30 +113,50 @@ class Templates:
         self.place = order - first[self.template]
         self.short = self.grams[np.diff(words.first)[self.template] < GRAM + WINDOW - 1]
 
-    def scan(self, words: Words, coverage: float) -> Iterator[tuple[int, str, float, int, int]]:
-        """Matches as text, template name, matched share of the template, first and last word."""
+    def chains(self, words: Words) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Common n-grams of each text and template whose offsets lie close together: text, template, places and offsets.
+
+        Words added or left out shift the offset little by little, so a changed licence stays one chain, while a second copy
+        gives another. Chains with the most n-grams come first.
+        """
         grams, text, place = winnow(words, self.short)
         low, high = np.searchsorted(self.grams, grams), np.searchsorted(self.grams, grams, "right")
-        hits = np.flatnonzero(high > low)
-        last: dict[tuple[int, int], int] = {}  # last word of the latest match
-        tried: set[tuple[int, int, int]] = set()
-        for hit in hits.tolist():
-            for entry in range(low[hit], high[hit]):
-                t, number, at = int(text[hit]), int(self.template[entry]), int(place[hit])
-                offset = at - int(self.place[entry])
-                if at <= last.get((t, number), -1) or (t, number, offset) in tried:
-                    continue
-                tried.add((t, number, offset))
-                own, template = words.hashes[words.first[t] : words.first[t + 1]], self.words[number]
-                near = own[max(offset - BAND, 0) : offset + len(template) + BAND]
+        n = high - low
+        entry = np.arange(n.sum()) + np.repeat(low - (np.cumsum(n) - n), n)
+        text, place, template = np.repeat(text, n), np.repeat(place, n), self.template[entry]
+        offset = place - self.place[entry]
+        order = np.lexsort((offset, template, text))
+        text, place, template, offset = (x[order] for x in (text, place, template, offset))
+        sizes = np.array([len(x) for x in self.words])
+        reach = np.maximum(np.minimum(sizes // 4, BAND), sizes // 100)[template]
+        apart = (np.diff(text) != 0) | (np.diff(template) != 0) | (np.diff(offset) > reach[1:])
+        parts = np.split(np.arange(len(order)), np.flatnonzero(apart) + 1) if len(order) else []
+        for chain in sorted(parts, key=len, reverse=True):
+            yield int(text[chain[0]]), int(template[chain[0]]), place[chain], offset[chain]
+
+    def scan(self, words: Words, coverage: float) -> Iterator[tuple[int, str, float, int, int]]:
+        """Matches as text, template name, matched share of the template, first and last word."""
+        found: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        for t, number, place, offset in self.chains(words):
+            own, template = words.hashes[words.first[t] : words.first[t + 1]], self.words[number]
+            matches = found.setdefault((t, number), [])
+            while True:
+                new = np.ones(len(place), bool)
+                for start, end in matches:
+                    new &= (place < start) | (place > end)
+                place, offset = place[new], offset[new]
+                if not len(place):
+                    break
+                first, last = int(offset.min()), int(offset.max())
+                near = own[max(first - BAND, 0) : last + len(template) + BAND]
                 # No more words can be in order than occur at all.
                 if len(near) < coverage * len(template) or np.isin(template, near).sum() < coverage * len(template):
-                    continue
-                length, start, end = align(template, own, offset)
-                share = length / len(template)
-                if share >= coverage:
-                    last[t, number] = end
-                    yield t, self.names[number], share, start, end
+                    break
+                length, start, end = align(template, own, first, last)
+                if length < coverage * len(template):
+                    break
+                matches.append((start, end))
+                yield t, self.names[number], length / len(template), start, end
 
 
 def _scan(batches: Iterator[pa.RecordBatch], texts: dict[str, str], coverage: float) -> Iterator[pa.RecordBatch]:

@@ -8,14 +8,17 @@ import math
 import os
 import random
 import re
+import time
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from migrawave.llm import importance, license_scan, mixing, nearest_vectors, ngram_join, order_minhash, packing, secrets, subword_lattice, token_prefixes
 from migrawave.llm.tables import word_count
+from migrawave.llm.words import hash_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -142,6 +145,34 @@ def test_secrets_are_found_and_masked(spark):
     assert [got[i].spans for i in (4, 5, 6)] == ["", "", ""] and got[5].masked is None
 
 
+def plain_spans(text):
+    """Spans of the known forms by Python's re."""
+    found = [(m.start(), 0, m.end()) for m in re.finditer(secrets.ASSIGNMENT, text, re.ASCII) if len(m[2]) >= 6]
+    found += [(m.start(), 1, m.end()) for m in re.finditer(secrets.ACCESS_KEY, text)]
+    return sorted(found + [(m.start(), 2, m.end()) for m in re.finditer(secrets.HEXADECIMAL, text)])
+
+
+def test_known_forms_match_plain_patterns(spark, check_dir, monkeypatch):
+    rng = random.Random(8)
+    parts = ["token", "API_KEY", "password", " ", "  ", ":", "=", '"', "'", "abcdef12", "0123456789abcdef" * 2, "AKIA" + "Z9" * 9, "\n", "é", ",", "-", "x", "secret = "]
+    made = ["".join(rng.choices(parts, k=rng.randint(1, 80))) for _ in range(400)]
+    monkeypatch.setattr(secrets, "SCANNED", 7)
+    monkeypatch.setattr(secrets, "MASKED", 11)
+    short = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    cases = [secrets.find_secrets(short).withColumn("masked", secrets.redact(F.col("text"), F.col("secrets")))]
+    monkeypatch.undo()
+    cases.append(secrets.find_secrets(spark.read.parquet(f"{check_dir}/documents.parquet")).withColumn("masked", secrets.redact(F.col("text"), F.col("secrets"))))
+    for case in cases:
+        for r in case.select("text", "secrets", "masked").collect():
+            assert [(s.start, s.kind, s.end) for s in r.secrets if s.kind < 3] == plain_spans(r.text)
+            kept, at = [], 0
+            for s in r.secrets:
+                if s.start >= at:
+                    kept += [r.text[at : s.start], "[SECRET]"]
+                at = max(at, s.end)
+            assert r.masked == "".join(kept) + r.text[at:]
+
+
 def test_letters_and_runs_do_not_excuse_secrets(spark):
     letters, key = "qZtLmXvRbNcYwKdHsJfGpTeU", "q8Zt3LmX0vRb5NcY7wKd2HsJ"
     texts = [letters, f"{key}AAAAAA{key}", f"{key}------", "-" * 5_000, "-" * 1_500 + key, "Donaudampfschifffahrtsgesellschaft some-joined-words-and/paths/of-words", "123e4567-e89b-12d3-a456-426614174000"]
@@ -211,6 +242,33 @@ def test_short_notices_and_whole_license_texts_are_found(spark):
     assert len(whole) >= 6 and all(found[60 + i, name] == (1.0, text.strip()) for i, (name, text) in enumerate(whole.items()))
 
 
+def test_commented_licenses_are_found_quickly():
+    whole = license_scan.license_texts()
+    templates = license_scan.Templates(license_scan.NOTICES | whole)
+    for name, text in whole.items():
+        for mark in ("# ", " * ", "// ", "added words "):
+            changed = "".join(mark + line + "\n" for line in text.strip().split("\n"))
+            started = time.perf_counter()
+            found = {x[1]: x for x in templates.scan(hash_words(pa.array(["", "before it " + changed + " behind"])), 0.8)}
+            assert time.perf_counter() - started < 5
+            n = len(changed.split())
+            _, _, share, first, last = found[name]
+            assert share > 0.95 and first <= 30 and last >= n - 30
+
+
+def test_alignment_finds_the_longest_common_sequence():
+    rng = np.random.default_rng(9)
+    for _ in range(60):
+        template, words = rng.integers(1, 6, rng.integers(3, 20)).astype(np.uint64), rng.integers(1, 6, rng.integers(1, 25)).astype(np.uint64)
+        table = np.zeros((len(template) + 1, len(words) + 1), int)
+        for i, a in enumerate(template):
+            for j, b in enumerate(words):
+                table[i + 1, j + 1] = table[i, j] + 1 if a == b else max(table[i, j + 1], table[i + 1, j])
+        length, first, last = license_scan.align(template, words, -len(template), len(words))
+        assert length == table[-1, -1]
+        assert length == 0 or 0 <= first <= last < len(words) and last - first + 1 >= length
+
+
 def test_fingerprints_follow_edits_and_order(spark, rows):
     text = rows[0][1]
     half = " ".join(text.split()[60:] + text.split()[:60])
@@ -254,7 +312,7 @@ def test_nearest_vectors_match_brute_force(spark):
 
 def test_nearest_vectors_are_found_among_hundreds_of_lists(spark, monkeypatch):
     monkeypatch.setattr(nearest_vectors, "LISTS_PER_ROOT", 6)
-    monkeypatch.setattr(nearest_vectors, "FIRST_ROWS", 3)
+    monkeypatch.setattr(nearest_vectors, "LEAST_ROWS", 3)
     monkeypatch.setattr(nearest_vectors, "PART_ROWS", 400)
     monkeypatch.setattr(nearest_vectors, "PAIRS", 100)
     x = np.random.default_rng(5).standard_normal((3_000, 24))
