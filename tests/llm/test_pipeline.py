@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -21,3 +23,20 @@ def test_empty_documents(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small_dir)
     assert docs.count() == 0
+
+
+def test_junk_goes_and_clean_documents_stay(spark, check_dir):
+    docs, labels = (spark.read.parquet(f"{check_dir}/{name}.parquet") for name in ("documents", "labels"))
+    kept = {r.doc_id for r in corpus_pipeline.keep_quality(spark, docs, check_dir).select("doc_id").collect()}
+    quality = {r.doc_id: r.quality for r in labels.collect()}
+    share = lambda value: sum(i in kept for i, q in quality.items() if q == value) / sum(q == value for q in quality.values())
+    assert share(1) > 0.97 and share(0) < 0.1
+
+
+def test_one_of_each_group_of_near_copies_stays(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    before = {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, small_dir).select("doc_id").collect()}
+    long = docs.where("n_chars > 2000")
+    copies = long.withColumns({"doc_id": F.col("doc_id") + 1_000_000, "text": F.concat("text", F.lit(" and a few more words"))})
+    after = {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs.unionByName(copies), small_dir).select("doc_id").collect()}
+    assert copies.count() > 20 and after == before
