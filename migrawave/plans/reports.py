@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from migrawave.config import DEFAULT_RULES, WaveRules
-from migrawave.plans import eligibility as elig
 from migrawave.plans.staging import dsl_lines
 from migrawave.sources.tables import Sources
 
