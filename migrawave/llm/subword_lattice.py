@@ -1,11 +1,11 @@
 """Log probability of texts under a unigram model of subword pieces, summed over all segmentations.
 
-The pieces come from an existing vocabulary, whose order by merge rank gives their first scores.
-Expectation maximisation over the distinct words of the training texts turns these into
-probabilities; backward sums give each piece's expected count. A word's probability is the
-sum over every way to build it, by a forward recursion in log space: from pieces, or in
-one step as a word that training texts in its language hold. A text's probability is the
-product over its words and its end.
+The pieces come from an existing vocabulary, whose order by merge rank gives their first scores,
+and from the frequent words of the training texts. Expectation maximisation over the distinct
+words turns these scores into probabilities; backward sums give each piece's expected count. A
+word's probability is the sum over every path through its lattice, by a forward recursion in
+log space. Besides the edges of the pieces, a word that training texts in its language hold has
+an edge that spans it. A text's probability is the product over its words and its end.
 
 Each distinct word is scored once for the whole corpus. Frequent words, of which there cannot be
 many, are looked up where the texts are read; the others are joined by their hash.
@@ -13,6 +13,7 @@ many, are looked up where the texts are read; the others are joined by their has
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +24,17 @@ from pyspark.sql import functions as F
 from migrawave.llm.tables import written
 from migrawave.llm.words import Words, hash_words, mix, text_slices
 
-ROUNDS = 2
+ROUNDS = 3
 """Rounds of expectation maximisation."""
 FREQUENT = 2e-6
 """Share of all training tokens from which a word is frequent; so at most 500,000 words are."""
+PIECE_COUNT = 20
+"""Fewest occurrences in training texts from which a frequent word is a piece for other words, too."""
+PIECE_CHARS = 15
+"""Longest word that is one."""
 BATCH_WORDS = 20_000
+SECTION_EDGES = 2_000_000
+"""Edges of the lattice held at a time."""
 SLOTS = 20
 _WORD_START = "▁"
 _BASE = np.uint64(0x100000001B3)
@@ -78,9 +85,12 @@ class Lattice:
             found = np.where(self.keys[place] == hashes, place, found)
         return found
 
-    def sums(self, words: list[str], weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log probability of each word and, given the words' weights, the expected counts of all pieces."""
-        lengths = np.array([len(w) for w in words]) + 1
+    def sums(self, words: list[str], weights: np.ndarray | None = None, whole: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+        """Log probability of each word and, given the words' weights, the expected counts of all pieces.
+
+        `whole` holds the log probability of the edge that spans each word in one step.
+        """
+        lengths = np.array([len(w) for w in words], np.int64) + 1
         result = np.empty(len(words))
         counts = np.zeros(len(self.scores)) if weights is not None else None
         order = np.argsort(lengths, kind="stable")
@@ -88,43 +98,63 @@ class Lattice:
         while at < len(order):
             size = max(1, min(BATCH_WORDS, 400_000 // int(lengths[order[min(at + BATCH_WORDS, len(order)) - 1]])))
             own = order[at : at + size]
-            text = "".join((_WORD_START + words[i]).ljust(int(lengths[own[-1]]), "\0") for i in own)
-            chars = np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(len(own), -1).T
-            result[own] = self._block(np.ascontiguousarray(chars), lengths[own], counts, None if weights is None else weights[own])
+            text = "".join((_WORD_START + words[i]).ljust(int(lengths[own[-1]]), "\0") for i in own) + "\0" * (self.longest * len(own))
+            chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+            n = int(lengths[own[-1]])
+            columns = np.zeros((n + self.longest, len(own)), np.uint32)
+            columns[:n] = chars[: n * len(own)].reshape(len(own), n).T
+            edge = np.full(len(own), -np.inf) if whole is None else whole[own]
+            result[own] = self._block(columns, lengths[own], edge, counts, None if weights is None else weights[own])
             at += size
         return result, counts
 
-    def _block(self, chars: np.ndarray, lengths: np.ndarray, counts: np.ndarray | None, weights: np.ndarray | None) -> np.ndarray:
-        """The recursion for words of like lengths, one in each column."""
-        n, width = len(chars), chars.shape[1]
-        n_bytes = 1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF)
-        byte = len(self.scores) - 2
-        fallback = n_bytes * self.scores[byte]
-        hashes, found = np.zeros((n, width), np.uint64), []
-        for length in range(1, min(self.longest, n) + 1):
-            hashes = hashes[: n - length + 1] * _BASE + chars[length - 1 :] + np.uint64(1)
-            found.append(self.find(hashes))
-        forward = np.full((n + 1, width), -np.inf)
+    def _edges(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces of each length from each position on, their scores, and those of single characters spelt in bytes."""
+        n = len(chars) - self.longest
+        hashes, found = np.zeros((n, chars.shape[1]), np.uint64), np.empty((n, self.longest, chars.shape[1]), np.int32)
+        for k in range(self.longest):
+            hashes = hashes * _BASE + chars[k : n + k] + np.uint64(1)
+            found[:, k] = self.find(hashes)
+        scores = self.scores[found]
+        spelt = _utf8_length(chars[:n]) * self.scores[-2]
+        scores[:, 0] = np.logaddexp(scores[:, 0], spelt)
+        return found, scores, spelt
+
+    def _block(self, chars: np.ndarray, lengths: np.ndarray, whole: np.ndarray, counts: np.ndarray | None, weights: np.ndarray | None) -> np.ndarray:
+        """The recursion for words of like lengths, one in each column; long words are taken in sections."""
+        reach, width = self.longest, chars.shape[1]
+        n = len(chars) - reach
+        section = max(1, SECTION_EDGES // (reach * width))
+        forward = np.full((n + reach + 1, width), -np.inf)
         forward[0] = 0
-        for end in range(1, n + 1):
-            ways = [forward[end - 1] + fallback[end - 1]]
-            ways += [forward[end - k] + self.scores[found[k - 1][end - k]] for k in range(1, min(self.longest, end) + 1)]
-            forward[end] = np.logaddexp.reduce(ways)
-        total = forward[lengths, np.arange(width)]
-        if counts is not None:
-            backward = np.full((n + 1, width), -np.inf)
-            backward[lengths, np.arange(width)] = 0
-            for begin in range(n - 1, -1, -1):
-                steps = [self.scores[found[k - 1][begin]] + backward[begin + k] for k in range(1, min(self.longest, n - begin) + 1)]
-                for k, step in enumerate(steps):
-                    share = np.exp(forward[begin] + step - total) * weights
-                    counts += np.bincount(found[k][begin], share, minlength=len(counts))
-                single = fallback[begin] + backward[begin + 1]
-                counts[byte] += (np.exp(forward[begin] + single - total) * weights * n_bytes[begin]).sum()
-                backward[begin] = np.where(begin < lengths, np.logaddexp.reduce([single, *steps]), backward[begin])
+        for at in range(0, n, section):
+            for begin, scores in enumerate(self._edges(chars[at : min(at + section, n) + reach])[1], at):
+                ends = forward[begin + 1 : begin + reach + 1]
+                np.logaddexp(ends, forward[begin] + scores, out=ends)
+        total = np.logaddexp(forward[lengths, np.arange(width)], whole)
+        if counts is None:
+            return total
+        backward = np.full((n + reach + 1, width), -np.inf)
+        backward[lengths, np.arange(width)] = 0
+        for at in reversed(range(0, n, section)):
+            stop = min(at + section, n)
+            found, scores, spelt = self._edges(chars[at : stop + reach])
+            for begin in range(stop - 1, at - 1, -1):
+                ways = scores[begin - at]
+                ways += backward[begin + 1 : begin + reach + 1]
+                backward[begin] = np.where(begin < lengths, np.logaddexp.reduce(ways), backward[begin])
+            first = np.exp(forward[at:stop] + spelt + backward[at + 1 : stop + 1] - total) * weights
+            shares = np.exp(forward[at:stop, None] + scores - total) * weights
+            shares[:, 0] -= first
+            counts += np.bincount(found.ravel(), shares.ravel(), minlength=len(counts))
+            counts[-2] += (first * _utf8_length(chars[at:stop])).sum()
         return total
 
 
+def _utf8_length(chars: np.ndarray) -> np.ndarray:
+    return 1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF)
+
+
 def _terms(words: Words, part: pa.RecordBatch) -> np.ndarray:
     """A hash for each word that also depends on the language of its text."""
     language = part.column("language").to_numpy(zero_copy_only=False).view(np.uint64)
@@ -150,12 +180,17 @@ def _expected(batches: Iterator[pa.RecordBatch], lattice: Lattice) -> Iterator[p
     counts = np.zeros(len(lattice.scores))
     for batch in batches:
         counts += lattice.sums(batch.column("word").to_pylist(), np.ones(batch.num_rows))[1]
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts) - 1)), pa.array(counts[:-1])], ["piece", "n"])
+    used = np.flatnonzero(counts[:-1])
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["piece", "n"])
 
 
-def _built(batches: Iterator[pa.RecordBatch], lattice: Lattice) -> Iterator[pa.RecordBatch]:
+def _word_scores(batches: Iterator[pa.RecordBatch], lattice: Lattice, new: float) -> Iterator[pa.RecordBatch]:
+    """Natural log of each word's probability; paths through pieces have the weight `new`, the edge that spans a word its `share` of the rest."""
     for batch in batches:
-        yield batch.drop_columns(["word"]).append_column("built", pa.array(np.exp(lattice.sums(batch.column("word").to_pylist())[0])))
+        share = batch.column("share").to_numpy()
+        spanning = np.log(share * (1 - new) / new, out=np.full(len(share), -np.inf), where=share > 0)
+        scores = lattice.sums(batch.column("word").to_pylist(), whole=spanning)[0] + np.log(new)
+        yield batch.drop_columns(["word", "share"]).append_column("ln", pa.array(scores))
 
 
 def fit(words: DataFrame, pieces: list[str], rounds: int = ROUNDS) -> Lattice:
@@ -215,18 +250,17 @@ def score_texts(
     sizes = words.groupBy("language").agg(F.sum("n").alias("n"))
     languages = written(ends.join(sizes, "language", "left").select("language", "ends", (F.coalesce("n", F.lit(0)) + F.col("ends")).alias("tokens")))
     n, texts = languages.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("ends"), F.lit(0))).first()
-    counted = words.withColumn("all", F.sum("n").over(Window.partitionBy("word"))).select("term", "language", "n", "all", "word")
-    built = written(counted.mapInArrow(lambda x, now=fit(words, pieces): _built(x, now), "term long, language long, n long, all long, built double"))
-
     v = words.where("n > 0").agg(F.count_distinct("word")).first()[0] + (texts > 0)
     # Words seen once tell how many are new: that share of all tokens is left to the pieces.
     new = min(max(words.where("n = 1").count(), 1) / max(n, 2), 0.5)
     base = lambda count: F.log10((count + 1) / F.lit(float(n + v + 1)))
-    seen = lambda count: F.lit(1 - new) * count / F.greatest("tokens", F.lit(1))
-    scored = built.join(languages, "language").select(
-        "term", "n", F.col("all").alias("known"), base(F.col("all")).alias("word_base"), F.log10(seen(F.col("n")) + F.lit(new) * F.col("built")).alias("word_score")
-    )
-    scored = written(scored)
+    share = lambda count: count / F.greatest("tokens", F.lit(1))
+    often = words.groupBy("word").agg(F.sum("n").alias("n")).where((F.col("n") >= max(PIECE_COUNT, FREQUENT * n)) & F.length("word").between(2, PIECE_CHARS))
+    lattice = fit(words, list(dict.fromkeys([*pieces, *(_WORD_START + r.word for r in often.orderBy("word").select("word").collect())])))
+    counted = words.withColumn("known", F.sum("n").over(Window.partitionBy("word"))).join(languages, "language")
+    counted = counted.select("term", "n", "known", "word", share(F.col("n")).alias("share"))
+    scored = counted.mapInArrow(lambda x: _word_scores(x, lattice, new), "term long, n long, known long, ln double")
+    scored = written(scored.select("term", "n", "known", base(F.col("known")).alias("word_base"), (F.col("ln") / math.log(10)).alias("word_score")))
     frequent = scored.where((F.col("n") > 0) & (F.col("n") >= F.lit(FREQUENT * n))).orderBy("term").toArrow()
     terms = np.append(frequent["term"].to_numpy(), np.iinfo(np.int64).max)
     values = np.stack([np.append(frequent[c].to_numpy(), 0.0) for c in ("word_base", "word_score")])
@@ -234,7 +268,7 @@ def score_texts(
     parts = written(rows.mapInArrow(lambda x: _score(x, terms, values), schema)).withColumn("row", F.monotonically_increasing_id())
     others = parts.select("row", F.explode("rare").alias("term")).join(scored, "term").groupBy("row")
     others = others.agg(F.count(F.when(F.col("known") > 0, 1)).alias("known"), F.sum("word_base").alias("rare_base"), F.sum("word_score").alias("rare_score"))
-    last = languages.select("language", F.log10(F.greatest(seen(F.col("ends")), F.lit(new / max(n, 1)))).alias("end_score"))
+    last = languages.select("language", F.log10(F.greatest((1 - new) * share(F.col("ends")), F.lit(new / max(n, 1)))).alias("end_score"))
     zero = F.lit(0.0)
     return parts.join(last, "language").join(others, "row", "left").select(
         F.col("id").alias(id_col),

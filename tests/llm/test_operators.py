@@ -347,6 +347,36 @@ def test_lattice_sums_all_segmentations():
     assert counts[3] == pytest.approx(start * 0.2 / np.exp(got[0]))
 
 
+def test_a_spanning_edge_adds_to_the_lattice():
+    pieces, scores = ["▁", "a", "b"], np.log([0.3, 0.3, 0.3, 0.1 / 256])
+    plain, spanned = (subword_lattice.Lattice(pieces, scores).sums(["ab", "b"], whole=x)[0] for x in (None, np.log([0.25, 0.5])))
+    assert np.exp(spanned) == pytest.approx(np.exp(plain) + [0.25, 0.5])
+
+
+def test_long_words_are_summed_in_sections(monkeypatch):
+    lattice = subword_lattice.Lattice(["▁", "a", "b", "ab", "ba", "aba"], np.log([0.2, 0.2, 0.2, 0.2, 0.1, 0.09, 0.01 / 256]))
+    words_ = ["ab" * 300, "a" * 41, "", "bbé"]
+    scores, counts = lattice.sums(words_, np.ones(4))
+    monkeypatch.setattr(subword_lattice, "SECTION_EDGES", 50)
+    again, recounted = lattice.sums(words_, np.ones(4))
+    assert again == pytest.approx(scores) and recounted == pytest.approx(counts)
+    start = time.time()
+    lattice.sums(["ab" * 25_000], np.ones(1))
+    assert time.time() - start < 10
+
+
+def test_text_scores_prefer_likely_texts(spark):
+    """Made-up sentences: held-out texts score higher in the order of the training texts' words, and new words by their parts."""
+    training = [(i, "the reading of the following letters", "en") for i in range(10, 40)]
+    held_out = [(1, "the letters", "en"), (2, "the followings", "en"), (3, "the xqzjvkwpyx", "en")]
+    rows = spark.createDataFrame(training + held_out, "doc_id long, text string, lang string")
+    pieces = subword_lattice.vocabulary_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    score = {r.doc_id: r.score for r in subword_lattice.score_texts(rows, F.col("doc_id") < 10, pieces).collect()}
+    assert score[1] > score[2] > score[3]
+    # One end and six words a text, "the" twice; of all 210 tokens no word occurs once, so new ones have a share of 1 / 210.
+    assert score[1] == pytest.approx(math.log10(2 / 7) + 2 * math.log10(1 / 7) + 3 * math.log10(1 - 1 / 210), abs=0.01)
+
+
 def test_text_scores_match_plain_counts(docs, rows, none):
     pieces = subword_lattice.vocabulary_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     got = {r.doc_id: r for r in subword_lattice.score_texts(docs, F.col("doc_id") % 5 == 2, pieces).collect()}
