@@ -4,7 +4,7 @@ Two generative models over hashed word uni- and bigrams are compared: one of the
 texts, one of all raw texts. The log ratio of the likelihoods that they give a text, taken to
 a common length, is its log importance weight. Texts are then drawn without replacement in
 proportion to their weights, by adding Gumbel noise to the log weights and keeping the k
-largest sums.
+largest sums. Texts near the limit change from draw to draw; clearly likely or unlikely ones don't.
 """
 
 from __future__ import annotations
@@ -21,8 +21,11 @@ from migrawave.llm.words import Words, hash_words, mix, text_slices
 
 BUCKETS = 50_000
 """Hash buckets of the n-gram models."""
-COMMON_LENGTH = 1_000
-"""N-grams that every text is taken to have; otherwise length would outweigh likeness."""
+COMMON_LENGTH = 30
+"""N-grams that every text is taken to have; otherwise length would outweigh likeness.
+
+Fewer give the draw more play and let in more unlikely texts.
+"""
 TARGET_TEXTS = 20_000
 """Most target texts that the target model learns from; the raw model learns from all texts."""
 RANK_ACCURACY = 100_000

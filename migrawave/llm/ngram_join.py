@@ -186,13 +186,10 @@ def candidate_clusters(sets: DataFrame) -> DataFrame:
     the odd number after it. A section held by smaller sets only is left to their own class.
     """
     at = lambda column, odd: sets.where("set_key is not null").select(F.col("set_key").bitwiseOR(F.lit(odd)).alias("node"), F.explode(column).alias("section"))
-    same = Window.partitionBy("section")
-    shared = (
-        at("own", 0)
-        .unionAll(at("larger", 1))
-        .withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same), "odd": F.min(F.col("node").bitwiseAND(F.lit(1))).over(same)})
-        .where("low != high and odd = 0")
-    )
+    sections = at("own", 0).unionAll(at("larger", 1))
+    # Reduced per section before the shuffle, so a section that very many sets hold is one row of the join.
+    lowest = sections.groupBy("section").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min(F.col("node").bitwiseAND(F.lit(1))).alias("odd"))
+    shared = sections.join(lowest.where("low != high and odd = 0"), "section")
     # All sets of a section meet at its lowest one. A set keeps only its link to the least of
     # these; the others, few and common to all near copies, are linked to that one instead.
     met = written(shared.select("node", "low").distinct())

@@ -210,6 +210,25 @@ def test_resampling_prefers_the_target(spark, docs, rows):
     assert importance.resample(docs, docs.where("false"), share=1.0).where("selected").count() == len(rows)
 
 
+def test_log_weights_match_plain_counts(spark):
+    texts = {1: "a b c", 2: "a b b", 3: "d e", 4: None, 5: "", 6: "c a b d"}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    grams = {i: [*words(t), *zip(words(t), words(t)[1:])] for i, t in texts.items()}
+    target, raw = ([g for i in ids for g in grams[i]] for ids in ((1, 2), texts))
+    ratio = lambda g: math.log((target.count(g) + 1) / (len(target) + importance.BUCKETS)) - math.log((raw.count(g) + 1) / (len(raw) + importance.BUCKETS))
+    for r in importance.log_weights(df, df.where("doc_id < 3")).collect():
+        own = grams[r.id]
+        assert r.log_weight == pytest.approx(sum(map(ratio, own)) / max(len(own), 1) * importance.COMMON_LENGTH)
+
+
+def test_draws_follow_the_weights_and_the_seed(spark):
+    """Of two equal groups, the one with e times the weight is drawn more often; the noise decides within each."""
+    weights = spark.range(4_000).select("id", (F.col("id") % 2).cast("double").alias("log_weight"))
+    first, second = ({r.id for r in importance.draw(weights, 0.1, seed).where("selected").collect()} for seed in (0, 1))
+    assert len(first & second) < len(first) / 3
+    assert all(abs(len(x) - 400) <= 4 and 2 < sum(i % 2 for i in x) / sum(i % 2 == 0 for i in x) < 3.6 for x in (first, second))
+
+
 def test_selection_follows_the_documents_not_the_share_of_labels(spark):
     rng = random.Random(6)
     good, junk = [f"g{i}" for i in range(50)], [f"j{i}" for i in range(50)]
