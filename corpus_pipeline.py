@@ -19,15 +19,18 @@ from migrawave.llm.tables import read, word_count, written
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents unlike those labelled good."""
-    kept = select_quality(docs, read(spark, sf_dir, "labels")).where("selected").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Drop documents unlike those labelled good. Documents without an id are kept or dropped together."""
+    kept = select_quality(docs, read(spark, sf_dir, "labels")).where("selected").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose word 5-grams overlap by 80 % or more: the one with the smallest id."""
-    kept = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    """Keep one document of each group whose word 5-grams overlap by 80 % or more: the one with the smallest id.
+
+    Of documents without an id, one for each text stays.
+    """
+    kept = similar_groups(docs).where("doc_id = component_id or doc_id is null").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
