@@ -25,6 +25,13 @@ def test_empty_documents(spark, small_dir):
     assert docs.count() == 0
 
 
+def test_documents_without_an_id_are_not_lost(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    nameless = docs.where("doc_id % 50 = 1").withColumn("doc_id", F.lit(None).cast("long"))
+    kept = corpus_pipeline.drop_near_copies(spark, docs.unionByName(nameless).unionByName(nameless), small_dir)
+    assert kept.where("doc_id is null").count() == nameless.select("text").distinct().count() > 0
+
+
 def test_junk_goes_and_clean_documents_stay(spark, check_dir):
     docs, labels = (spark.read.parquet(f"{check_dir}/{name}.parquet") for name in ("documents", "labels"))
     kept = {r.doc_id for r in corpus_pipeline.keep_quality(spark, docs, check_dir).select("doc_id").collect()}
