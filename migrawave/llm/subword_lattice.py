@@ -33,7 +33,7 @@ PIECE_COUNT = 20
 PIECE_CHARS = 15
 """Longest word that is one."""
 BATCH_WORDS = 20_000
-SECTION_EDGES = 2_000_000
+SECTION_EDGES = 4_000_000
 """Edges of the lattice held at a time."""
 SLOTS = 20
 _WORD_START = "▁"
@@ -98,37 +98,36 @@ class Lattice:
         while at < len(order):
             size = max(1, min(BATCH_WORDS, 400_000 // int(lengths[order[min(at + BATCH_WORDS, len(order)) - 1]])))
             own = order[at : at + size]
-            text = "".join((_WORD_START + words[i]).ljust(int(lengths[own[-1]]), "\0") for i in own) + "\0" * (self.longest * len(own))
-            chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-            n = int(lengths[own[-1]])
-            columns = np.zeros((n + self.longest, len(own)), np.uint32)
-            columns[:n] = chars[: n * len(own)].reshape(len(own), n).T
+            text = "".join((_WORD_START + words[i]).ljust(int(lengths[own[-1]]), "\0") for i in own)
+            columns = np.ascontiguousarray(np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(len(own), -1).T)
             edge = np.full(len(own), -np.inf) if whole is None else whole[own]
             result[own] = self._block(columns, lengths[own], edge, counts, None if weights is None else weights[own])
             at += size
         return result, counts
 
-    def _edges(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pieces of each length from each position on, their scores, and those of single characters spelt in bytes."""
-        n = len(chars) - self.longest
-        hashes, found = np.zeros((n, chars.shape[1]), np.uint64), np.empty((n, self.longest, chars.shape[1]), np.int32)
-        for k in range(self.longest):
-            hashes = hashes * _BASE + chars[k : n + k] + np.uint64(1)
-            found[:, k] = self.find(hashes)
+    def _edges(self, chars: np.ndarray, at: int, stop: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces of each length from positions at to stop - 1, their scores, and those of single characters spelt in bytes."""
+        n, width = stop - at, chars.shape[1]
+        hashes, found = np.zeros((n, width), np.uint64), np.full((n, reach, width), len(self.scores) - 1, np.int32)
+        for k in range(reach):
+            following = chars[at + k : stop + k]
+            hashes = hashes[: len(following)] * _BASE + following + np.uint64(1)
+            found[: len(following), k] = self.find(hashes)
         scores = self.scores[found]
-        spelt = _utf8_length(chars[:n]) * self.scores[-2]
+        spelt = _utf8_length(chars[at:stop]) * self.scores[-2]
         scores[:, 0] = np.logaddexp(scores[:, 0], spelt)
         return found, scores, spelt
 
     def _block(self, chars: np.ndarray, lengths: np.ndarray, whole: np.ndarray, counts: np.ndarray | None, weights: np.ndarray | None) -> np.ndarray:
         """The recursion for words of like lengths, one in each column; long words are taken in sections."""
-        reach, width = self.longest, chars.shape[1]
-        n = len(chars) - reach
+        n, width = chars.shape
+        reach = min(self.longest, n)
         section = max(1, SECTION_EDGES // (reach * width))
         forward = np.full((n + reach + 1, width), -np.inf)
         forward[0] = 0
         for at in range(0, n, section):
-            for begin, scores in enumerate(self._edges(chars[at : min(at + section, n) + reach])[1], at):
+            edges = self._edges(chars, at, min(at + section, n), reach)
+            for begin, scores in enumerate(edges[1], at):
                 ends = forward[begin + 1 : begin + reach + 1]
                 np.logaddexp(ends, forward[begin] + scores, out=ends)
         total = np.logaddexp(forward[lengths, np.arange(width)], whole)
@@ -138,7 +137,7 @@ class Lattice:
         backward[lengths, np.arange(width)] = 0
         for at in reversed(range(0, n, section)):
             stop = min(at + section, n)
-            found, scores, spelt = self._edges(chars[at : stop + reach])
+            found, scores, spelt = edges if n <= section else self._edges(chars, at, stop, reach)
             for begin in range(stop - 1, at - 1, -1):
                 ways = scores[begin - at]
                 ways += backward[begin + 1 : begin + reach + 1]
