@@ -22,19 +22,23 @@ session's `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from migrawave.config import DEFAULT_RULES, WaveRules
+from migrawave.operators.mutations import merge_insert_rows
 from migrawave.sources.schemas import SOURCE_SCHEMAS
 from migrawave.sources.store import checkpoint_root
 from migrawave.sources.tables import normalize_empty, table_path
 
 
+BATCH_COLUMNS = [StructField("batch_id", LongType()), StructField("attempt", LongType())]
+
+
 def stream_location(location: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as a one-file glob."""
     if location.endswith(".parquet"):
@@ -162,51 +166,39 @@ def open_item_stream_watch(
     return spark.read.schema(blocked.schema).parquet(f"{state_dir}/blocked")
 
 
-NAMES_SEEN_STATE = StructType([StructField("seen", BooleanType(), False)])
-
-
 def names_stream_sync(spark: SparkSession, source_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the target's customer-names feed insert-only into a local names table.
 
     A row is inserted when the local table holds no row of its customer and
     wave yet; rows of a key that arrive together are all inserted, later ones
-    are not, as a per-batch insert-only merge does. The seen keys are the
-    streaming state; inserted rows go to an append-only Parquet sink.
+    are not. Each micro-batch is merged with what the batches before it inserted.
     NULL customers never match, so their rows are always inserted.
     """
-    state_dir = _state_dir(spark, state_dir, "names_stream_sync")
+    out = _state_dir(spark, state_dir, "names_stream_sync")
     schema = SOURCE_SCHEMAS["remote_names"]
 
-    def _insert_unseen(key, batches, state: GroupState):
-        # A (customer, wave) key inserts the rows of the first micro-batch that brings it.
-        if state.exists:
-            return
-        for pdf in batches:
-            yield pdf
-        state.update((True,))
-
-    names = read_stream(spark, source_dir, "remote_names", max_files_per_trigger)
-    keyed = names.where(F.col("customer_id").isNotNull())
-    inserted = keyed.groupBy("customer_id", "mig_load_num").applyInPandasWithState(
-        _insert_unseen, schema, NAMES_SEEN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    unmatched = names.where(F.col("customer_id").isNull())
-    out = f"{state_dir}/names"
-    q1 = (
-        inserted.writeStream.outputMode("append").format("parquet")
-        .option("path", f"{out}/matched").option("checkpointLocation", f"{state_dir}/checkpoint_matched")
-        .trigger(availableNow=True).start()
-    )
-    q2 = (
-        unmatched.writeStream.outputMode("append").format("parquet")
-        .option("path", f"{out}/unmatched").option("checkpointLocation", f"{state_dir}/checkpoint_unmatched")
-        .trigger(availableNow=True).start()
-    )
-    _run_to_end(q1)
-    _run_to_end(q2)
-    return spark.read.schema(schema).parquet(f"{out}/matched").unionByName(
-        spark.read.schema(schema).parquet(f"{out}/unmatched")
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:
+            before = inserted_rows(batch.sparkSession, f"{out}/inserted", schema).where(F.col("batch_id") < batch_id)
+            batch = merge_insert_rows(before, batch, [(key, F.col(key)) for key in ("customer_id", "mig_load_num")])
+        batch.write.mode("errorifexists").parquet(f"{out}/inserted/batch_id={batch_id}/attempt={time.time_ns()}")
+
+    query = (
+        read_stream(spark, source_dir, "remote_names", max_files_per_trigger)
+        .writeStream.foreachBatch(merge_batch)
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
+    _run_to_end(query)
+    return inserted_rows(spark, f"{out}/inserted", schema).select(*schema.fieldNames())
+
+
+def inserted_rows(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """The rows of every batch with its `batch_id`; of a replayed batch, those of its last attempt."""
+    rows = spark.read.schema(StructType([*schema.fields, *BATCH_COLUMNS])).parquet(out)
+    last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(F.broadcast(last), ["batch_id", "attempt"], "left_semi")
 
 
 __all__ = [

@@ -88,3 +88,22 @@ def test_names_stream_sync_inserts_first_batch_of_a_key_only(spark):
     assert got == Counter(
         {("C1", 1, "A"): 2, ("C2", 1, "B"): 1, ("C1", 2, "next wave"): 1, (None, 1, "no id"): 1, (None, 1, "empty id"): 1}
     )
+
+
+def test_names_stream_sync_merges_whole_batches_without_python_per_key(spark, monkeypatch):
+    # Made-up customer names rows for this test.
+    folder = tempfile.mkdtemp(prefix="names-")
+    batches = [[_names("C1", 1, "A")], [_names("C1", 1, "later"), _names("C2", 1, "B")], [_names("C2", 1, "later"), _names("C2", 2, "C")]]
+    monkeypatch.delattr("pyspark.sql.pandas.group_ops.PandasGroupedOpsMixin.applyInPandasWithState")
+    for batch in batches:
+        spark.createDataFrame(batch, SOURCE_SCHEMAS["remote_names"]).coalesce(1).write.mode("append").parquet(f"{folder}/remote_names.parquet")
+        got = stream_jobs.names_stream_sync(spark, folder, state_dir=f"{folder}/state")
+    assert Counter(r.family_name for r in got.collect()) == Counter("ABC")
+
+
+def test_replayed_names_batch_counts_once(spark):
+    folder = tempfile.mkdtemp(prefix="names-")
+    schema = SOURCE_SCHEMAS["remote_names"]
+    for batch_id, attempt in ((0, 1), (0, 2), (1, 3)):
+        spark.createDataFrame([_names("C1", batch_id, "A")] * 2, schema).write.parquet(f"{folder}/batch_id={batch_id}/attempt={attempt}")
+    assert Counter(r.batch_id for r in stream_jobs.inserted_rows(spark, folder, schema).collect()) == {0: 2, 1: 2}
