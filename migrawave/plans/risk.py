@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migrawave.config import DEFAULT_RULES, WaveRules
+from migrawave.llm.tables import written
 from migrawave.plans import eligibility as elig
 from migrawave.sources.tables import Sources
 
@@ -159,8 +160,10 @@ def evaluate_rejection_model(src: Sources, seed: int = 7, rules: WaveRules = DEF
 
 def _scored(src: Sources, lift: float, rules: WaveRules) -> tuple[DataFrame, PipelineModel]:
     """Features, rejection risk and hold-back decision of every live subscriber, and the model."""
-    features = subscriber_features(src, rules)
-    labelled = features.join(rejection_labels(src.scan("target_ack", F.col("entity") == F.lit(rules.service_entity)), rules), "subscriber_id")
+    labels = rejection_labels(src.scan("target_ack", F.col("entity") == F.lit(rules.service_entity)), rules)
+    # Written once: training, the rejection rate and the scores each read the features again.
+    features = written(subscriber_features(src, rules).join(labels, "subscriber_id", "left"))
+    labelled = features.where(F.col("label").isNotNull())
     model = train_rejection_model(labelled)
     base_rate = labelled.select(F.avg("label").alias("rate"))
     prob = vector_to_array(F.col("probability"))[1]
