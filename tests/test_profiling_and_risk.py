@@ -45,3 +45,8 @@ def test_rejection_model_held_out_score(spark, check_dir):
     # Rejections in these extracts carry little signal; the model must not do worse than chance.
     assert score.auc >= 0.45
     assert score.accuracy >= score.base_rate_accuracy - 0.02
+
+
+def test_risk_scores_do_not_derive_the_features_again(spark, small_dir):
+    scored = risk.score_rejection_risk(Sources(spark, small_dir))
+    assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString()
