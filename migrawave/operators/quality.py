@@ -42,13 +42,12 @@ def reconcile_counts(parts: Sequence[tuple[str, DataFrame]], key: str = "subscri
     """Per-key row counts in several tables, for keys present in all of them.
 
     Each part is (count column name, DataFrame with `key` and a `rows` column
-    holding partial counts). Every part is first reduced per key (map-side), then
-    one shuffle on the key brings the parts together, instead of one join per
-    table. Keys missing from any part are dropped, and so is a NULL key, which equals nothing.
+    holding partial counts). One shuffle on the key, after a map-side reduction,
+    brings the parts together, instead of one join per table. Keys missing from any part are dropped, and so is a NULL key, which equals nothing.
     """
     tagged = None
     for i, (_, df) in enumerate(parts):
-        t = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("rows").alias("rows")).withColumn("__part", F.lit(i))
+        t = df.where(F.col(key).isNotNull()).select(key, "rows", F.lit(i).alias("__part"))
         tagged = t if tagged is None else tagged.unionByName(t)
     aggs = [F.sum(F.when(F.col("__part") == i, F.col("rows"))).cast("bigint").alias(name) for i, (name, _) in enumerate(parts)]
     out = tagged.groupBy(key).agg(*aggs)

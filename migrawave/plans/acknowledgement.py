@@ -15,7 +15,12 @@ from migrawave.sources.tables import Sources, read_remote
 
 
 def accepted_acknowledgements(src: Sources, wave: int, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
-    """Distinct (entity, instance_id) the target accepted in the wave.
+    """Distinct (entity, instance_id) the target accepted in the wave."""
+    return acceptances(src, wave, rules).distinct()
+
+
+def acceptances(src: Sources, wave: int, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
+    """(entity, instance_id) of every acceptance of the wave, repeats kept.
 
     The wave and status filters are pushed into the remote read.
     """
@@ -25,7 +30,7 @@ def accepted_acknowledgements(src: Sources, wave: int, rules: WaveRules = DEFAUL
         F.col("mig_load_num") == F.lit(wave),
         F.col("mig_status_flg") == F.lit(rules.accepted_status),
     )
-    return acks.select("entity", "instance_id").distinct()
+    return acks.select("entity", "instance_id")
 
 
 def backfill_customer(progress: DataFrame, surrogate: DataFrame) -> DataFrame:

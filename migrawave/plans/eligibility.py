@@ -174,6 +174,21 @@ def exclude_migrated(whitelist: DataFrame, progress: DataFrame, rules: WaveRules
     )
 
 
+def candidates(
+    products: DataFrame, open_items: DataFrame, multi: DataFrame, open_orders: DataFrame, rules: WaveRules = DEFAULT_RULES
+) -> DataFrame:
+    """Whitelist rows that every wave appends, with the flags that the extracts decide; each wave puts its number on them."""
+    rows = exclude_multi_profile(eligible_subscribers(products, open_items, 0, rules), multi, rules)
+    return exclude_open_orders(rows, open_orders, 0, rules)
+
+
+def exclude_subscribers(whitelist: DataFrame, subscribers: DataFrame, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
+    """'N' on whitelist rows of every wave of these subscribers. Rows that are 'N' already take no part in the join."""
+    settled = F.col(FLAG).eqNullSafe(F.lit(rules.no))
+    rest = update_where_in(whitelist.where(~settled), "subscriber_id", subscribers, "subscriber_id", {FLAG: F.lit(rules.no)})
+    return whitelist.where(settled).unionByName(rest)
+
+
 def seed_progress_rows(progress: DataFrame, whitelist: DataFrame, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
     """New ledger rows: one per whitelist row (any flag or wave) of a subscriber not in the ledger.
 

@@ -12,6 +12,8 @@ the wave, and the extracts do not change during a run. Those tables are
 written once per pipeline and read back by every wave, so a series of waves
 joins the large sources once instead of once per wave, and each stage's plan
 starts from a materialized table rather than re-planning the source joins.
+The same goes for what a wave appends or stages of every subscriber: a wave
+only picks the rows of its own subscribers.
 """
 
 from __future__ import annotations
@@ -98,6 +100,23 @@ class WavePipeline:
     def add_items(self) -> DataFrame:
         return self.derived("add_items_per_product", lambda: stg.add_items_per_product(self.src, self.rules))
 
+    def candidates(self) -> DataFrame:
+        """The whitelist rows that each wave appends, but for its number and those who migrated before."""
+        parts = concurrently(self.subscriber_products, self.open_item_subscribers, self.multi_profile_subscribers, self.open_order_subscribers)
+        return self.derived("candidates", lambda: elig.candidates(*parts, self.rules))
+
+    def staging_source(self) -> DataFrame:
+        """All subscriber products with their party roles, 'add' items and addresses."""
+        rules, src = self.rules, self.src
+        build = lambda: stg.with_points(stg.with_roles(self.subscriber_products(), src), self.add_items(), stg.installation_points(src, rules))
+        return self.derived("staging_source", build)
+
+    def accounts(self) -> DataFrame:
+        return self.derived("accounts", lambda: stg.distinct_accounts(self.src, self.rules))
+
+    def subscription_customers(self) -> DataFrame:
+        return self.derived("subscription_customers", lambda: val.subscription_customers(self.src, self.rules))
+
     def state(self, table: str) -> DataFrame:
         return self.store.read(table)
 
@@ -112,18 +131,12 @@ class WavePipeline:
     def _select(self, w: StageWriter, wave: int) -> None:
         rules = self.rules
         whitelist, progress = self.state("whitelist"), self.state("progress")
-        products, open_items, multi, open_orders = concurrently(
-            self.subscriber_products, self.open_item_subscribers, self.multi_profile_subscribers, self.open_order_subscribers
-        )
-        wl = elig.wave_reset(whitelist, wave, rules).unionByName(
-            elig.eligible_subscribers(products, open_items, wave, rules)
-        )
-        wl = elig.exclude_multi_profile(wl, multi, rules)
-        wl = elig.exclude_open_orders(wl, open_orders, wave, rules)
+        appended = self.candidates().withColumn("mig_load_num", F.lit(wave).cast("int"))
+        wl = elig.wave_reset(whitelist, wave, rules).unionByName(appended)
         # The seed below adds only 'N' flags, so the ledger from before it decides who migrated.
-        wl = elig.exclude_migrated(wl, progress, rules)
-        written = w.replace("whitelist", wl)
-        w.replace("progress", progress.unionByName(elig.seed_progress_rows(progress, written, rules)))
+        excluded = self.multi_profile_subscribers().select("subscriber_id").unionByName(elig.migrated_subscribers(progress, rules))
+        written = w.replace("whitelist", elig.exclude_subscribers(wl, excluded, rules))
+        w.append("progress", elig.seed_progress_rows(progress, written, rules))
 
     def stage(self, wave: int) -> None:
         """Append the wave's service, characteristic, service point and customer rows."""
@@ -147,19 +160,19 @@ class WavePipeline:
 
     def map_customers(self, wave: int) -> DataFrame:
         """Rebuild the map from whitelisted subscribers to customers, and return it."""
-        build = lambda: val.subscriber_customer_map(self.src, self.state("whitelist"), self.rules)
+        build = lambda: val.of_whitelisted(self.subscription_customers(), self.state("whitelist"))
         self.publish(wave, lambda w: w.replace("surrogate", build()))
         return self.state("surrogate")
 
     def staged_rows(self, w: StageWriter, wave: int, whitelist: DataFrame) -> dict[str, Callable[[], DataFrame]]:
         """How to build each staging table's rows of the wave for the subscribers whitelisted 'Y'."""
         rules, src = self.rules, self.src
-        base = w.scratch("base", stg.staging_base(self.subscriber_products(), whitelist, src, rules))
+        base = w.scratch("base", stg.whitelisted(self.staging_source(), whitelist, rules))
         return {
             "service": lambda: stg.stage_service(base, src, wave, rules),
             "service_attr": lambda: stg.sorted_attributes(stg.stage_service_attr(base, self.dsl_profiles(), wave, rules)),
-            "service_point": lambda: stg.stage_service_point(base, self.add_items(), stg.installation_points(src, rules), wave, rules),
-            "customer_stage": lambda: stg.stage_customer(base, self.add_items(), src, wave, rules),
+            "service_point": lambda: stg.service_points(base, wave, rules),
+            "customer_stage": lambda: stg.customers(base.where(F.col("add_rows").isNotNull()), self.accounts(), wave),
         }
 
     def _stage(self, w: StageWriter, wave: int, tables: Iterable[str] = STAGED_TABLES) -> None:
@@ -181,13 +194,13 @@ class WavePipeline:
         w.replace("errors", val.error_report(*staged, names, wave, self.rules))
 
     def _validate(self, w: StageWriter, wave: int) -> None:
-        rules, src = self.rules, self.src
+        rules = self.rules
         names = self._sync_names(w, wave)
         service, attrs, points = self.state("service"), self.state("service_attr"), self.state("service_point")
         whitelist = self.state("whitelist")
 
         def check_table() -> None:
-            surrogate = w.replace("surrogate", val.subscriber_customer_map(src, whitelist, rules))
+            surrogate = w.replace("surrogate", val.of_whitelisted(self.subscription_customers(), whitelist))
             check = val.attach_customer(val.snapshot_whitelist(whitelist, wave), surrogate)
             counts = val.staged_row_counts(service, attrs, points, names, surrogate, wave)
             w.replace("whitelist_check", val.flag_count_mismatch(check, counts, rules))
@@ -201,7 +214,7 @@ class WavePipeline:
         w.commit()
 
     def _acknowledge(self, w: StageWriter, wave: int) -> None:
-        accepted = ack.accepted_acknowledgements(self.src, wave, self.rules)
+        accepted = ack.acceptances(self.src, wave, self.rules)
         progress = ack.acknowledge(self.state("progress"), self.state("surrogate"), accepted, self.rules)
         w.replace("progress", progress)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from migrawave.config import DEFAULT_RULES, WaveRules
 from migrawave.functions.text import map_prefix
-from migrawave.operators.relational import lookup_one, to_attributes
+from migrawave.operators.relational import SINGLE_VALUE_COLUMNS, guarded_value, lookup_one, single_value_per_key, to_attributes
 from migrawave.sources.tables import Sources
 
 BASE_COLUMNS = ["ident", "subscriber_id", "prod_num", "status", "involve_role", "ref_party_ident", "ref_busn_ident"]
@@ -26,10 +26,19 @@ def staging_base(products: DataFrame, whitelist: DataFrame, src: Sources, rules:
     Repeated whitelist rows do not multiply (semi join); products without a party
     role drop out.
     """
+    return with_roles(whitelisted(products, whitelist, rules), src)
+
+
+def whitelisted(rows: DataFrame, whitelist: DataFrame, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
+    """Rows whose subscriber has a 'Y' whitelist row in any wave."""
     yes = whitelist.where(F.col("mig_status_flg") == F.lit(rules.yes)).select(F.col("subscriber_id").alias("__wl"))
-    chosen = products.join(yes, products["subscriber_id"] == yes["__wl"], "left_semi")
+    return rows.join(yes, rows["subscriber_id"] == yes["__wl"], "left_semi")
+
+
+def with_roles(products: DataFrame, src: Sources) -> DataFrame:
+    """Subscriber products times their party roles."""
     roles = src.scan("party_role", columns=["prod_ident", "involve_role", "ref_party_ident", "ref_busn_ident"])
-    return chosen.join(roles, chosen["ident"] == roles["prod_ident"], "inner").select(*BASE_COLUMNS)
+    return products.join(roles, products["ident"] == roles["prod_ident"], "inner").select(*BASE_COLUMNS)
 
 
 def _customer_rows(base: DataFrame, rules: WaveRules) -> DataFrame:
@@ -81,13 +90,17 @@ def stage_service_attr(base: DataFrame, dsl: DataFrame, wave: int, rules: WaveRu
             attributes.append((name, F.col("tariff")))
         else:
             attributes.append((name, F.lit(constant)))
-    rows = to_attributes(lines, ["service_instance_id"], attributes)
+    # Lines are brought into ranges of subscribers before each becomes six rows; see `sorted_attributes`.
+    rows = to_attributes(lines.repartitionByRange("service_instance_id"), ["service_instance_id"], attributes)
     return rows.select("service_instance_id", "name", "value", F.lit(wave).cast("int").alias("mig_load_num"))
 
 
 def sorted_attributes(rows: DataFrame) -> DataFrame:
-    """Characteristic rows in write order: by subscriber, then name, ascending, NULLs last."""
-    return rows.orderBy(
+    """Characteristic rows of one wave in write order: by subscriber, then name, ascending, NULLs last.
+
+    `stage_service_attr` gives each task a range of subscribers, so sorting within tasks sorts the table.
+    """
+    return rows.sortWithinPartitions(
         F.col("mig_load_num").asc(),
         F.col("service_instance_id").asc_nulls_last(),
         F.col("name").asc_nulls_last(),
@@ -122,6 +135,14 @@ def installation_points(src: Sources, rules: WaveRules = DEFAULT_RULES) -> DataF
     )
 
 
+def with_points(base: DataFrame, adds: DataFrame, points: DataFrame) -> DataFrame:
+    """Base rows with their product's number of 'add' items (NULL without one) and what is needed to take its single address."""
+    added = base.join(adds, base["ident"] == adds["prod_ident"], "left").drop("prod_ident")
+    point = single_value_per_key(points, "prod_ident", "point")
+    both = added.join(point, added["ident"] == point["__sv_key"], "left")
+    return both.withColumn("address", F.struct(*SINGLE_VALUE_COLUMNS)).drop(*SINGLE_VALUE_COLUMNS)
+
+
 def stage_service_point(
     base: DataFrame,
     adds: DataFrame,
@@ -134,9 +155,13 @@ def stage_service_point(
     Rows are produced by repeating each base row `add_rows` times rather than
     re-joining items and headers, which keeps hot orders out of the join.
     """
-    rows = _customer_rows(base, rules)
-    rows = rows.join(adds, rows["ident"] == adds["prod_ident"], "inner").drop("prod_ident")
-    rows = lookup_one(rows, points, "ident", "prod_ident", "point", "point", "installation_address")
+    return service_points(with_points(base, adds, points), wave, rules)
+
+
+def service_points(base: DataFrame, wave: int, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
+    """The service point rows of base rows that `with_points` has completed."""
+    rows = _customer_rows(base, rules).where(F.col("add_rows").isNotNull())
+    rows = rows.select("subscriber_id", "add_rows", "address.*").withColumn("point", guarded_value("installation_address"))
     rows = rows.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("add_rows").cast("int"))))
     return rows.select(
         F.col("subscriber_id").alias("service_instance_id"),
@@ -164,8 +189,17 @@ def stage_customer(
     customer on millions of products is one row on each side.
     """
     with_adds = base.join(adds, base["ident"] == adds["prod_ident"], "left_semi")
+    return customers(with_adds, distinct_accounts(src, rules), wave)
+
+
+def distinct_accounts(src: Sources, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
+    """Distinct (integration_id, account_type) of the CRM accounts."""
+    return account_types(src, rules).select("integration_id", "account_type").distinct()
+
+
+def customers(with_adds: DataFrame, accounts: DataFrame, wave: int) -> DataFrame:
+    """The customer rows of base rows whose products have an 'add' item."""
     parties = with_adds.select("ref_party_ident", "ref_busn_ident").distinct()
-    accounts = account_types(src, rules).select("integration_id", "account_type").distinct()
     return parties.join(accounts, parties["ref_party_ident"] == accounts["integration_id"], "inner").select(
         F.col("ref_party_ident").alias("customer_id"),
         F.col("ref_busn_ident").alias("customer_code"),

@@ -68,9 +68,9 @@ def _names_against_services(
     """Names rows of the wave and account type lacking any of `missing`, joined by customer to
     service rows of any wave.
 
-    Both sides are reduced first: names to distinct (customer, which fields are
-    missing), services to distinct (customer, subscriber). A wholesale customer
-    with millions of services then meets a handful of names rows.
+    Names are first reduced to distinct (customer, which fields are missing), so
+    a wholesale customer with millions of services meets a handful of names rows.
+    A service staged in several waves comes repeatedly; the rules report it once.
     """
     lacking = None
     for c in missing:
@@ -82,7 +82,7 @@ def _names_against_services(
         .select("customer_id", *[F.col(c).isNull().alias(f"no_{c}") for c in missing])
         .distinct()
     )
-    s = service.select(F.col("customer_id").alias("__svc_customer"), "service_instance_id").distinct()
+    s = service.select(F.col("customer_id").alias("__svc_customer"), "service_instance_id")
     return n.join(s, n["customer_id"] == s["__svc_customer"], "inner")
 
 
@@ -177,6 +177,17 @@ def subscriber_customer_map(src: Sources, whitelist: DataFrame, rules: WaveRules
     Whitelist rows of any flag or wave count; subscribers without such a product
     get no row. There is no provisioning-marker test here.
     """
+    return of_whitelisted(subscription_customers(src, rules), whitelist)
+
+
+def of_whitelisted(customers: DataFrame, whitelist: DataFrame) -> DataFrame:
+    """The (subscriber, customer) rows of subscribers on the whitelist, whatever their flag."""
+    wl = whitelist.select(F.col("subscriber_id").alias("__wl"))
+    return customers.join(wl, customers["subscriber_id"] == wl["__wl"], "left_semi")
+
+
+def subscription_customers(src: Sources, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
+    """Distinct (subscriber, customer) of all active subscription products with a customer role."""
     products = src.scan(
         "product",
         (F.col("status") == F.lit(rules.active_status)) & F.col("prod_num").startswith(rules.subscription_prefix),
@@ -188,12 +199,7 @@ def subscriber_customer_map(src: Sources, whitelist: DataFrame, rules: WaveRules
     ).select(F.col("prod_ident").alias("__role_prod"), "ref_party_ident")
     mapped = products.join(subs, products["ident"] == subs["prod_ident"], "inner")
     mapped = mapped.join(roles, mapped["ident"] == roles["__role_prod"], "inner")
-    wl = whitelist.select(F.col("subscriber_id").alias("__wl"))
-    return (
-        mapped.join(wl, mapped["val"] == wl["__wl"], "left_semi")
-        .select(F.col("val").alias("subscriber_id"), F.col("ref_party_ident").alias("customer_id"))
-        .distinct()
-    )
+    return mapped.select(F.col("val").alias("subscriber_id"), F.col("ref_party_ident").alias("customer_id")).distinct()
 
 
 def attach_customer(check: DataFrame, surrogate: DataFrame) -> DataFrame:

@@ -147,3 +147,12 @@ def test_selecting_again_starts_a_new_pass(spark, small_dir):
     assert p.pending(1) == []
     p.select(1)
     assert p.pending(1) == ["stage", "validate", "acknowledge"]
+
+
+def test_later_waves_do_not_read_the_inventory_again(spark, small_dir, monkeypatch):
+    p = jobs.pipeline(spark, small_dir, "read_once")
+    p.run_wave(1)
+    scan, read = p.src.scan, set()
+    monkeypatch.setattr(p.src, "scan", lambda name, *args, **kwargs: read.add(name) or scan(name, *args, **kwargs))
+    p.run_wave(2)
+    assert read == {"product_spec", "remote_names", "target_ack"}
