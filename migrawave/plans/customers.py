@@ -8,7 +8,7 @@ rare one: its holders are never paired with each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,21 +22,33 @@ def customer_names(names: DataFrame) -> DataFrame:
 
 def one_edit_apart(names: DataFrame) -> DataFrame:
     """All pairs (name, other), both ways, of distinct names that differ by one edit: a character added,
-    dropped or replaced, or two neighbours swapped."""
-    place = F.explode(F.sequence(F.lit(1), F.length("name"))).alias("place")
-    shorter = names.select("name", place).select(
-        "name",
-        "place",
-        F.substring("name", F.col("place"), F.lit(1)).alias("dropped"),
-        F.concat(F.substring("name", F.lit(1), F.col("place") - 1), F.substring("name", F.col("place") + 1, F.length("name"))).alias("form"),
-    )
-    other = shorter.select(F.col("name").alias("other"), F.col("place").alias("other_place"), F.col("dropped").alias("other_dropped"), "form")
+    dropped or replaced, or two neighbours swapped.
+
+    Names meet by a hash of their forms, so the forms themselves are never shuffled. Place 0 stands for the name itself. Each
+    pair meets in one way only that the conditions admit, so no pair comes twice.
+    """
+
+    def form(name: str, place: str) -> Column:
+        rest = F.concat(F.substring(name, F.lit(1), F.col(place) - 1), F.substring(name, F.col(place) + 1, F.length(name)))
+        return F.when(F.col(place) == 0, F.col(name)).otherwise(rest)
+
+    def dropped(name: str, place: str, before: int = 0) -> Column:
+        return F.substring(name, F.col(place) - before, F.lit(1))
+
+    def longer(name: str, place: str, other_place: str) -> Column:
+        # Leaving out any of several equal neighbours gives the same form; the first one counts.
+        first = (F.col(place) == 1) | (dropped(name, place) != dropped(name, place, 1))
+        return (F.col(other_place) == 0) & (F.col(place) > 0) & first
+
+    places = names.select("name", F.explode(F.sequence(F.lit(0), F.length("name"))).alias("place"))
+    forms = places.select("name", "place", F.xxhash64(form("name", "place")).alias("form"))
+    others = forms.select(F.col("name").alias("other"), F.col("place").alias("other_place"), "form")
+    both_shorter = (F.col("place") > 0) & (F.col("other_place") > 0)
     replaced = F.col("place") == F.col("other_place")
-    swapped = (F.abs(F.col("place") - F.col("other_place")) == 1) & (F.col("dropped") == F.col("other_dropped"))
-    same_length = shorter.join(other, "form").where((F.col("name") != F.col("other")) & (replaced | swapped)).select("name", "other")
-    dropped = shorter.select("name", F.col("form").alias("other")).join(names.select(F.col("name").alias("other")), "other", "left_semi").select("name", "other")
-    added = dropped.select(F.col("other").alias("name"), F.col("name").alias("other"))
-    return same_length.unionByName(dropped).unionByName(added).distinct()
+    swapped = (F.col("other_place") - F.col("place") == 1) & (dropped("name", "place") == dropped("other", "other_place"))
+    edit = (both_shorter & (replaced | swapped)) | longer("name", "place", "other_place") | longer("other", "other_place", "place")
+    met = forms.join(others, "form").where((F.col("name") != F.col("other")) & edit & (form("name", "place") == form("other", "other_place")))
+    return met.select("name", "other")
 
 
 def similar_customers(remote_names: DataFrame) -> DataFrame:

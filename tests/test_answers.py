@@ -96,6 +96,14 @@ def edits(a, b):
     return 1 if swapped or replaced or a in forms(b) or b in forms(a) else 2
 
 
+def test_near_names_meet_once_without_another_shuffle(spark):
+    names = spark.createDataFrame([("aab",), ("ab",), ("aba",), ("aaab",), ("xb",)], "name string")
+    pairs = customers.one_edit_apart(names)
+    near = {("aab", "ab"), ("aab", "aba"), ("aab", "aaab"), ("ab", "aba"), ("ab", "xb")}
+    assert rows(pairs) == Counter([*near, *((b, a) for a, b in near)])
+    assert "Aggregate" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_similar_customers_equal_all_pairs(spark):
     rng = random.Random(5)
     names = [(f"C{rng.randint(1, 150)}", "".join(rng.choices("abÁ", k=rng.randint(1, 3))), "".join(rng.choices("abc", k=rng.randint(1, 4)))) for _ in range(170)]
