@@ -1,18 +1,22 @@
 """Near-duplicate texts by the Jaccard similarity of their word n-grams.
 
 Texts with equal n-gram sets form one class, so exact copies cost one row each. Different
-sets meet in three steps:
+sets meet in four steps:
 
 1. Every set is cut into sections of the hash space, small enough that two sets above the
    threshold keep some section whole. Sets that share a section are candidates, and chains
    of candidates form clusters. Each size class has clusters of its own, which also take in
    the next smaller sets, so that a chain never runs on through all sizes.
-2. A cluster is dealt into chunks of bounded size. For every pair of chunks one task
+2. Common phrases chain unlike sets, the more the more texts there are. Every set therefore
+   has a few bytes of parities: for each of some bins, whether it holds an odd number of the
+   n-grams. Two sets differ in at least as many n-grams as parities, so pairs with too many
+   different parities can't be linked. The others form new clusters, of near copies only.
+3. A cluster is dealt into chunks of bounded size. For every pair of chunks one task
    multiplies the sparse text-by-n-gram incidence matrix with its transpose, in column
    blocks, which accumulates the overlap counts; pairs below the bound that their sizes set
    are discarded. The task returns links in the form (text, smallest text linked with it),
    never all pairs.
-3. Connected components of these links name each group by its smallest id.
+4. Connected components of these links name each group by its smallest id.
 
 Overlaps are counted exactly. A pair at the very threshold has no section in common with a
 probability below one in ten million; for closer pairs it is far smaller.
@@ -92,8 +96,14 @@ def _distinct_ngrams(part: pa.RecordBatch, k: int) -> tuple[list[np.ndarray], li
     return sets, [int(mix(x + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)) & -2 if len(x) else None for x in sets]
 
 
+def parities(ngrams: np.ndarray) -> bytes:
+    """A bit for each of 2 to 4 times as many bins as n-grams, 64 at least: whether the bin holds an odd number of them."""
+    bins = max(64, 1 << (2 * len(ngrams) - 1).bit_length()) if len(ngrams) else 64
+    return np.packbits(np.bincount((ngrams & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1).tobytes()
+
+
 def _sets(batches: Iterator[pa.RecordBatch], k: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """Size, key and sections of every set; of equal sets in a task, only the first brings sections."""
+    """Size, key, parities and sections of every set; of equal sets in a task, only the first brings sections."""
     cut, seen, none = Sections(threshold), set(), np.empty(0, np.uint64)
     for batch in batches:
         for part in text_slices(batch, "text"):
@@ -104,8 +114,15 @@ def _sets(batches: Iterator[pa.RecordBatch], k: int, threshold: Fraction) -> Ite
                 seen.add(key)
             own, larger = (pa.array([x[i].view(np.int64) for x in sections], pa.list_(pa.int64())) for i in (0, 1))
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.int64()), own, larger],
-                ["id", "n_shingles", "set_key", "own", "larger"],
+                [
+                    part.column("id"),
+                    pa.array([len(x) for x in sets], pa.int64()),
+                    pa.array(keys, pa.int64()),
+                    pa.array([parities(x) for x in sets], pa.binary()),
+                    own,
+                    larger,
+                ],
+                ["id", "n_shingles", "set_key", "parities", "own", "larger"],
             )
 
 
@@ -156,27 +173,64 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _linked(pdf: pd.DataFrame, threshold: Fraction) -> pd.DataFrame:
+def different_parities(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """How many parities of every left set differ from those of every right one; never more than n-grams differ.
+
+    Sets with more bins are folded to the fewest: a bin's parity is that of the sum of the bins it takes in.
+    """
+    width = min(len(x) for side in (left, right) for x in side)
+    sides = [np.array([np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, width)) for x in side]) for side in (left, right)]
+    out = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, width, COLUMN_BLOCK // 8):
+        low, high = (np.unpackbits(side[:, at : at + COLUMN_BLOCK // 8], axis=1).astype(np.float32) for side in sides)
+        out += low.sum(axis=1)[:, None] + high.sum(axis=1)[None, :] - 2 * (low @ high.T)
+    return out
+
+
+def _sides(pdf: pd.DataFrame) -> list[pd.DataFrame]:
+    return [pdf[pdf["chunk"] == pdf[side]] for side in ("low", "high")]
+
+
+def _least_linked(keys: list[np.ndarray], link: np.ndarray) -> pd.DataFrame:
     """Sets of one pair of chunks that have a link, each with the smallest key it is connected to in here."""
-    sides = [pdf[pdf["chunk"] == pdf[side]] for side in ("low", "high")]
-    keys = [side["set_key"].to_numpy() for side in sides]
-    sets = [[np.frombuffer(x, np.uint64) for x in side["ngrams"]] for side in sides]
-    if not sets[0] or not sets[1]:
-        return pd.DataFrame({"node": [], "group": []}).astype("int64")
-    both = overlaps(*sets).astype(np.float64)
-    union = np.array([len(x) for x in sets[0]])[:, None] + np.array([len(x) for x in sets[1]])[None, :] - both
-    link = (threshold.denominator * both >= threshold.numerator * union) & (keys[0][:, None] != keys[1][None, :])
+    link &= keys[0][:, None] != keys[1][None, :]
+    linked = [link.any(axis=1), link.any(axis=0)]
+    link = link[linked[0]][:, linked[1]]
+    keys = [k[x] for k, x in zip(keys, linked)]
     far = np.iinfo(np.int64).max
     labels = keys
-    while True:
+    while link.size:
         low = np.minimum(labels[0], np.where(link, labels[1][None, :], far).min(axis=1))
         high = np.minimum(labels[1], np.where(link, low[:, None], far).min(axis=0))
         if (low == labels[0]).all() and (high == labels[1]).all():
             break
         labels = [low, high]
-    linked = [link.any(axis=1), link.any(axis=0)]
-    out = {"node": np.concatenate([k[x] for k, x in zip(keys, linked)]), "group": np.concatenate([k[x] for k, x in zip(labels, linked)])}
-    return pd.DataFrame(out).drop_duplicates()
+    return pd.DataFrame({"node": np.concatenate(keys), "group": np.concatenate(labels)}).astype("int64").drop_duplicates()
+
+
+def _near(pdf: pd.DataFrame, threshold: Fraction) -> pd.DataFrame:
+    """Links between the sets of one pair of chunks that their parities don't rule out."""
+    sides = _sides(pdf)
+    if sides[0].empty or sides[1].empty:
+        return pd.DataFrame({"node": [], "group": []}).astype("int64")
+    differ = different_parities(*(list(side["parities"]) for side in sides))
+    share = (1 - threshold) / (1 + threshold)
+    # Linked sets differ in at most this share of the sum of their sizes.
+    sizes = [side["size"].to_numpy() * share.numerator for side in sides]
+    link = share.denominator * differ.astype(np.float64) <= sizes[0][:, None] + sizes[1][None, :]
+    return _least_linked([side["set_key"].to_numpy() for side in sides], link)
+
+
+def _linked(pdf: pd.DataFrame, threshold: Fraction) -> pd.DataFrame:
+    """Links between the sets of one pair of chunks."""
+    sides = _sides(pdf)
+    sets = [[np.frombuffer(x, np.uint64) for x in side["ngrams"]] for side in sides]
+    if not sets[0] or not sets[1]:
+        return pd.DataFrame({"node": [], "group": []}).astype("int64")
+    both = overlaps(*sets).astype(np.float64)
+    union = np.array([len(x) for x in sets[0]])[:, None] + np.array([len(x) for x in sets[1]])[None, :] - both
+    link = threshold.denominator * both >= threshold.numerator * union
+    return _least_linked([side["set_key"].to_numpy() for side in sides], link)
 
 
 def candidate_clusters(sets: DataFrame) -> DataFrame:
@@ -199,6 +253,29 @@ def candidate_clusters(sets: DataFrame) -> DataFrame:
     return clusters.select(F.col("node").bitwiseAND(F.lit(-2)).alias("set_key"), F.col("component").alias("cluster"))
 
 
+def _with_chunks(members: DataFrame) -> DataFrame:
+    """Cluster members with the number of chunks that their cluster is dealt into."""
+    needed = F.greatest(F.ceil(F.count("*") / CHUNK_TEXTS), F.ceil(F.sum("size") / CHUNK_NGRAMS))
+    return members.join(members.groupBy("cluster").agg(needed.alias("chunks")), "cluster")
+
+
+def _in_pairs(members: DataFrame, *columns: str) -> DataFrame:
+    """Each member once for every pair of chunks that its own chunk is in."""
+    dealt = members.withColumn("chunk", F.pmod(F.xxhash64("set_key"), "chunks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+    return dealt.select("set_key", "cluster", "chunk", *columns, F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
+
+
+def near_clusters(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Clusters (set_key, cluster) of the candidates chained by pairs that their parities don't rule out.
+
+    `members` has set_key, cluster, size and parities. No link of the threshold is lost; a set is in one cluster at most.
+    """
+    pairs = _in_pairs(_with_chunks(members), "size", "parities").groupBy("cluster", "low", "high")
+    near = connected_components(pairs.applyInPandas(lambda pdf: _near(pdf, threshold), "node long, group long"))
+    return near.select(F.col("node").alias("set_key"), F.col("component").alias("cluster"))
+
+
 def similar_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: Fraction = Fraction(8, 10), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -211,24 +288,17 @@ def similar_groups(
     takes the group of its text, or null if no other row has that text.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    schema = "id long, n_shingles long, set_key long, own array<long>, larger array<long>"
+    schema = "id long, n_shingles long, set_key long, parities binary, own array<long>, larger array<long>"
     sets = written(rows.mapInArrow(lambda x: _sets(x, shingle_words, threshold), schema))
     named_sets = sets.where("set_key is not null and id is not null")
-    classes = written(named_sets.groupBy("set_key").agg(F.min("id").alias("class_id"), F.max("n_shingles").alias("size")))
-    members = written(candidate_clusters(sets).join(classes, "set_key"))
-    needed = F.greatest(F.ceil(F.count("*") / CHUNK_TEXTS), F.ceil(F.sum("size") / CHUNK_NGRAMS))
-    members = members.join(members.groupBy("cluster").agg(needed.alias("chunks")), "cluster")
+    classes = written(named_sets.groupBy("set_key").agg(F.min("id").alias("class_id"), F.max("n_shingles").alias("size"), F.max("parities").alias("parities")))
+    candidates = written(candidate_clusters(sets).join(classes, "set_key"))
+    members = written(near_clusters(candidates, threshold).join(classes.drop("parities"), "set_key"))
     bitmap = _bitmap(members.select(F.col("class_id").alias("id")))
-    candidates = rows.withColumn("bit", F.coalesce(_bit("id"), F.lit(0))).mapInArrow(
+    member_sets = rows.withColumn("bit", F.coalesce(_bit("id"), F.lit(0))).mapInArrow(
         lambda x: _member_sets(x, shingle_words, bitmap), "id long, set_key long, ngrams binary"
     )
-    chunked = (
-        members.withColumnRenamed("class_id", "id")
-        .join(candidates, ["id", "set_key"])
-        .withColumn("chunk", F.pmod(F.xxhash64("set_key"), "chunks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-        .select("set_key", "cluster", "chunk", "ngrams", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
-    )
+    chunked = _in_pairs(_with_chunks(members).withColumnRenamed("class_id", "id").join(member_sets, ["id", "set_key"]), "ngrams")
     links = chunked.groupBy("cluster", "low", "high").applyInPandas(lambda pdf: _linked(pdf, threshold), "node long, group long")
 
     groups = connected_components(links).select(F.col("node").alias("set_key"), "component").join(classes, "set_key")

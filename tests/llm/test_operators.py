@@ -89,6 +89,28 @@ def test_ngram_groups_across_chunks(docs, rows, monkeypatch):
     assert got == groups_by_pairs(rows, 3, Fraction(8, 10))
 
 
+def test_parities_never_differ_more_than_ngrams():
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(0, 400, n).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for n in (1, 5, 40, 90, 300, 700)]
+    differ = ngram_join.different_parities([ngram_join.parities(x) for x in sets], [ngram_join.parities(x) for x in sets[::-1]])
+    exact = np.array([[len(np.setxor1d(x, y)) for y in sets[::-1]] for x in sets])
+    assert (differ <= exact).all() and differ.max() > 30
+
+
+def test_common_phrases_do_not_make_clusters(spark):
+    # Made-up texts: 60 different ones that share a long phrase, and a near copy of the first.
+    phrase = " ".join(f"common{i}" for i in range(30))
+    texts = [f"{phrase} " + " ".join(f"own{n}x{i}" for i in range(40)) for n in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "id long, text string").coalesce(1)
+    threshold = Fraction(8, 10)
+    schema = "id long, n_shingles long, set_key long, parities binary, own array<long>, larger array<long>"
+    sets = docs.mapInArrow(lambda x: ngram_join._sets(x, 5, threshold), schema).localCheckpoint()
+    members = ngram_join.candidate_clusters(sets).join(sets.select("set_key", "id", "parities", F.col("n_shingles").alias("size")), "set_key")
+    assert members.select("id").distinct().count() > 30
+    near = ngram_join.near_clusters(members, threshold).join(sets, "set_key")
+    assert sorted(r.id for r in near.collect()) == [0, 60]
+
+
 def test_repeated_rows_stay_repeated(docs, rows):
     assert ngram_join.similar_groups(docs.unionAll(docs)).count() == 2 * len(rows)
 
