@@ -9,6 +9,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from migrawave.llm import importance, license_scan, mixing, nearest_vectors, ngram_join, order_minhash, packing, secrets, subword_lattice, token_prefixes
 from migrawave.llm.tables import word_count
-from migrawave.llm.words import hash_words
+from migrawave.llm.words import hash_words, text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -432,3 +433,13 @@ def test_text_scores_match_plain_counts(docs, rows, none):
         assert got[i].base_score == pytest.approx(sum(math.log10((counts.get(w, 0) + 1) / (n + v + 1)) for w in own))
         assert got[i].score < 0
     assert subword_lattice.score_texts(none, F.lit(False), pieces).count() == 0
+
+
+def test_hashing_words_needs_little_memory_for_large_batches():
+    batch = pa.RecordBatch.from_arrays([pa.array(["some words of a text " * 100] * 4_000)], ["text"])
+    tracemalloc.start()
+    n_words = sum(len(hash_words(part.column("text")).hashes) for part in text_slices(batch, "text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_words == 2_000_000
+    assert peak < 64 << 20
