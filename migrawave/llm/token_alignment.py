@@ -18,9 +18,10 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 """How byte-level tokenizers split a text before they merge bytes."""
 CACHED_PIECES = 400_000
 """Most pieces that a worker remembers; it starts anew beyond."""
+RUN_PIECES = 100
+"""Most pieces encoded in one call."""
 SLICE_BYTES = 1 << 20
 """Text bytes aligned at a time (one text is never cut)."""
 COUNTS = ["n_a", "n_b", "n_groups", "n_overlaps", "n_links", "n_best", "count_sum"]
@@ -81,6 +84,13 @@ def merge_ranks(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(map(byte.__getitem__, x)): model["vocab"][x] for x in chain(byte, merged)}
 
 
+def _spell(entries: pa.Array, ids: np.ndarray, text: bytes) -> bool:
+    """Whether the entries with these ids, one behind the other, give the text."""
+    taken = entries.take(pa.array(ids))
+    size = int(np.frombuffer(taken.buffers()[1], np.int64)[len(ids)])
+    return size == len(text) and taken.buffers()[2].slice(0, size).equals(pa.py_buffer(text))
+
+
 class LinkCounts:
     """How often two ids are linked in the corpus, and whether that is the most for the B id."""
 
@@ -113,6 +123,7 @@ class Aligner:
         self.a_bytes = sorted(ranks, key=ranks.get)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)]
+        self.a_entries, self.b_entries = (pa.array(side, pa.large_binary()) for side in (self.a_bytes, self.b_bytes))
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in side], np.int64) for side in (self.a_bytes, self.b_bytes))
         # A blank always starts a new token of A. It does so in B if no entry holds one behind another character;
         # a line feed has to be a token of its own, as pieces are encoded behind one.
@@ -122,7 +133,8 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        # A piece that is looked up for the first time gets the next number.
+        self.known: defaultdict[str, int] = defaultdict(count().__next__)
         self.groups: list[str] = []
         self.broken: list[np.ndarray] = []
         self.sums: list[np.ndarray] = []
@@ -134,6 +146,13 @@ class Aligner:
             return []
         return PIECE.findall(" " + text) if self.cuts else [" " + text]
 
+    def _runs(self, pieces: list[str]) -> list[str]:
+        """Join pieces that keep their tokens behind each other; one that ends with white space is the last of a text."""
+        if not self.cuts:
+            return pieces
+        ends = [i for i, piece in enumerate(pieces, 1) if i % RUN_PIECES == 0 or i == len(pieces) or piece[-1].isspace()]
+        return ["".join(pieces[start:end]) for start, end in zip([0, *ends], ends)]
+
     def _encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         a = list(map(self.a.encode_ordinary, pieces))
         if self.cuts:
@@ -142,17 +161,22 @@ class Aligner:
         return a, self.b.encode([x[1:] for x in pieces], num_threads=1)
 
     def learn(self, new: list[str]) -> None:
-        """Encode and align pieces. One whose tokens don't give back its bytes is marked as broken."""
-        a_ids, b_ids = self._encode(new)
-        sides = (self.a_bytes, a_ids), (self.b_bytes, b_ids)
+        """Encode and align the pieces numbered next. One whose tokens don't give back its bytes is marked as broken."""
+        joined = lambda ids: np.fromiter(chain.from_iterable(ids), np.int64)
+        a, b = map(joined, self._encode(self._runs(new)))
         whole = "".join(new).encode()
-        if any(b"".join(map(entries.__getitem__, chain.from_iterable(ids))) != whole for entries, ids in sides):
+        if _spell(self.a_entries, a, whole) and _spell(self.b_entries, b, whole):
+            a_end, b_end = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+            piece_end = np.cumsum(pc.binary_length(pa.array(new)).to_numpy().astype(np.int64))
+            n_a, n_b = (np.diff(np.searchsorted(end, piece_end, "right"), prepend=0) for end in (a_end, b_end))
+        else:
+            a_ids, b_ids = self._encode(new)
             for i, piece in enumerate(new):
-                if any(b"".join(map(entries.__getitem__, ids[i])) != piece.encode() for entries, ids in sides):
+                if any(b"".join(map(entries.__getitem__, ids[i])) != piece.encode() for entries, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))):
                     a_ids[i] = b_ids[i] = []
-        n_a, n_b = (np.fromiter(map(len, side), np.int64, len(new)) for side in (a_ids, b_ids))
-        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a_ids, b_ids))
-        a_end, b_end = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+            a, b = joined(a_ids), joined(b_ids)
+            n_a, n_b = (np.fromiter(map(len, side), np.int64, len(new)) for side in (a_ids, b_ids))
+            a_end, b_end = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         ranges = a_end - self.a_sizes[a], a_end, b_end - self.b_sizes[b], b_end
         a_group, b_group = token_groups(*ranges)
         at_a, at_b = overlaps(*ranges)
@@ -170,7 +194,6 @@ class Aligner:
             ends = before(n_links)
             sums += [np.diff(before(x)[ends]) for x in (best, n)]
             self.groups += self._written(a, b, a_group, b_group, n_a + n_b)
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.broken.append(n_a == 0)
         self.sums.append(np.stack(sums, axis=1))
         self.keys.append(keys)
@@ -187,11 +210,12 @@ class Aligner:
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Places of all texts' pieces among the known ones, and where each text's pieces begin; broken texts have none."""
         cut = [self.pieces(x) for x in texts.to_pylist()]
-        new = list(set(chain.from_iterable(cut)) - self.known.keys())
-        for at in range(0, len(new), 20_000):
-            self.learn(new[at : at + 20_000])
         n = np.fromiter(map(len, cut), np.int64, len(cut))
+        before = len(self.known)
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, n.sum())
+        new = list(islice(reversed(self.known), len(self.known) - before))[::-1]
+        for start in range(0, len(new), 20_000):
+            self.learn(new[start : start + 20_000])
         if len(at):
             text = np.repeat(np.arange(len(cut)), n)
             broken = np.bincount(text[np.concatenate(self.broken)[at]], minlength=len(cut)) > 0

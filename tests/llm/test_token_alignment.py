@@ -107,6 +107,22 @@ def test_few_remembered_pieces_and_whole_texts_change_nothing(files, monkeypatch
     assert aligned() == want
 
 
+def test_new_pieces_are_encoded_together_with_the_same_tokens(files, monkeypatch):
+    rng = random.Random(5)
+    made = ["".join(rng.choices("ab e.\n\t\r 'é1", k=rng.randint(1, 60))) for _ in range(500)]
+    together, alone = (token_alignment.Aligner(*files) for _ in range(2))
+    # Texts whose tokens don't give back their bytes are left out: their pieces are always encoded one by one.
+    pieces = [x for x in dict.fromkeys(x for text in made for x in together.pieces(text)) if b"".join(together.b_bytes[i] for i in alone._encode([x])[1][0]) == x.encode()]
+    encoded, encode = [], together._encode
+    monkeypatch.setattr(together, "_encode", lambda texts: encoded.extend(texts) or encode(texts))
+    together.learn(pieces)
+    for piece in pieces:
+        alone.learn([piece])
+    assert len(encoded) < len(pieces) / 2
+    assert [x.tolist() for x in together.sums[0]] == [x.tolist() for part in alone.sums for x in part]
+    assert together.keys[0].tolist() == [x for part in alone.keys for x in part.tolist()]
+
+
 def test_documents_encode_as_by_the_tokenizer_library(files, small_dir):
     import pyarrow.parquet as pq
 
