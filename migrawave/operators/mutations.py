@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from migrawave.operators.relational import SINGLE_VALUE_COLUMNS, guarded_value, lookup_one, single_value_per_key
+from migrawave.operators.relational import SINGLE_VALUE_COLUMNS, guarded_value, hashed, lookup_one, single_value_per_key
 
 
 def append(target: DataFrame, rows: DataFrame) -> DataFrame:
@@ -33,15 +33,17 @@ def update_where_in(
     keys_col: str,
     values: Mapping[str, Column],
     scope: Column | None = None,
+    many: bool = False,
 ) -> DataFrame:
     """UPDATE ... WHERE key IN (subquery) [AND scope].
 
     The subquery is reduced to its distinct non-NULL keys and left-joined with a
-    marker, so the row count never changes and NULL keys never match.
+    marker, so the row count never changes and NULL keys never match. `many` says
+    that the keys grow with `df`, too many to be broadcast.
     """
     k = keys.select(F.col(keys_col).alias("__in_key")).where(F.col("__in_key").isNotNull()).distinct()
     k = k.withColumn("__in_hit", F.lit(True))
-    joined = df.join(k, df[key] == k["__in_key"], "left")
+    joined = df.join(hashed(k) if many else k, df[key] == k["__in_key"], "left")
     cond = F.col("__in_hit").isNotNull()
     if scope is not None:
         cond = cond & scope
@@ -79,7 +81,7 @@ def merge_insert_rows(target: DataFrame, source: DataFrame, on: Sequence[tuple[s
     for t, s in on:
         c = s == existing[f"__m_{t}"]
         cond = c if cond is None else cond & c
-    return source.join(existing, cond, "left_anti")
+    return source.join(hashed(existing), cond, "left_anti")
 
 
 def merge_update(
@@ -100,7 +102,7 @@ def merge_update(
     would be updated matches that key.
     """
     agg = single_value_per_key(source, source_key, source_value)
-    joined = target.join(agg, target[key] == agg["__sv_key"], "left")
+    joined = target.join(hashed(agg), target[key] == agg["__sv_key"], "left")
     cond = F.col("__sv_key").isNotNull()
     if when_target is not None:
         cond = cond & when_target

@@ -35,6 +35,16 @@ def not_in(
     return kept.where(~k.exists() | keep)
 
 
+def hashed(keys: DataFrame) -> DataFrame:
+    """A large join side with few rows for each key, to be looked up in a hash table.
+
+    Without the hint, Spark sorts both sides of a large join. Don't use it where a key
+    may have many rows, since a hash table can't be spilled to disk, or where the side is
+    small enough to be broadcast.
+    """
+    return keys.hint("shuffle_hash")
+
+
 SINGLE_VALUE_COLUMNS = ("__sv_key", "__sv_min", "__sv_max", "__sv_any_null", "__sv_any_value")
 
 
@@ -42,8 +52,11 @@ def single_value_per_key(dim: DataFrame, key: str, value: Column | str) -> DataF
     """One row per key of `dim` with what is needed to take its single value.
 
     Built from min/max/any aggregates only, so the reduction is partial
-    (map-side) before the shuffle, however many rows a hot key has.
+    (map-side) before the shuffle, however many rows a hot key has. A table that has
+    been reduced before is returned as it is.
     """
+    if "__sv_key" in dim.columns:
+        return dim
     value = F.col(value) if isinstance(value, str) else value
     return (
         dim.select(F.col(key).alias("__sv_key"), value.alias("__sv_val"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from migrawave.config import DEFAULT_RULES, WaveRules
 from migrawave.operators.mutations import merge_update, update_where_in
+from migrawave.operators.relational import hashed
 from migrawave.sources.tables import Sources, read_remote
 
 
@@ -67,7 +68,7 @@ def apply_acceptances(progress: DataFrame, accepted: DataFrame, rules: WaveRules
             F.max(F.col("entity") == F.lit(rules.point_entity)).alias("__ack_point"),
         )
     )
-    joined = progress.join(by_subscriber, progress["subscriber_id"] == by_subscriber["__ack_sub"], "left")
+    joined = progress.join(hashed(by_subscriber), progress["subscriber_id"] == by_subscriber["__ack_sub"], "left")
     yes = F.lit(rules.yes)
     flagged = joined.withColumns(
         {
@@ -77,7 +78,7 @@ def apply_acceptances(progress: DataFrame, accepted: DataFrame, rules: WaveRules
         }
     ).drop("__ack_sub", "__ack_service", "__ack_attr", "__ack_point")
     customers = accepted.where(F.col("entity") == F.lit(rules.customer_entity))
-    return update_where_in(flagged, "customer_id", customers, "instance_id", {"customer_flg": yes})
+    return update_where_in(flagged, "customer_id", customers, "instance_id", {"customer_flg": yes}, many=True)
 
 
 def ack_one_entity(progress: DataFrame, accepted: DataFrame, entity: str, flag: str, key: str, rules: WaveRules = DEFAULT_RULES) -> DataFrame:

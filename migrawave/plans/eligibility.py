@@ -185,7 +185,7 @@ def candidates(
 def exclude_subscribers(whitelist: DataFrame, subscribers: DataFrame, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
     """'N' on whitelist rows of every wave of these subscribers. Rows that are 'N' already take no part in the join."""
     settled = F.col(FLAG).eqNullSafe(F.lit(rules.no))
-    rest = update_where_in(whitelist.where(~settled), "subscriber_id", subscribers, "subscriber_id", {FLAG: F.lit(rules.no)})
+    rest = update_where_in(whitelist.where(~settled), "subscriber_id", subscribers, "subscriber_id", {FLAG: F.lit(rules.no)}, many=True)
     return whitelist.where(settled).unionByName(rest)
 
 
@@ -195,12 +195,16 @@ def seed_progress_rows(progress: DataFrame, whitelist: DataFrame, rules: WaveRul
     Matching is against the ledger as it was before, so a new subscriber with two
     whitelist rows gets two ledger rows, and a NULL subscriber always gets one.
     """
-    source = whitelist.select(
+    return merge_insert_rows(progress, new_ledger_rows(whitelist, rules), [("subscriber_id", F.col("subscriber_id"))])
+
+
+def new_ledger_rows(whitelist: DataFrame, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
+    """The ledger row of each whitelist row when its subscriber is new."""
+    return whitelist.select(
         "subscriber_id",
         *[F.lit(rules.no).alias(f) for f in LEDGER_FLAGS],
         F.lit(None).cast("string").alias("customer_id"),
     )
-    return merge_insert_rows(progress, source, [("subscriber_id", F.col("subscriber_id"))])
 
 
 def select_wave(

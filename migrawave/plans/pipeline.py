@@ -13,7 +13,8 @@ written once per pipeline and read back by every wave, so a series of waves
 joins the large sources once instead of once per wave, and each stage's plan
 starts from a materialized table rather than re-planning the source joins.
 The same goes for what a wave appends or stages of every subscriber: a wave
-only picks the rows of its own subscribers.
+only picks the rows of its own subscribers. After its first wave, a pipeline adds no
+new subscribers to whitelist and ledger, so it keeps the customer map it has made.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from migrawave.config import DEFAULT_RULES, WaveRules
+from migrawave.operators.relational import hashed, single_value_per_key
 from migrawave.plans import acknowledgement as ack
 from migrawave.plans import delivery
 from migrawave.plans import eligibility as elig
@@ -63,6 +65,9 @@ class WavePipeline:
         self._derived_root = f"{store.root}/derived/{uuid.uuid4().hex[:12]}"
         self._derived_locks: dict[str, threading.Lock] = {}
         self._locks_guard = threading.Lock()
+        # Where the whitelist and the customer map are that this pipeline published last.
+        self._selected_at: list[str] = []
+        self._mapped_at: list[str] = []
 
     def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A table computed from the sources alone: written once per pipeline, then read back.
@@ -117,16 +122,36 @@ class WavePipeline:
     def subscription_customers(self) -> DataFrame:
         return self.derived("subscription_customers", lambda: val.subscription_customers(self.src, self.rules))
 
+    def customer_lookup(self) -> DataFrame:
+        """The customers of `subscription_customers`, reduced to one row per subscriber for lookups."""
+        build = lambda: single_value_per_key(self.subscription_customers(), "subscriber_id", "customer_id")
+        return hashed(self.derived("customer_lookup", build))
+
     def state(self, table: str) -> DataFrame:
         return self.store.read(table)
 
+    def has_selected(self) -> bool:
+        """Whether this pipeline published the whitelist last, so that its candidates are all on it and in the ledger."""
+        return bool(self._selected_at) and self._selected_at == self.store.locations("whitelist")
+
+    def has_mapped(self) -> bool:
+        """Whether the published customer map is this pipeline's, and no subscriber has joined the whitelist since."""
+        return self.has_selected() and bool(self._mapped_at) and self._mapped_at == self.store.locations("surrogate")
+
+    def customers_of_ledger(self) -> DataFrame:
+        """What the ledger looks its customers up in: the published map, in its reduced form if this pipeline has made it."""
+        return self.customer_lookup() if self.has_mapped() else self.state("surrogate")
+
     # Stages ------------------------------------------------------------------
 
     def select(self, wave: int) -> None:
         """Reset and append the wave's whitelist rows, apply the exclusions, seed the ledger."""
         w = self.store.begin(wave, "select")
+        if not self.has_selected():
+            self._mapped_at = []
         self._select(w, wave)
         w.commit()
+        self._selected_at = self.store.locations("whitelist")
 
     def _select(self, w: StageWriter, wave: int) -> None:
         rules = self.rules
@@ -136,7 +161,11 @@ class WavePipeline:
         # The seed below adds only 'N' flags, so the ledger from before it decides who migrated.
         excluded = self.multi_profile_subscribers().select("subscriber_id").unionByName(elig.migrated_subscribers(progress, rules))
         written = w.replace("whitelist", elig.exclude_subscribers(wl, excluded, rules))
-        w.append("progress", elig.seed_progress_rows(progress, written, rules))
+        if self.has_selected():
+            # All others are in the ledger; a NULL subscriber never counts as being there.
+            w.append("progress", elig.new_ledger_rows(written.where(F.col("subscriber_id").isNull()), rules))
+        else:
+            w.append("progress", elig.seed_progress_rows(progress, written, rules))
 
     def stage(self, wave: int) -> None:
         """Append the wave's service, characteristic, service point and customer rows."""
@@ -159,11 +188,15 @@ class WavePipeline:
         self.publish(wave, lambda w: self._write_errors(w, wave, self._sync_names(w, wave)))
 
     def map_customers(self, wave: int) -> DataFrame:
-        """Rebuild the map from whitelisted subscribers to customers, and return it."""
-        build = lambda: val.of_whitelisted(self.subscription_customers(), self.state("whitelist"))
-        self.publish(wave, lambda w: w.replace("surrogate", build()))
+        """Bring the map from whitelisted subscribers to customers up to date, and return it."""
+        if not self.has_mapped():
+            self.publish(wave, self._map_customers)
+            self._mapped_at = self.store.locations("surrogate")
         return self.state("surrogate")
 
+    def _map_customers(self, w: StageWriter) -> DataFrame:
+        return w.replace("surrogate", val.of_whitelisted(self.subscription_customers(), self.state("whitelist")))
+
     def staged_rows(self, w: StageWriter, wave: int, whitelist: DataFrame) -> dict[str, Callable[[], DataFrame]]:
         """How to build each staging table's rows of the wave for the subscribers whitelisted 'Y'."""
         rules, src = self.rules, self.src
@@ -184,6 +217,7 @@ class WavePipeline:
         w = self.store.begin(wave, "validate")
         self._validate(w, wave)
         w.commit()
+        self._mapped_at = self.store.locations("surrogate")
 
     def _sync_names(self, w: StageWriter, wave: int) -> DataFrame:
         names = self.state("customer_names")
@@ -200,8 +234,8 @@ class WavePipeline:
         whitelist = self.state("whitelist")
 
         def check_table() -> None:
-            surrogate = w.replace("surrogate", val.of_whitelisted(self.subscription_customers(), whitelist))
-            check = val.attach_customer(val.snapshot_whitelist(whitelist, wave), surrogate)
+            surrogate = self.state("surrogate") if self.has_mapped() else self._map_customers(w)
+            check = val.attach_customer(val.snapshot_whitelist(whitelist, wave), self.customer_lookup())
             counts = val.staged_row_counts(service, attrs, points, names, surrogate, wave)
             w.replace("whitelist_check", val.flag_count_mismatch(check, counts, rules))
 
@@ -215,7 +249,7 @@ class WavePipeline:
 
     def _acknowledge(self, w: StageWriter, wave: int) -> None:
         accepted = ack.acceptances(self.src, wave, self.rules)
-        progress = ack.acknowledge(self.state("progress"), self.state("surrogate"), accepted, self.rules)
+        progress = ack.acknowledge(self.state("progress"), self.customers_of_ledger(), accepted, self.rules)
         w.replace("progress", progress)
 
     def deliver(self, wave: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from migrawave.config import DEFAULT_RULES, WaveRules
 from migrawave.functions.text import map_prefix
-from migrawave.operators.relational import SINGLE_VALUE_COLUMNS, guarded_value, lookup_one, single_value_per_key, to_attributes
+from migrawave.operators.relational import SINGLE_VALUE_COLUMNS, guarded_value, hashed, lookup_one, single_value_per_key, to_attributes
 from migrawave.sources.tables import Sources
 
 BASE_COLUMNS = ["ident", "subscriber_id", "prod_num", "status", "involve_role", "ref_party_ident", "ref_busn_ident"]
@@ -31,8 +31,8 @@ def staging_base(products: DataFrame, whitelist: DataFrame, src: Sources, rules:
 
 def whitelisted(rows: DataFrame, whitelist: DataFrame, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
     """Rows whose subscriber has a 'Y' whitelist row in any wave."""
-    yes = whitelist.where(F.col("mig_status_flg") == F.lit(rules.yes)).select(F.col("subscriber_id").alias("__wl"))
-    return rows.join(yes, rows["subscriber_id"] == yes["__wl"], "left_semi")
+    yes = whitelist.where(F.col("mig_status_flg") == F.lit(rules.yes)).select(F.col("subscriber_id").alias("__wl")).distinct()
+    return rows.join(hashed(yes), rows["subscriber_id"] == yes["__wl"], "left_semi")
 
 
 def with_roles(products: DataFrame, src: Sources) -> DataFrame:
@@ -196,7 +196,7 @@ def distinct_accounts(src: Sources, rules: WaveRules = DEFAULT_RULES) -> DataFra
 def customers(with_adds: DataFrame, accounts: DataFrame, wave: int) -> DataFrame:
     """The customer rows of base rows whose products have an 'add' item."""
     parties = with_adds.select("ref_party_ident", "ref_busn_ident").distinct()
-    return parties.join(accounts, parties["ref_party_ident"] == accounts["integration_id"], "inner").select(
+    return parties.join(hashed(accounts), parties["ref_party_ident"] == accounts["integration_id"], "inner").select(
         F.col("ref_party_ident").alias("customer_id"),
         F.col("ref_busn_ident").alias("customer_code"),
         "account_type",

@@ -7,12 +7,17 @@ neither the whitelist nor the ledger.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from migrawave.config import DEFAULT_RULES, WaveRules
+from migrawave.functions.text import concat_text, label_if
 from migrawave.operators.mutations import merge_insert_rows, update_from, update_where_in
 from migrawave.operators.quality import counted, reconcile_counts, violations
+from migrawave.operators.relational import hashed
 from migrawave.sources.tables import Sources
 
 FLAG = "mig_status_flg"
@@ -62,28 +67,38 @@ def rule_attr_required(service_attr: DataFrame, wave: int, rules: WaveRules = DE
     )
 
 
-def _names_against_services(
-    names: DataFrame, service: DataFrame, wave: int, account_type: str, missing: list[str]
-) -> DataFrame:
-    """Names rows of the wave and account type lacking any of `missing`, joined by customer to
-    service rows of any wave.
+def _lacking(names: DataFrame, wave: int, account_type: str, missing: list[str], labels: list[tuple[str, str]]) -> DataFrame:
+    """Distinct (customer_id, failed_columns) of the wave's names rows of an account type that lack any of
+    `missing`. Each (field, label) pair adds its label when that field is missing."""
+    lacking = reduce(or_, (F.col(c).isNull() for c in missing))
+    failed = concat_text(*[label_if(F.col(c).isNull(), label) for c, label in labels])
+    rows = _this_wave(names, wave).where((F.col("account_type") == F.lit(account_type)) & lacking)
+    return rows.select("customer_id", failed.alias("failed_columns")).distinct()
+
+
+def _business_lacking(names: DataFrame, wave: int, rules: WaveRules) -> DataFrame:
+    return _lacking(names, wave, rules.business_type, ["first_name", "family_name", "name"], [("name", "NAME, ")])
+
 
-    Names are first reduced to distinct (customer, which fields are missing), so
-    a wholesale customer with millions of services meets a handful of names rows.
-    A service staged in several waves comes repeatedly; the rules report it once.
+def _residential_lacking(names: DataFrame, wave: int, rules: WaveRules) -> DataFrame:
+    labels = [("first_name", "FIRST_NAME, "), ("family_name", "FAMILY_NAME, ")]
+    return _lacking(names, wave, rules.residential_type, ["first_name", "family_name"], labels)
+
+
+def _reported_to_services(lacking: DataFrame, service: DataFrame, wave: int, rules: WaveRules) -> DataFrame:
+    """Incomplete names, reported once for each subscriber that has a service row of the customer in any wave.
+
+    Names come reduced to a handful of rows for each customer, so a wholesale customer
+    with millions of services multiplies little.
     """
-    lacking = None
-    for c in missing:
-        cond = F.col(c).isNull()
-        lacking = cond if lacking is None else lacking | cond
-    n = (
-        _this_wave(names, wave)
-        .where((F.col("account_type") == F.lit(account_type)) & lacking)
-        .select("customer_id", *[F.col(c).isNull().alias(f"no_{c}") for c in missing])
-        .distinct()
-    )
     s = service.select(F.col("customer_id").alias("__svc_customer"), "service_instance_id")
-    return n.join(s, n["customer_id"] == s["__svc_customer"], "inner")
+    joined = s.join(hashed(lacking), lacking["customer_id"] == s["__svc_customer"], "inner")
+    return joined.select(
+        F.col("service_instance_id").alias("subscriber_id"),
+        F.lit(rules.names_table_label).alias("table_name"),
+        "failed_columns",
+        F.lit(wave).cast("int").alias("mig_wave"),
+    ).distinct()
 
 
 def rule_business_name(names: DataFrame, service: DataFrame, wave: int, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
@@ -92,25 +107,20 @@ def rule_business_name(names: DataFrame, service: DataFrame, wave: int, rules: W
     Only the company name is labelled: a business lacking only a personal name is
     reported with a NULL list.
     """
-    joined = _names_against_services(names, service, wave, rules.business_type, ["first_name", "family_name", "name"])
-    return violations(
-        joined, F.col("service_instance_id"), rules.names_table_label, F.lit(True), [(F.col("no_name"), "NAME, ")], wave
-    )
+    return _reported_to_services(_business_lacking(names, wave, rules), service, wave, rules)
 
 
 def rule_residential_name(
     names: DataFrame, service: DataFrame, wave: int, rules: WaveRules = DEFAULT_RULES
 ) -> DataFrame:
     """Residential customers of the wave lacking a first or family name."""
-    joined = _names_against_services(names, service, wave, rules.residential_type, ["first_name", "family_name"])
-    return violations(
-        joined,
-        F.col("service_instance_id"),
-        rules.names_table_label,
-        F.lit(True),
-        [(F.col("no_first_name"), "FIRST_NAME, "), (F.col("no_family_name"), "FAMILY_NAME, ")],
-        wave,
-    )
+    return _reported_to_services(_residential_lacking(names, wave, rules), service, wave, rules)
+
+
+def rule_names(names: DataFrame, service: DataFrame, wave: int, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
+    """What `rule_business_name` and `rule_residential_name` report, from one join with the services."""
+    lacking = _business_lacking(names, wave, rules).unionByName(_residential_lacking(names, wave, rules)).distinct()
+    return _reported_to_services(lacking, service, wave, rules)
 
 
 def rule_point_placeholder(service_point: DataFrame, wave: int, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
@@ -153,8 +163,7 @@ def error_report(
     parts = [
         rule_service_required(service, wave, rules),
         rule_attr_required(service_attr, wave, rules),
-        rule_business_name(names, service, wave, rules),
-        rule_residential_name(names, service, wave, rules),
+        rule_names(names, service, wave, rules),
         rule_point_placeholder(service_point, wave, rules),
         rule_point_required(service_point, wave, rules),
     ]
@@ -182,8 +191,8 @@ def subscriber_customer_map(src: Sources, whitelist: DataFrame, rules: WaveRules
 
 def of_whitelisted(customers: DataFrame, whitelist: DataFrame) -> DataFrame:
     """The (subscriber, customer) rows of subscribers on the whitelist, whatever their flag."""
-    wl = whitelist.select(F.col("subscriber_id").alias("__wl"))
-    return customers.join(wl, customers["subscriber_id"] == wl["__wl"], "left_semi")
+    wl = whitelist.select(F.col("subscriber_id").alias("__wl")).distinct()
+    return customers.join(hashed(wl), customers["subscriber_id"] == wl["__wl"], "left_semi")
 
 
 def subscription_customers(src: Sources, rules: WaveRules = DEFAULT_RULES) -> DataFrame:
@@ -217,7 +226,7 @@ def names_per_subscriber(names: DataFrame, surrogate: DataFrame, wave: int) -> D
     """
     per_customer = _this_wave(names, wave).groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
     per_customer = per_customer.select(F.col("customer_id").alias("__n_customer"), "rows")
-    return surrogate.join(per_customer, surrogate["customer_id"] == per_customer["__n_customer"], "inner").select(
+    return surrogate.join(hashed(per_customer), surrogate["customer_id"] == per_customer["__n_customer"], "inner").select(
         "subscriber_id", "rows"
     )
 
@@ -249,4 +258,4 @@ def flag_count_mismatch(check: DataFrame, counts: DataFrame, rules: WaveRules =
         | (F.col("service_point_rows") != rules.expected_point_rows)
         | (F.col("names_rows") != rules.expected_names_rows)
     )
-    return update_where_in(check, "subscriber_id", wrong, "subscriber_id", {FLAG: F.lit(rules.mismatch)})
+    return update_where_in(check, "subscriber_id", wrong, "subscriber_id", {FLAG: F.lit(rules.mismatch)}, many=True)

@@ -156,3 +156,38 @@ def test_later_waves_do_not_read_the_inventory_again(spark, small_dir, monkeypat
     monkeypatch.setattr(p.src, "scan", lambda name, *args, **kwargs: read.add(name) or scan(name, *args, **kwargs))
     p.run_wave(2)
     assert read == {"product_spec", "remote_names", "target_ack"}
+
+
+def test_customer_map_is_kept_until_subscribers_join_the_whitelist(spark, small_dir):
+    src = Sources(spark, small_dir)
+    store = StateStore.new_under_checkpoint_dir(spark, "map-test")
+    p = WavePipeline(src, store)
+    p.select(1)
+    p.map_customers(1)
+    made = store.locations("surrogate")
+    p.select(2)
+    assert rows(p.map_customers(2)) == rows(val.subscriber_customer_map(src, p.state("whitelist")))
+    assert store.locations("surrogate") == made
+
+    other = WavePipeline(src, StateStore(spark, store.root))
+    other.select(3)
+    store.log(refresh=True)
+    p.map_customers(3)
+    assert store.locations("surrogate") != made
+
+
+def test_every_selection_seeds_rows_without_a_subscriber(spark, small_dir):
+    # Made up for this test: one internet product with an empty subscriber id, and no open items, so that it is eligible.
+    frames = {
+        "product": spark.createDataFrame([(1, None, "SUBI000", "active")], "ident long, parent_ident long, prod_num string, status string"),
+        "product_attr": spark.createDataFrame([(1, "subscriber_id", "")], "prod_ident long, prod_spec_char_ident string, val string"),
+        "open_order_item": spark.createDataFrame([], "busn_inter_ident long, prod_ident long, inter_status string"),
+    }
+    src = Sources(spark, small_dir, frames=frames)
+    p = WavePipeline(src, StateStore.new_under_checkpoint_dir(spark, "seed-test"))
+    whitelist = progress = None
+    for wave, ledger_rows in ((1, 1), (2, 3)):
+        p.select(wave)
+        whitelist, progress = elig.select_wave(src, wave, whitelist, progress)
+        assert rows(p.state("progress")) == rows(progress)
+        assert progress.count() == ledger_rows
