@@ -498,7 +498,7 @@ def apply_late_acceptances(spark: SparkSession, source_dir: str, waves: int = 5)
     accepted = acks.where(F.col("mig_status_flg") == R.accepted_status)
     for wave in range(1, waves + 1):
         p.select(wave)
-        surrogate = p.map_customers(wave)
+        p.map_customers(wave)
         following = acks.where(F.col("mig_load_num") == wave + 1).agg(F.min("received").alias("next_begins"))
         in_time = (
             accepted.where(F.col("mig_load_num") == wave)
@@ -506,13 +506,13 @@ def apply_late_acceptances(spark: SparkSession, source_dir: str, waves: int = 5)
             .select("entity", "instance_id")
         )
         w = p.store.begin(wave, "acknowledge")
-        w.replace("progress", ack.acknowledge(p.state("progress"), surrogate, in_time))
+        w.replace("progress", ack.acknowledge(p.state("progress"), p.customers_of_ledger(), in_time))
         w.commit()
     was = {flag: f"was_{flag}" for flag in followup.entity_flags().values()}
     accepted = accepted.where(F.col("mig_load_num").between(1, waves))
     before = p.state("progress").withColumns({old: F.col(flag) for flag, old in was.items()})
     w = p.store.begin(waves, "late")
-    ledger = w.scratch("ledger", ack.acknowledge(before, p.state("surrogate"), accepted))
+    ledger = w.scratch("ledger", ack.acknowledge(before, p.customers_of_ledger(), accepted))
     w.replace("progress", ledger.drop(*was.values()))
     w.commit()
     return followup.turned_flags(ledger, accepted, was)
