@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from migrawave.config import DEFAULT_RULES, WaveRules
 from migrawave.llm.tables import written
+from migrawave.operators.relational import hashed
 from migrawave.plans import eligibility as elig
 from migrawave.sources.tables import Sources
 
@@ -59,7 +60,7 @@ def subscriber_features(src: Sources, rules: WaveRules = DEFAULT_RULES) -> DataF
         F.max(F.col("val").isNull()).alias("__addr_null"),
         F.max(~F.col("val").rlike("^[0-9]+$")).alias("__addr_text"),
     )
-    p = products.join(address, products["ident"] == address["__addr_prod"], "left")
+    p = products.join(hashed(address), products["ident"] == address["__addr_prod"], "left")
     per_sub = p.groupBy("subscriber_id").agg(
         F.count(F.lit(1)).cast("double").alias("product_rows"),
         _flag(F.col("prod_num") == F.lit(rules.internet_code)).alias("internet"),
@@ -99,9 +100,9 @@ def subscriber_features(src: Sources, rules: WaveRules = DEFAULT_RULES) -> DataF
     fanout = pairs.where(F.col("customer_id").isNotNull()).groupBy(F.col("customer_id").alias("__f_customer")).agg(
         F.log1p(F.count(F.lit(1))).alias("customer_fanout")
     )
-    cust = pairs.join(accounts, pairs["customer_id"] == accounts["integration_id"], "left")
-    cust = cust.join(names, cust["customer_id"] == names["__n_customer"], "left")
-    cust = cust.join(fanout, cust["customer_id"] == fanout["__f_customer"], "left")
+    cust = pairs.join(hashed(accounts), pairs["customer_id"] == accounts["integration_id"], "left")
+    cust = cust.join(hashed(names), cust["customer_id"] == names["__n_customer"], "left")
+    cust = cust.join(hashed(fanout), cust["customer_id"] == fanout["__f_customer"], "left")
     per_cust = cust.groupBy(F.col("subscriber_id").alias("__c_sub")).agg(
         F.count("customer_id").cast("double").alias("customers"),
         _flag(F.col("customer_id").isNull()).alias("no_customer"),
@@ -115,8 +116,8 @@ def subscriber_features(src: Sources, rules: WaveRules = DEFAULT_RULES) -> DataF
         _flag(F.col("__n_customer").isNull()).alias("no_names"),
         F.max(F.coalesce(F.col("customer_fanout"), F.lit(0.0))).alias("customer_fanout"),
     )
-    out = per_sub.join(dsl, per_sub["subscriber_id"] == dsl["__dsl_sub"], "left")
-    out = out.join(per_cust, out["subscriber_id"] == per_cust["__c_sub"], "left")
+    out = per_sub.join(hashed(dsl), per_sub["subscriber_id"] == dsl["__dsl_sub"], "left")
+    out = out.join(hashed(per_cust), out["subscriber_id"] == per_cust["__c_sub"], "left")
     return out.select("subscriber_id", *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c) for c in FEATURES])
 
 

@@ -50,3 +50,8 @@ def test_rejection_model_held_out_score(spark, check_dir):
 def test_risk_scores_do_not_derive_the_features_again(spark, small_dir):
     scored = risk.score_rejection_risk(Sources(spark, small_dir))
     assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_features_look_reduced_tables_up_without_sorting(spark, small_dir, capsys):
+    risk.subscriber_features(Sources(spark, small_dir)).explain()
+    assert capsys.readouterr().out.count("ShuffledHashJoin") >= 6
